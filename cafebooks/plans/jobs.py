@@ -236,3 +236,75 @@ def restated_months(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF)
         "store_id", "year", "month", F.col("balance").alias("balance_now"))
     both = then.join(now, ["store_id", "year", "month"], "full")
     return both.where(~F.col("balance_then").eqNullSafe(F.col("balance_now")))
+
+
+# --- commentary -----------------------------------------------------------
+
+def monthly_commentary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.functions.calendar import month_name_pt
+    from cafebooks.functions.formatting import balance_comment, balance_status, growth_line
+    g = balance_growth(spark, tables_dir)
+    return g.select("store_id", "year", "month", "balance",
+                    month_name_pt("month").alias("month_name"),
+                    balance_status("balance").alias("status"),
+                    balance_comment("month", "balance").alias("comment"),
+                    growth_line("delta", "growth_pct").alias("growth_text"))
+
+
+# --- cash book ------------------------------------------------------------
+
+def load_cash_book_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.sources.cashbook import cash_entries
+    return cash_entries(spark, tables_dir)
+
+
+def weekly_sales_vs_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.cash import weekly_sales_vs_expenses as op
+    from cafebooks.sources.cashbook import cash_entries
+    return op(cash_entries(spark, tables_dir))
+
+
+def monthly_sales_vs_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.cash import monthly_sales_vs_expenses as op
+    from cafebooks.sources.cashbook import cash_entries
+    return op(cash_entries(spark, tables_dir))
+
+
+def sales_expenses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.cash import sales_expenses_report as op
+    from cafebooks.sources.cashbook import cash_entries
+    return op(cash_entries(spark, tables_dir))
+
+
+# --- quality --------------------------------------------------------------
+
+def load_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _entries(spark, tables_dir)
+
+
+def late_entries_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.quality import late_entries_by_month as op
+    return op(_entries(spark, tables_dir))
+
+
+def ledger_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from functools import reduce
+
+    from cafebooks.operators.quality import ledger_quality_counts as op
+    from cafebooks.sources.ledgers import read_ledger
+    parts = [op(read_ledger(spark, tables_dir, k), k) for k in KINDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from functools import reduce
+
+    from cafebooks.operators.quality import reload_diff as op
+    from cafebooks.sources.ledgers import read_ledger
+    parts = [op(read_ledger(spark, tables_dir, k), k) for k in KINDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def item_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.quality import item_spelling_variants as op
+    return op(_entries(spark, tables_dir, ("purchase",)))

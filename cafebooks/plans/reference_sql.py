@@ -394,3 +394,143 @@ def all_reference_sql() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+MONTHLY_COMMENTARY_SQL = f"""WITH g AS ({BALANCE_GROWTH_SQL}),
+f AS (SELECT *,
+  'R$ ' || translate(format('{{:,.2f}}', balance), ',.', '.,') AS bb,
+  'R$ ' || translate(format('{{:,.2f}}', delta), ',.', '.,') AS bd,
+  ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto',
+   'Setembro', 'Outubro', 'Novembro', 'Dezembro'][month] AS mn
+  FROM g)
+SELECT store_id, year, month, balance, mn AS month_name,
+       CASE WHEN balance >= 0 THEN 'positivo' ELSE 'negativo' END AS status,
+       mn || ': Saldo ' || CASE WHEN balance >= 0 THEN 'positivo' ELSE 'negativo' END
+          || ' de ' || bb || '.' AS comment,
+       CASE WHEN delta IS NULL THEN NULL
+            ELSE 'Crescimento mensal: ' || bd || ' (' || printf('%.1f', growth_pct) || '%)' END
+          AS growth_text
+FROM f"""
+
+_CASH = f"""WITH cur AS {_current('caixa')},
+c AS (
+  SELECT store_id, CASE sheet WHEN 'Gastos' THEN 'expense' WHEN 'Vendas' THEN 'sale' END AS kind,
+         source_file, sheet, row_num, loaded_at, {_trim('data')} AS dt, {_amount('valor')} AS amount
+  FROM cur
+),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+                 THEN COALESCE(try_strptime(dt, '%Y-%m-%d %H:%M:%S'), try_strptime(dt, '%Y-%m-%d')) END AS ts
+  FROM c
+),
+cash AS (SELECT * FROM p WHERE dt IS NULL OR dt = '' OR ts IS NOT NULL),
+cd AS (SELECT *, CAST(ts AS DATE) AS d FROM cash WHERE ts IS NOT NULL)"""
+
+LOAD_CASH_BOOK_ENTRIES_SQL = f"""{_CASH}
+SELECT store_id, kind, source_file, sheet, row_num, loaded_at, ts, amount FROM cash"""
+
+
+def _cash_grain(period: str) -> str:
+    return f"""SELECT store_id, {period} AS period_start,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE kind = 'sale'), 0) AS DECIMAL(28,2)) AS sales,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE kind = 'expense'), 0) AS DECIMAL(28,2)) AS expenses
+FROM cd GROUP BY ALL"""
+
+
+_CASH_WEEK = "CAST(d - CAST(isodow(d) % 7 AS INTEGER) AS DATE)"
+_CASH_MONTH = "CAST(date_trunc('month', d) AS DATE)"
+
+WEEKLY_SALES_VS_EXPENSES_SQL = f"""{_CASH}, w AS ({_cash_grain(_CASH_WEEK)})
+SELECT store_id, period_start AS week_start, sales, expenses,
+       CAST(sales - expenses AS DECIMAL(28,2)) AS profit FROM w"""
+
+MONTHLY_SALES_VS_EXPENSES_SQL = f"""{_CASH}, m AS ({_cash_grain(_CASH_MONTH)})
+SELECT store_id, period_start AS month_start, strftime(period_start, '%Y-%m') AS label,
+       sales, expenses, CAST(sales - expenses AS DECIMAL(28,2)) AS profit FROM m"""
+
+SALES_EXPENSES_REPORT_SQL = f"""{_CASH}, w AS ({_cash_grain(_CASH_WEEK)}),
+m AS ({_cash_grain(_CASH_MONTH)})
+SELECT store_id, 'week' AS grain, period_start, strftime(period_start, '%Y-%m-%d') AS label,
+       sales, expenses, CAST(sales - expenses AS DECIMAL(28,2)) AS profit FROM w
+UNION ALL
+SELECT store_id, 'month', period_start, strftime(period_start, '%Y-%m'),
+       sales, expenses, CAST(sales - expenses AS DECIMAL(28,2)) FROM m"""
+
+LOAD_LEDGER_ENTRIES_SQL = f"""{_WITH}
+SELECT store_id, kind, source_file, row_num, loaded_at, ts, category, item, quantity, amount
+FROM entries"""
+
+LATE_ENTRIES_BY_MONTH_SQL = f"""{_WITH},
+l AS (SELECT *, CAST(CAST(loaded_at AS DATE) - last_day(d) AS INTEGER) AS lag FROM dated)
+SELECT store_id, kind AS ledger, year, month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag > 31) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY ALL"""
+
+
+def _quality_sql() -> str:
+    parts = []
+    for table, kind, amount in (("compras", "purchase", "total"), ("custos", "cost", "valor"),
+                                ("recebimentos", "receipt", "valor"), ("vendas", "sale", "total")):
+        t = _trim(amount)
+        parts.append(f"""SELECT store_id, '{kind}' AS ledger, n_raw AS raw_rows, n_raw - n_distinct AS copies,
+  superseded, undated, blank_amount, bad_amount
+FROM (
+  SELECT store_id,
+    (SELECT COUNT(*) FROM {table} x WHERE x.store_id = s.store_id) AS n_raw,
+    COUNT(*) AS n_distinct,
+    COUNT(*) FILTER (WHERE NOT is_cur) AS superseded,
+    COUNT(*) FILTER (WHERE is_cur AND data IS NULL) AS undated,
+    COUNT(*) FILTER (WHERE is_cur AND (a IS NULL OR a = '')) AS blank_amount,
+    COUNT(*) FILTER (WHERE is_cur AND a <> '' AND NOT regexp_full_match(a, '-?[0-9]+([.][0-9]+)?')) AS bad_amount
+  FROM (
+    SELECT d.*, {t} AS a,
+           d.loaded_at = (SELECT max(y.loaded_at) FROM {table} y WHERE y.source_file = d.source_file) AS is_cur
+    FROM (SELECT DISTINCT * FROM {table}) d
+  ) s GROUP BY store_id
+)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+LEDGER_QUALITY_COUNTS_SQL = _quality_sql()
+
+
+def _reload_sql() -> str:
+    parts = []
+    for table, kind in (("compras", "purchase"), ("custos", "cost"),
+                        ("recebimentos", "receipt"), ("vendas", "sale")):
+        cols = {"compras": ["store_id", "data", "tipo", "itens", "quantidade", "total"],
+                "custos": ["store_id", "data", "tipo", "valor"],
+                "recebimentos": ["store_id", "data", "fonte", "valor"],
+                "vendas": ["store_id", "data", "total"]}[table]
+        differs = " OR ".join(f"n.{c} IS DISTINCT FROM p.{c}" for c in cols)
+        parts.append(f"""SELECT * FROM (
+WITH d AS (SELECT DISTINCT * FROM {table}),
+l AS (SELECT source_file, loaded_at,
+             row_number() OVER (PARTITION BY source_file ORDER BY loaded_at DESC) AS rk
+      FROM (SELECT DISTINCT source_file, loaded_at FROM {table})),
+f AS (SELECT source_file, max(loaded_at) FILTER (WHERE rk = 1) AS new_load,
+             max(loaded_at) FILTER (WHERE rk = 2) AS previous_load
+      FROM l GROUP BY source_file HAVING COUNT(*) >= 2),
+n AS (SELECT d.* FROM d JOIN f ON d.source_file = f.source_file AND d.loaded_at = f.new_load),
+p AS (SELECT d.* FROM d JOIN f ON d.source_file = f.source_file AND d.loaded_at = f.previous_load),
+j AS (SELECT COALESCE(n.source_file, p.source_file) AS source_file,
+             COALESCE(n.store_id, p.store_id) AS store_id,
+             n.row_num IS NOT NULL AS in_new, p.row_num IS NOT NULL AS in_prev,
+             CASE WHEN n.row_num IS NOT NULL AND p.row_num IS NOT NULL AND ({differs}) THEN 1 ELSE 0 END AS ch
+      FROM n FULL OUTER JOIN p ON n.source_file = p.source_file AND n.row_num = p.row_num)
+SELECT '{kind}' AS ledger, j.source_file, max(store_id) AS store_id,
+       any_value(f.previous_load) AS previous_load, any_value(f.new_load) AS new_load,
+       COUNT(*) FILTER (WHERE in_new AND NOT in_prev) AS added,
+       COUNT(*) FILTER (WHERE in_prev AND NOT in_new) AS removed,
+       SUM(ch) AS changed
+FROM j JOIN f USING (source_file) GROUP BY j.source_file)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+RELOAD_DIFF_SQL = _reload_sql()
+
+ITEM_SPELLING_VARIANTS_SQL = f"""{_WITH}
+SELECT store_id, lower({_trim('item')}) AS norm, list_sort(list_distinct(list(item))) AS spellings,
+       COUNT(*) AS rows
+FROM entries WHERE kind = 'purchase' AND item IS NOT NULL
+GROUP BY ALL HAVING COUNT(DISTINCT item) >= 2"""
