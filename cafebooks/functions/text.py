@@ -18,7 +18,10 @@ WHITE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for btrim (a character scan, no regex).
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal number as typed in a sheet: optional minus, digits, and an
 # optional dot followed by digits. Anything else ('R$ 12,50', '1.234,56',
@@ -38,15 +41,25 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
-def parse_amount(c: Column | str) -> Column:
-    """Amount text to DECIMAL(18,2), rounded half up to cents; null when not a plain number."""
-    s = strip_ws(c)
+def parse_stripped_amount(s: Column | str) -> Column:
+    """Already-trimmed amount text to DECIMAL(18,2), rounded half up to cents;
+    null unless it is a plain number. Rounding is decimal (12.345 -> 12.35)."""
+    s = _col(s)
     return F.when(s.rlike(AMOUNT_PATTERN), s.try_cast(MONEY))
 
 
+def parse_amount(c: Column | str) -> Column:
+    """Amount text to DECIMAL(18,2), rounded half up to cents; null when not a plain number.
+
+    In wide projections prefer trimming in one ``select`` and calling
+    :func:`parse_stripped_amount` in the next, so the trim runs once per row.
+    """
+    return parse_stripped_amount(strip_ws(c))
+
+
 def amount_state(c: Column | str) -> Column:
     """'blank' (null or empty after trimming), 'ok' (a plain number) or 'bad' (anything else)."""
     s = strip_ws(c)
@@ -60,25 +73,32 @@ def round_quantity(c: Column | str) -> Column:
     return _col(c).try_cast(QUANTITY)
 
 
-def parse_date_text(c: Column | str) -> Column:
-    """Cash-book date text to TIMESTAMP_NTZ.
+def parse_stripped_date(s: Column | str) -> Column:
+    """Already-trimmed cash-book date text to TIMESTAMP_NTZ, or null.
 
-    The text, trimmed, must be ``yyyy-MM-dd`` (midnight) or
-    ``yyyy-MM-dd HH:mm:ss`` and name a real calendar day and time; any other
-    text gives null. Use :func:`date_text_state` to tell blank from bad text.
+    The text must be ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` and
+    name a real calendar day and time (``2025-02-30`` is not a date).
     """
-    s = strip_ws(c)
-    shaped = s.rlike(DATE_TEXT_PATTERN)
+    s = _col(s)
     parsed = F.coalesce(
         F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")),
         F.try_to_timestamp(s, F.lit("yyyy-MM-dd")),
     ).cast("timestamp_ntz")
-    return F.when(shaped, parsed)
+    return F.when(s.rlike(DATE_TEXT_PATTERN), parsed)
 
 
-def date_text_state(c: Column | str) -> Column:
+def parse_date_text(c: Column | str) -> Column:
+    """Cash-book date text (surrounding white space allowed) to TIMESTAMP_NTZ."""
+    return parse_stripped_date(strip_ws(c))
+
+
+def stripped_date_state(s: Column | str) -> Column:
     """'blank' (null or empty), 'ok' (parses) or 'bad' (text that is not a date)."""
-    s = strip_ws(c)
+    s = _col(s)
     return (F.when(s.isNull() | (s == ""), F.lit("blank"))
-            .when(parse_date_text(c).isNotNull(), F.lit("ok"))
+            .when(parse_stripped_date(s).isNotNull(), F.lit("ok"))
             .otherwise(F.lit("bad")))
+
+
+def date_text_state(c: Column | str) -> Column:
+    return stripped_date_state(strip_ws(c))

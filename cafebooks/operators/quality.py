@@ -28,9 +28,9 @@ def ledger_quality_counts(raw: DataFrame, kind: str) -> DataFrame:
     """Per store: raw rows, exact copies, superseded rows, and among current
     rows the undated ones and those with blank or unusable amount text."""
     spec = LEDGERS[kind]
-    distinct = (raw.groupBy("store_id", *LOAD_KEY)
-                .agg(F.count(F.lit(1)).alias("_n"), F.first("data").alias("data"),
-                     F.first(spec.amount).alias("_amount_text")))
+    distinct = (raw.groupBy("store_id", *LOAD_KEY, "data",
+                            F.col(spec.amount).alias("_amount_text"))
+                .agg(F.count(F.lit(1)).alias("_n")))
     latest = latest_loads(raw).withColumnRenamed("loaded_at", "_latest")
     flagged = (distinct.join(latest, "source_file")
                .withColumn("_current", F.col("loaded_at") == F.col("_latest"))
@@ -56,7 +56,7 @@ def reload_diff(raw: DataFrame, kind: str) -> DataFrame:
     reducers by its row numbers.
     """
     payload = [c for c in raw.columns if c not in ("source_file", "row_num", "loaded_at")]
-    rows = raw.dropDuplicates(list(LOAD_KEY))
+    rows = raw.distinct()
     loads = raw.select("source_file", "loaded_at").distinct()
     ranked = loads.withColumn("_rank", F.row_number().over(
         Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc())))

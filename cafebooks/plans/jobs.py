@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafebooks.operators import analysis, closings, periods, totals
-from cafebooks.sources.ledgers import CASH_KINDS, KINDS, ledger_entries
+from cafebooks.sources.ledgers import CASH_KINDS, ENTRY_COLUMNS, KINDS, ledger_entries
 from cafebooks.sources.tables import read_table
 
 # Stock date range of the range reports: a Thursday to a Saturday, so both
@@ -24,8 +24,17 @@ RANGE_END = "2024-05-18 00:00:00"
 CUTOFF = "2025-01-01 00:00:00"
 
 
-def _entries(spark, tables_dir, kinds=KINDS, where=None, as_of=None) -> DataFrame:
-    return ledger_entries(spark, tables_dir, kinds, where=where, as_of=as_of)
+# Entry columns each family of jobs reads; only these are scanned and shuffled.
+MONEY = ("store_id", "ts", "amount")
+BY_CATEGORY = (*MONEY, "category")
+BY_ITEM = (*MONEY, "item")
+ITEM_QUANTITY = (*MONEY, "item", "quantity")
+DATES = ("store_id", "ts")
+
+
+def _entries(spark, tables_dir, kinds=KINDS, where=None, as_of=None,
+             columns=MONEY) -> DataFrame:
+    return ledger_entries(spark, tables_dir, kinds, where=where, as_of=as_of, columns=columns)
 
 
 def _data_range(start: str, end: str):
@@ -88,11 +97,11 @@ def peak_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- periods and totals ---------------------------------------------------
 
 def purchase_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.purchase_years(_entries(spark, tables_dir, ("purchase",)))
+    return periods.purchase_years(_entries(spark, tables_dir, ("purchase",), columns=DATES))
 
 
 def week_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.week_keys(_entries(spark, tables_dir, ("purchase",)))
+    return periods.week_keys(_entries(spark, tables_dir, ("purchase",), columns=("store_id", "source_file", "row_num", "ts")))
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,23 +113,23 @@ def ledger_grand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.spend_by_category(_entries(spark, tables_dir, ("purchase",)))
+    return totals.spend_by_category(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def spend_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.spend_by_item(_entries(spark, tables_dir, ("purchase",)))
+    return totals.spend_by_item(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))
 
 
 def monthly_purchases_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.monthly_by_category(_entries(spark, tables_dir, ("purchase",)), "purchase")
+    return totals.monthly_by_category(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY), "purchase")
 
 
 def monthly_costs_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.monthly_by_category(_entries(spark, tables_dir, ("cost",)), "cost")
+    return totals.monthly_by_category(_entries(spark, tables_dir, ("cost",), columns=BY_CATEGORY), "cost")
 
 
 def monthly_receipts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.monthly_by_category(_entries(spark, tables_dir, ("receipt",)), "receipt")
+    return totals.monthly_by_category(_entries(spark, tables_dir, ("receipt",), columns=BY_CATEGORY), "receipt")
 
 
 def weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,70 +137,70 @@ def weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_purchases_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.weekly_by_category_split(_entries(spark, tables_dir, ("purchase",)))
+    return totals.weekly_by_category_split(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def category_share_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.category_share_of_week(_entries(spark, tables_dir, ("purchase",)))
+    return totals.category_share_of_week(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def category_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.category_share_of_total(_entries(spark, tables_dir, ("purchase",)), "sunday")
+    return totals.category_share_of_total(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY), "sunday")
 
 
 def weekly_purchases_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.weekly_by_item(_entries(spark, tables_dir, ("purchase",)), "sunday")
+    return totals.weekly_by_item(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM), "sunday")
 
 
 def weekly_item_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.weekly_item_detail(_entries(spark, tables_dir, ("purchase",)))
+    return totals.weekly_item_detail(_entries(spark, tables_dir, ("purchase",), columns=ITEM_QUANTITY))
 
 
 def monthly_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.monthly_category_share(_entries(spark, tables_dir, ("purchase",)))
+    return totals.monthly_category_share(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def monthly_ledger_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.monthly_ledger_mix(_entries(spark, tables_dir, CASH_KINDS))
+    return totals.monthly_ledger_mix(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY))
 
 
 def period_week_purchase_mix(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                              end: str = RANGE_END) -> DataFrame:
-    e = _entries(spark, tables_dir, ("purchase",), where=_data_range(start, end))
+    e = _entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY, where=_data_range(start, end))
     return totals.period_week_purchase_mix(e, start, end)
 
 
 def period_week_breakdown(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                           end: str = RANGE_END) -> DataFrame:
-    return totals.period_week_breakdown(_entries(spark, tables_dir, CASH_KINDS), start, end)
+    return totals.period_week_breakdown(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY), start, end)
 
 
 def week_of_month_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.week_of_month_index(_entries(spark, tables_dir, ("purchase",)))
+    return totals.week_of_month_index(_entries(spark, tables_dir, ("purchase",), columns=DATES))
 
 
 def week_of_period_index(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                          end: str = RANGE_END) -> DataFrame:
-    e = _entries(spark, tables_dir, ("purchase",), where=_data_range(start, end))
+    e = _entries(spark, tables_dir, ("purchase",), columns=DATES, where=_data_range(start, end))
     return totals.week_of_period_index(e, start, end)
 
 
 # --- rankings and analysis ------------------------------------------------
 
 def top_item_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.top_item_by_quantity(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.top_item_by_quantity(_entries(spark, tables_dir, ("purchase",), columns=ITEM_QUANTITY))
 
 
 def top_category_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.top_category_by_spend(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.top_category_by_spend(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def ranked_category_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.ranked_category_breakdown(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.ranked_category_breakdown(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def category_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.category_share_shift(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.category_share_shift(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
 def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +221,7 @@ def store_year_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_purchase_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.missing_purchase_months(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.missing_purchase_months(_entries(spark, tables_dir, ("purchase",), columns=DATES))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +229,7 @@ def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_distinct_items_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.approx_distinct_items(_entries(spark, tables_dir, ("purchase",)))
+    return analysis.approx_distinct_items(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))
 
 
 # --- history: restatements as of a load time ------------------------------
@@ -279,12 +288,12 @@ def sales_expenses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality --------------------------------------------------------------
 
 def load_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _entries(spark, tables_dir)
+    return _entries(spark, tables_dir, columns=ENTRY_COLUMNS)
 
 
 def late_entries_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.operators.quality import late_entries_by_month as op
-    return op(_entries(spark, tables_dir))
+    return op(_entries(spark, tables_dir, columns=("store_id", "ts", "loaded_at")))
 
 
 def ledger_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,4 +316,4 @@ def reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.operators.quality import item_spelling_variants as op
-    return op(_entries(spark, tables_dir, ("purchase",)))
+    return op(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafebooks.functions.text import date_text_state, parse_amount, parse_date_text
+from cafebooks.functions.text import (parse_stripped_amount, parse_stripped_date,
+                                      stripped_date_state, strip_ws)
 from cafebooks.sources.ledgers import current_rows
 from cafebooks.sources.tables import read_table
 
@@ -30,7 +31,8 @@ def read_cash_book(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_cash_rows(raw: DataFrame, where: Column | None = None) -> DataFrame:
     """Rows of each cash book's latest load (both sheets), exact copies once."""
-    return current_rows(raw, where=where, row_key=CASH_KEY)
+    return current_rows(raw, where=where, row_key=CASH_KEY,
+                        columns=["store_id", "data", "valor"])
 
 
 def _kind() -> Column:
@@ -43,12 +45,14 @@ def _kind() -> Column:
 
 def conform_cash(rows: DataFrame) -> DataFrame:
     """Typed cash entries, keeping the date state for quarantine decisions."""
-    return rows.select(
+    trimmed = (rows.withColumn("_d", strip_ws("data"))
+               .withColumn("_v", strip_ws("valor")))
+    return trimmed.select(
         F.col("store_id").cast("bigint").alias("store_id"), _kind().alias("kind"),
         "source_file", "sheet", F.col("row_num").cast("int").alias("row_num"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-        parse_date_text("data").alias("ts"), parse_amount("valor").alias("amount"),
-        date_text_state("data").alias("_date_state"), F.col("data").alias("_data_text"),
+        parse_stripped_date("_d").alias("ts"), parse_stripped_amount("_v").alias("amount"),
+        stripped_date_state("_d").alias("_date_state"), F.col("data").alias("_data_text"),
         F.col("valor").alias("_amount_text"))
 
 

@@ -34,7 +34,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafebooks.functions.text import amount_state, parse_amount, round_quantity, strip_ws
+from cafebooks.functions.text import (amount_state, parse_stripped_amount, round_quantity,
+                                      strip_ws)
 from cafebooks.sources.tables import read_table
 
 LOAD_KEY = ("source_file", "loaded_at", "row_num")
@@ -91,54 +92,79 @@ def latest_loads(raw: DataFrame, file_key: Iterable[str] = ("source_file",)) ->
 
 def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
                  file_key: Iterable[str] = ("source_file",),
-                 row_key: Iterable[str] = LOAD_KEY) -> DataFrame:
+                 row_key: Iterable[str] = LOAD_KEY,
+                 columns: Iterable[str] | None = None) -> DataFrame:
     """Rows of each workbook's latest load, exact copies once.
 
     ``as_of`` (a timestamp literal) keeps only loads that had landed by then,
     giving the table as it was known at that time. ``where`` restricts the
     returned rows (for example to a date range) without changing which load
-    is the latest.
+    is the latest. ``columns`` limits the payload carried along with the row
+    key; copies are exact, so a distinct over key and payload removes them
+    with a hash aggregate and only the needed columns are shuffled.
     """
     if as_of is not None:
         raw = raw.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
     keys = list(file_key)
     loads = latest_loads(raw, keys)
     rows = raw if where is None else raw.where(where)
+    key = list(row_key)
+    payload = [c for c in (raw.columns if columns is None else columns) if c not in key]
     return (rows.join(loads, keys + ["loaded_at"], "left_semi")
-            .dropDuplicates(list(row_key)))
+            .select(*key, *payload).distinct())
 
 
-def conform_ledger(rows: DataFrame, kind: str) -> DataFrame:
-    """Raw ledger rows to the ``entries`` shape (no row is dropped)."""
-    spec = LEDGERS[kind]
+# Entry column -> raw column of a ledger (None: the ledger has no such field).
+def _raw_column(spec: LedgerSpec, entry_col: str) -> str | None:
+    return {"store_id": "store_id", "source_file": "source_file", "row_num": "row_num",
+            "loaded_at": "loaded_at", "ts": "data", "category": spec.category,
+            "item": spec.item, "quantity": spec.quantity, "amount": spec.amount}[entry_col]
+
 
-    def opt(name: str | None, cast: str) -> Column:
-        return F.col(name) if name else F.lit(None).cast(cast)
+def conform_ledger(rows: DataFrame, kind: str,
+                   columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Raw ledger rows to the ``entries`` shape (no row is dropped).
 
-    return rows.select(
-        F.col("store_id").cast("bigint").alias("store_id"),
-        F.lit(kind).alias("kind"),
-        F.col("source_file"),
-        F.col("row_num").cast("int").alias("row_num"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-        F.col("data").cast("timestamp_ntz").alias("ts"),
-        opt(spec.category, "string").alias("category"),
-        opt(spec.item, "string").alias("item"),
-        (round_quantity(spec.quantity) if spec.quantity
-         else F.lit(None).cast("decimal(18,3)")).alias("quantity"),
-        parse_amount(spec.amount).alias("amount"),
-    )
+    ``columns`` picks the entry columns to produce; ``kind`` is always there.
+    """
+    spec = LEDGERS[kind]
+    exprs = {
+        "store_id": lambda: F.col("store_id").cast("bigint"),
+        "kind": lambda: F.lit(kind),
+        "source_file": lambda: F.col("source_file"),
+        "row_num": lambda: F.col("row_num").cast("int"),
+        "loaded_at": lambda: F.col("loaded_at").cast("timestamp_ntz"),
+        "ts": lambda: F.col("data").cast("timestamp_ntz"),
+        "category": lambda: (F.col(spec.category) if spec.category
+                             else F.lit(None).cast("string")),
+        "item": lambda: F.col(spec.item) if spec.item else F.lit(None).cast("string"),
+        "quantity": lambda: (round_quantity(spec.quantity) if spec.quantity
+                             else F.lit(None).cast("decimal(18,3)")),
+        "amount": lambda: parse_stripped_amount("_amount_text"),
+    }
+    wanted = [c for c in ENTRY_COLUMNS if c == "kind" or c in set(columns)]
+    if "amount" in wanted:
+        # Trim in its own projection so the parse reads the trimmed text once.
+        rows = rows.withColumn("_amount_text", strip_ws(spec.amount))
+    return rows.select(*[exprs[c]().alias(c) for c in wanted])
 
 
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
-                   where: Column | None = None, as_of=None) -> DataFrame:
+                   where: Column | None = None, as_of=None,
+                   columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
     """Current rows of the chosen ledgers as one ``entries`` DataFrame.
 
     ``where`` is a condition on the raw columns shared by all ledgers (such as
-    ``data``) and is pushed to the scans.
+    ``data``) and is pushed to the scans. ``columns`` names the entry columns
+    the caller uses, so that only those are read and shuffled.
     """
-    parts = [conform_ledger(current_rows(read_ledger(spark, tables_dir, k), where, as_of), k)
-             for k in kinds]
+    cols = list(columns)
+    parts = []
+    for k in kinds:
+        spec = LEDGERS[k]
+        raw_cols = [r for r in (_raw_column(spec, c) for c in cols if c != "kind") if r]
+        cur = current_rows(read_ledger(spark, tables_dir, k), where, as_of, columns=raw_cols)
+        parts.append(conform_ledger(cur, k, cols))
     return stack_ledgers(*parts)
 
 
@@ -162,7 +188,8 @@ def amount_quarantine(spark: SparkSession, tables_dir: str,
     parts = []
     for k in kinds:
         spec = LEDGERS[k]
-        cur = current_rows(read_ledger(spark, tables_dir, k))
+        cur = current_rows(read_ledger(spark, tables_dir, k),
+                           columns=["store_id", "data", spec.amount])
         parts.append(cur.where(amount_state(spec.amount) == "bad").select(
             F.lit(k).alias("kind"), "store_id", "source_file", "row_num", "loaded_at",
             F.col("data").alias("ts"), F.col(spec.amount).alias("amount_text")))

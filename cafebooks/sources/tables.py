@@ -10,6 +10,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Schemas already read, by path: later reads pass the schema and skip the
+# footer-inference job. Input tables are immutable for a job's lifetime.
+_SCHEMAS: dict[str, StructType] = {}
 
 
 class MissingInputError(ValueError):
@@ -23,14 +28,24 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                required: tuple[str, ...] = ()) -> DataFrame:
     """Read one table and check that ``required`` columns exist (case-sensitive)."""
+    path = table_path(tables_dir, name)
     try:
-        df = spark.read.parquet(table_path(tables_dir, name))
+        if path in _SCHEMAS:
+            df = spark.read.schema(_SCHEMAS[path]).parquet(path)
+        else:
+            df = spark.read.parquet(path)
+            _SCHEMAS[path] = df.schema
     except AnalysisException as exc:
         raise MissingInputError(f"table {name!r} not found under {tables_dir}: {exc}") from exc
     require_columns(df, required, name)
     return df
 
 
+def forget_schemas() -> None:
+    """Drop remembered schemas (after input tables were rewritten in place)."""
+    _SCHEMAS.clear()
+
+
 def require_columns(df: DataFrame, required: tuple[str, ...] | list[str], what: str) -> None:
     present = set(df.columns)
     missing = [c for c in required if c not in present]
