@@ -317,3 +317,44 @@ def reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.operators.quality import item_spelling_variants as op
     return op(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))
+
+
+# --- reports --------------------------------------------------------------
+
+def annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import annual_report as report
+    return report(_entries(spark, tables_dir, CASH_KINDS))
+
+
+def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import monthly_report as report
+    return report(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY))
+
+
+def period_report(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
+                  end: str = RANGE_END) -> DataFrame:
+    from cafebooks.plans.reports import period_report as report
+    return report(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY), start, end)
+
+
+def profit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import profit_report as report
+    return report(_entries(spark, tables_dir, ("purchase", "cost", "sale")))
+
+
+def monthly_purchases_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import monthly_purchases_report as report
+    return report(_entries(spark, tables_dir, ("purchase",),
+                           columns=(*MONEY, "category", "item", "quantity")))
+
+
+def weekly_spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import weekly_spend_report as report
+    return report(_entries(spark, tables_dir, ("purchase",),
+                           columns=(*MONEY, "category", "item")))
+
+
+def spend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.reports import spend_summary_report as report
+    return report(_entries(spark, tables_dir, ("purchase",),
+                           columns=(*MONEY, "category", "item")))

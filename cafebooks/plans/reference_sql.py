@@ -534,3 +534,51 @@ SELECT store_id, lower({_trim('item')}) AS norm, list_sort(list_distinct(list(it
        COUNT(*) AS rows
 FROM entries WHERE kind = 'purchase' AND item IS NOT NULL
 GROUP BY ALL HAVING COUNT(DISTINCT item) >= 2"""
+
+WEEKLY_SPEND_REPORT_SQL = f"""{_WITH},
+p AS (SELECT store_id, {_SUNDAY} AS week_start, category, item, amount
+      FROM dated WHERE kind = 'purchase'),
+t AS (SELECT store_id, week_start, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p GROUP BY ALL),
+c AS (SELECT store_id, week_start, category AS label,
+             CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p WHERE category IS NOT NULL GROUP BY ALL),
+i AS (SELECT store_id, week_start, {_trim('item')} AS label,
+             CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p WHERE item IS NOT NULL GROUP BY ALL)
+SELECT store_id, week_start, 'total' AS section, 1 AS position, NULL AS label, amount,
+       CAST(NULL AS DOUBLE) AS pct FROM t
+UNION ALL
+SELECT c.store_id, c.week_start, 'category',
+       CAST(row_number() OVER (PARTITION BY c.store_id, c.week_start
+                               ORDER BY c.amount DESC, c.label) AS INTEGER),
+       c.label, c.amount,
+       COALESCE(CAST(c.amount AS DOUBLE) / NULLIF(CAST(t.amount AS DOUBLE), 0) * 100, 0.0)
+FROM c JOIN t USING (store_id, week_start)
+UNION ALL
+SELECT store_id, week_start, 'item',
+       CAST(row_number() OVER (PARTITION BY store_id, week_start ORDER BY amount DESC, label)
+            AS INTEGER), label, amount, NULL
+FROM i"""
+
+SPEND_SUMMARY_REPORT_SQL = f"""{_WITH},
+p AS (SELECT store_id, category, item, amount FROM entries WHERE kind = 'purchase'),
+t AS (SELECT store_id, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p GROUP BY ALL),
+c AS (SELECT store_id, category AS label, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p WHERE category IS NOT NULL GROUP BY ALL),
+i AS (SELECT store_id, {_trim('item')} AS label,
+             CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+      FROM p WHERE item IS NOT NULL GROUP BY ALL)
+SELECT store_id, 'total' AS section, 1 AS position, NULL AS label, amount,
+       CAST(NULL AS DOUBLE) AS pct FROM t
+UNION ALL
+SELECT c.store_id, 'category',
+       CAST(row_number() OVER (PARTITION BY c.store_id ORDER BY c.amount DESC, c.label) AS INTEGER),
+       c.label, c.amount, CAST(c.amount AS DOUBLE) / NULLIF(CAST(t.amount AS DOUBLE), 0) * 100
+FROM c JOIN t USING (store_id)
+UNION ALL
+SELECT store_id, 'item',
+       CAST(row_number() OVER (PARTITION BY store_id ORDER BY amount DESC, label) AS INTEGER),
+       label, amount, NULL
+FROM i"""
