@@ -358,3 +358,39 @@ def spend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.plans.reports import spend_summary_report as report
     return report(_entries(spark, tables_dir, ("purchase",),
                            columns=(*MONEY, "category", "item")))
+
+
+def impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.impute import impute_missing_category as op
+    return op(_entries(spark, tables_dir, ("purchase",),
+                       columns=("store_id", "source_file", "row_num", "category", "item")))
+
+
+def impute_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality check of the category model on 10% held-out labelled rows."""
+    from cafebooks.operators.impute import holdout_accuracy
+    return holdout_accuracy(_entries(spark, tables_dir, ("purchase",),
+                                     columns=("store_id", "source_file", "row_num",
+                                              "category", "item")))
+
+
+# --- workbooks ------------------------------------------------------------
+
+def validate_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.sources.workbooks import validate_workbooks as op
+    sheets = read_table(spark, tables_dir, "planilhas",
+                        ("source_file", "loaded_at", "store_id", "sheet_index", "sheet_name",
+                         "header"))
+    return op(sheets)
+
+
+def read_workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.sources.workbooks import decode_workbooks, read_uploaded_files, workbook_rows
+    return workbook_rows(decode_workbooks(read_uploaded_files(spark, tables_dir)))
+
+
+def workbook_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded files that cannot be opened or lack a required sheet or header."""
+    from cafebooks.sources.workbooks import (decode_workbooks, read_uploaded_files,
+                                             workbook_problems)
+    return workbook_problems(decode_workbooks(read_uploaded_files(spark, tables_dir)))

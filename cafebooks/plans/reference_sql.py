@@ -582,3 +582,32 @@ SELECT store_id, 'item',
        CAST(row_number() OVER (PARTITION BY store_id ORDER BY amount DESC, label) AS INTEGER),
        label, amount, NULL
 FROM i"""
+
+VALIDATE_WORKBOOKS_SQL = f"""WITH s AS (
+  SELECT DISTINCT source_file, loaded_at, store_id, sheet_index, sheet_name, header FROM planilhas
+),
+loads AS (SELECT DISTINCT source_file, loaded_at, store_id FROM s),
+chosen AS (
+  SELECT source_file, loaded_at, store_id, 'purchase' AS ledger, header FROM s
+  WHERE sheet_name = 'compras da semana'
+     OR (sheet_index = 0 AND NOT EXISTS (
+           SELECT 1 FROM s x WHERE x.source_file = s.source_file AND x.loaded_at = s.loaded_at
+           AND x.sheet_name = 'compras da semana'))
+  UNION ALL SELECT source_file, loaded_at, store_id, 'cost', header FROM s WHERE sheet_name = 'CUSTOS '
+  UNION ALL SELECT source_file, loaded_at, store_id, 'receipt', header FROM s WHERE sheet_name = 'Recebimentos'
+  UNION ALL SELECT source_file, loaded_at, store_id, 'sale', header FROM s WHERE sheet_name = 'VENDAS '
+),
+req(ledger, col) AS (VALUES ('purchase', 'Data'), ('purchase', 'tipo'), ('purchase', 'Itens'),
+  ('purchase', 'QUANTIDADE'), ('purchase', 'TOTAL'), ('cost', 'DATA'), ('cost', 'TIPO'),
+  ('cost', 'VALOR'), ('receipt', 'Data'), ('receipt', 'Fonte'), ('receipt', 'VALOR'),
+  ('sale', 'Data'), ('sale', 'TOTAL')),
+need(ledger) AS (VALUES ('cost'), ('receipt'))
+SELECT l.source_file, l.loaded_at, l.store_id, n.ledger, 'missing_sheet' AS problem,
+       CAST(NULL AS VARCHAR) AS "column"
+FROM loads l CROSS JOIN need n
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.source_file = l.source_file
+                  AND c.loaded_at = l.loaded_at AND c.ledger = n.ledger)
+UNION ALL
+SELECT c.source_file, c.loaded_at, c.store_id, c.ledger, 'missing_column', r.col
+FROM chosen c JOIN req r ON r.ledger = c.ledger
+WHERE NOT list_contains(list_transform(c.header, lambda h: {_trim('h')}), r.col)"""
