@@ -394,3 +394,33 @@ def workbook_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.sources.workbooks import (decode_workbooks, read_uploaded_files,
                                              workbook_problems)
     return workbook_problems(decode_workbooks(read_uploaded_files(spark, tables_dir)))
+
+
+# --- incremental upkeep ---------------------------------------------------
+
+def upsert_reloaded_workbooks(spark: SparkSession, tables_dir: str,
+                              target: str | None = None, years_per_batch: int = 2) -> DataFrame:
+    """Build the entries table incrementally: the ledgers are applied as
+    batches of loads in loaded_at order (``years_per_batch`` calendar years
+    each), each newer workbook load replacing the earlier rows of its file and
+    ledger. Returns the final table.
+
+    ``target`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    from cafebooks.session import scratch_path
+    from cafebooks.sources.ledgers import read_ledger
+    from cafebooks.streaming.entries import load_batches
+    raw = {k: read_ledger(spark, tables_dir, k) for k in KINDS}
+    years = reduce_years(raw.values())
+    bounds = [f"{y:04d}-01-01 00:00:00"
+              for y in range(years[0] + years_per_batch, years[1] + 1, years_per_batch)]
+    return load_batches(spark, raw, target or scratch_path(spark, "entries"), bounds)
+
+
+def reduce_years(raws) -> tuple[int, int]:
+    """First and last year of loaded_at over the given raw tables (two numbers)."""
+    from functools import reduce as _reduce
+    years = _reduce(DataFrame.unionByName,
+                    [r.select(F.year("loaded_at").alias("y")) for r in raws])
+    row = years.agg(F.min("y").alias("lo"), F.max("y").alias("hi")).first()
+    return int(row["lo"]), int(row["hi"])
