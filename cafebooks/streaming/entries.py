@@ -181,6 +181,7 @@ def refresh_store_balances(spark: SparkSession, entries: str, result: str,
     staging = scratch_path(spark, "balance-staging")
     try:
         (fresh.hint("rebalance", "store_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy("store_bucket").parquet(staging))
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("store_bucket")

@@ -76,6 +76,7 @@ def upsert_loads(spark: SparkSession, batch: DataFrame, target: str,
     incoming = with_buckets(latest_per_unit(batch, u), buckets)
     if not path_exists(spark, target):
         (_grouped_for_write(incoming, BUCKET_COLUMNS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy(*BUCKET_COLUMNS).parquet(target))
         return
     run = scratch_path(spark, f"upsert-{uuid.uuid4().hex[:8]}")
@@ -100,6 +101,7 @@ def upsert_loads(spark: SparkSession, batch: DataFrame, target: str,
         result = kept.unionByName(added.select(*current.columns)).distinct()
         staging = f"{run}/result"
         (_grouped_for_write(result, BUCKET_COLUMNS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static")
          .partitionBy(*BUCKET_COLUMNS).parquet(staging))
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
