@@ -424,3 +424,17 @@ def reduce_years(raws) -> tuple[int, int]:
                     [r.select(F.year("loaded_at").alias("y")) for r in raws])
     row = years.agg(F.min("y").alias("lo"), F.max("y").alias("hi")).first()
     return int(row["lo"]), int(row["hi"])
+
+
+# --- quarantines ----------------------------------------------------------
+
+def ledger_amount_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ledger rows whose amount text is present but not a plain number."""
+    from cafebooks.sources.ledgers import amount_quarantine
+    return amount_quarantine(spark, tables_dir)
+
+
+def cash_date_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cash-book rows whose date text does not parse, with raw values."""
+    from cafebooks.sources.cashbook import cash_date_quarantine as op
+    return op(spark, tables_dir)

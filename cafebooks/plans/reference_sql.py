@@ -611,3 +611,17 @@ UNION ALL
 SELECT c.source_file, c.loaded_at, c.store_id, c.ledger, 'missing_column', r.col
 FROM chosen c JOIN req r ON r.ledger = c.ledger
 WHERE NOT list_contains(list_transform(c.header, lambda h: {_trim('h')}), r.col)"""
+
+LEDGER_AMOUNT_QUARANTINE_SQL = " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, store_id, source_file, row_num, loaded_at, data AS ts,
+       {col} AS amount_text FROM {_current(table)}
+WHERE {_trim(col)} <> '' AND NOT regexp_full_match({_trim(col)}, '-?[0-9]+([.][0-9]+)?')"""
+    for table, kind, col in (("compras", "purchase", "total"), ("custos", "cost", "valor"),
+                             ("recebimentos", "receipt", "valor"), ("vendas", "sale", "total")))
+
+CASH_DATE_QUARANTINE_SQL = f"""{_CASH}
+SELECT p.store_id, p.source_file, p.sheet, p.row_num, p.loaded_at, r.data, r.valor
+FROM p JOIN caixa r ON r.source_file = p.source_file AND r.loaded_at = p.loaded_at
+  AND r.sheet = p.sheet AND r.row_num = p.row_num
+WHERE p.dt <> '' AND p.ts IS NULL
+GROUP BY ALL"""
