@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
@@ -78,10 +78,5 @@ def purchase_years(e: DataFrame, by=STORE) -> DataFrame:
     return (dated(e.where(F.col("kind") == "purchase"))
             .groupBy(*by, "year").agg(F.count(F.lit(1)).alias("_n"))
             .withColumn("is_latest", F.col("year") == F.max("year").over(
-                _window(by)))
+                Window.partitionBy(*by)))
             .select(*by, "year", "is_latest"))
-
-
-def _window(by):
-    from pyspark.sql import Window
-    return Window.partitionBy(*by)

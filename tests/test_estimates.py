@@ -29,11 +29,7 @@ def test_quantiles_fall_within_rank_tolerance(spark, small_dir):
     d = (e.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
          .withColumn("year", F.year("ts")))
     w = Window.partitionBy("store_id", "year").orderBy("amount")
-    ranked = d.select("store_id", "year", "amount",
-                      F.rank().over(w).alias("lo"),
-                      (F.rank().over(w) + F.count(F.lit(1)).over(
-                          w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-                       * 0).alias("_"),
+    ranked = d.select("store_id", "year", "amount", F.rank().over(w).alias("lo"),
                       F.count(F.lit(1)).over(Window.partitionBy("store_id", "year")).alias("n"))
     spans = ranked.groupBy("store_id", "year", "amount", "n").agg(
         F.min("lo").alias("first_rank"), F.count(F.lit(1)).alias("c"))
