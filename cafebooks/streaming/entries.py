@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafebooks.functions.text import amount_state
-from cafebooks.operators.closings import monthly_balance
 from cafebooks.sources.cashbook import CASH_ENTRY_SCHEMA, conform_cash
 from cafebooks.sources.ledgers import ENTRY_COLUMNS, KINDS, LEDGERS, conform_ledger
 from cafebooks.streaming.upsert import path_exists, upsert_loads
@@ -134,62 +133,121 @@ def stream_cash_book_entries(spark: SparkSession, landing: str, target: str, che
     return writer.start()
 
 
-def stream_monthly_balance(spark: SparkSession, landing: dict[str, str], entries: str,
+def stream_monthly_balance(spark: SparkSession, landing: dict[str, str], state: str,
                            result: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True):
     """Start a stream that keeps the monthly balance of every store current.
 
-    Each micro-batch updates the entries table at ``entries`` (newer loads
-    replace older ones), then recomputes the balance of the stores the batch
-    touched -- late rows and reloads included -- and replaces those stores'
-    rows in ``result`` (partitioned by store bucket).
+    ``state`` holds two tables: the entries (newer workbook loads replace
+    older ones) and per-workbook *contributions* -- for each ledger, file and
+    month, the sum of amounts and the row count. A micro-batch
+
+    1. upserts its rows into the entries;
+    2. re-aggregates the contributions of the workbooks it touched (reading
+       only those workbooks' entries);
+    3. recomputes the touched stores' monthly balance from contributions,
+       which are small (files x months), and replaces those stores' rows in
+       ``result``.
+
+    Late rows and reloads are handled because a workbook's contribution is
+    always rebuilt from its current rows; a replayed micro-batch rebuilds the
+    same values.
     """
     cols = {k: LEDGERS[k].required for k in landing}
     streams = [_stream(spark, folder, max_files_per_trigger)
                .select(*cols[k]).withColumn("_kind", F.lit(k))
                for k, folder in landing.items()]
     wide = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    entries, contributions = f"{state}/entries", f"{state}/contributions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         by_kind = {k: batch.where(F.col("_kind") == k).select(*cols[k]) for k in landing}
         apply_ledger_batch(session, by_kind, entries)
-        touched = batch.select(F.col("store_id").cast("bigint").alias("store_id")).distinct()
-        refresh_store_balances(session, entries, result, touched)
+        units = batch.select(F.col("_kind").alias("kind"), "source_file",
+                             F.col("store_id").cast("bigint").alias("store_id")).distinct()
+        refresh_contributions(session, entries, contributions, units)
+        refresh_store_balances(session, contributions, result,
+                               units.select("store_id").distinct())
 
     writer = wide.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def refresh_store_balances(spark: SparkSession, entries: str, result: str,
-                           stores: DataFrame, buckets: int = 8) -> None:
-    """Recompute the monthly balance of ``stores`` from the entries table and
-    replace their rows in ``result``."""
+CONTRIBUTION_KEY = ("store_id", "kind", "source_file", "year", "month")
+
+
+def _replace_rows(spark: SparkSession, fresh: DataFrame, path: str, bucket_col: str,
+                  buckets_touched: DataFrame, drop_keys: DataFrame, keys: list[str]) -> None:
+    """Replace, in the bucket partitions ``buckets_touched``, every row whose
+    ``keys`` appear in ``drop_keys`` by ``fresh`` (staged, then swapped in)."""
     from cafebooks.streaming.upsert import remove_own_folder, scratch_path
-    store_buckets = stores.select(F.pmod(F.xxhash64("store_id"), F.lit(buckets))
-                                  .alias("store_bucket")).distinct()
-    e = (spark.read.parquet(entries).join(store_buckets, "store_bucket", "left_semi")
-         .join(stores, "store_id", "left_semi"))
-    fresh = with_store_bucket(monthly_balance(e.where(F.col("kind").isin(
-        "purchase", "cost", "receipt"))), buckets)
-    if path_exists(spark, result):
-        old = (spark.read.parquet(result).join(store_buckets, "store_bucket", "left_semi")
-               .join(stores, "store_id", "left_anti"))
+    if path_exists(spark, path):
+        old = (spark.read.parquet(path).join(buckets_touched, bucket_col, "left_semi")
+               .join(drop_keys, keys, "left_anti"))
         fresh = old.unionByName(fresh.select(*old.columns))
-    staging = scratch_path(spark, "balance-staging")
+    staging = scratch_path(spark, "replace-staging")
     try:
-        (fresh.hint("rebalance", "store_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy("store_bucket").parquet(staging))
+        (fresh.hint("rebalance", bucket_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(bucket_col).parquet(staging))
         (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("store_bucket")
-         .parquet(result))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(bucket_col).parquet(path))
     finally:
         remove_own_folder(spark, staging)
 
 
+def refresh_contributions(spark: SparkSession, entries: str, contributions: str,
+                          units: DataFrame, buckets: int = 8) -> None:
+    """Rebuild the per-month sums and row counts of the given workbook units
+    (kind, source_file, store_id) from their current entries."""
+    file_buckets = units.select(F.pmod(F.xxhash64("source_file"), F.lit(buckets))
+                                .alias("file_bucket")).distinct()
+    e = (spark.read.parquet(entries).join(file_buckets, "file_bucket", "left_semi")
+         .join(units.select("kind", "source_file"), ["kind", "source_file"], "left_semi")
+         .where(F.col("ts").isNotNull()))
+    fresh = with_store_bucket(
+        e.groupBy("store_id", "kind", "source_file", F.year("ts").alias("year"),
+                  F.month("ts").alias("month"))
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"),
+             F.count(F.lit(1)).alias("rows")), buckets)
+    touched = with_store_bucket(units, buckets).select("store_bucket").distinct()
+    _replace_rows(spark, fresh, contributions, "store_bucket", touched,
+                  units.select("kind", "source_file").distinct(), ["kind", "source_file"])
+
+
+def refresh_store_balances(spark: SparkSession, contributions: str, result: str,
+                           stores: DataFrame, buckets: int = 8) -> None:
+    """Recompute the monthly balance of ``stores`` from the contributions and
+    replace their rows in ``result``."""
+    touched = with_store_bucket(stores, buckets).select("store_bucket").distinct()
+    c = (spark.read.parquet(contributions).join(touched, "store_bucket", "left_semi")
+         .join(stores, "store_id", "left_semi"))
+    fresh = with_store_bucket(balance_from_contributions(c), buckets)
+    _replace_rows(spark, fresh, result, "store_bucket", touched, stores, ["store_id"])
+
+
+def balance_from_contributions(c: DataFrame) -> DataFrame:
+    """Monthly balance from per-workbook month sums: months with a purchase,
+    cost or receipt row, in years with a purchase row."""
+    from pyspark.sql import Window
+
+    from cafebooks.functions.numeric import MONEY_SUM, total_where
+    m = (c.where(F.col("kind").isin("purchase", "cost", "receipt"))
+         .groupBy("store_id", "year", "month")
+         .agg(total_where(F.col("kind") == "purchase").alias("purchases"),
+              total_where(F.col("kind") == "cost").alias("costs"),
+              total_where(F.col("kind") == "receipt").alias("receipts"),
+              F.sum(F.when(F.col("kind") == "purchase", F.col("rows")).otherwise(0))
+              .alias("_purchase_rows")))
+    keep = F.max("_purchase_rows").over(Window.partitionBy("store_id", "year")) > 0
+    return (m.withColumn("_keep", keep).where("_keep")
+            .withColumn("balance", (F.col("receipts") - F.col("purchases") - F.col("costs"))
+                        .cast(MONEY_SUM))
+            .select("store_id", "year", "month", "purchases", "costs", "receipts", "balance"))
+
+
 def with_store_bucket(df: DataFrame, buckets: int = 8) -> DataFrame:
     return df.withColumn("store_bucket", F.pmod(F.xxhash64("store_id"), F.lit(buckets)))
 
