@@ -87,3 +87,24 @@ def month_name_pt(month: Column | str) -> Column:
     names = F.array(*[F.lit(n) for n in MONTH_NAMES_PT])
     return (F.when(m.between(1, 12), F.element_at(names, m.cast("int")))
             .otherwise(F.concat(F.lit("Mês "), m.cast("string"))))
+
+
+def week_bounds(ts: Column | str) -> tuple[Column, Column]:
+    """First (Monday) and last (Sunday) day of the Monday-to-Sunday week."""
+    start = monday_week(ts)
+    return start, F.date_add(start, 6)
+
+
+# Label styles of the printed reports: day, day range, compact day-month,
+# month with and without a leading zero, ISO day and ISO month.
+LABEL_STYLES = {"day": "dd/MM/yyyy", "compact": "ddMM", "month": "MM/yyyy",
+                "short_month": "M/yyyy", "iso": "yyyy-MM-dd", "iso_month": "yyyy-MM"}
+
+
+def period_label(d: Column | str, style: str = "day", end: Column | str | None = None) -> Column:
+    """A date (or, with ``end``, a range joined by ' a ') in one report style."""
+    fmt = LABEL_STYLES[style]
+    text = F.date_format(_col(d), fmt)
+    if end is None:
+        return text
+    return F.concat_ws(" a ", text, F.date_format(_col(end), fmt))

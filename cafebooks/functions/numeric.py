@@ -42,3 +42,12 @@ def pct(part: Column | str, whole: Column | str) -> Column:
 
 def money(c: Column | str) -> Column:
     return _col(c).cast(MONEY_SUM)
+
+
+def net_amount(inflow: Column | str, *outflows: Column | str) -> Column:
+    """Inflow minus the outflows (balance: receipts - purchases - costs;
+    profit: sales - purchases - costs), as DECIMAL(28,2)."""
+    out = _col(inflow)
+    for o in outflows:
+        out = out - _col(o)
+    return out.cast(MONEY_SUM)

@@ -80,3 +80,34 @@ def purchase_years(e: DataFrame, by=STORE) -> DataFrame:
             .withColumn("is_latest", F.col("year") == F.max("year").over(
                 Window.partitionBy(*by)))
             .select(*by, "year", "is_latest"))
+
+
+def filter_week(e: DataFrame, day: str, scheme: str = "monday") -> DataFrame:
+    """Entries of the week holding ``day`` under a date-keyed week scheme, as a
+    7-day ``ts`` range so the filter reaches the scan."""
+    from cafebooks.functions import calendar as cal
+    d = F.lit(day).cast("date")
+    start = cal.week_start(d, scheme)
+    return e.where((F.col("ts") >= start.cast("timestamp_ntz"))
+                   & (F.col("ts") < F.date_add(start, 7).cast("timestamp_ntz")))
+
+
+def restrict_to_purchase_periods(df: DataFrame, e: DataFrame, grain: str = "month",
+                                 by=STORE) -> DataFrame:
+    """Keep rows of ``df`` (with ``year`` and, for months, ``month``) whose
+    period has a dated purchase in ``e`` (a semi join on the period keys)."""
+    keys = {"year": ["year"], "month": ["year", "month"]}[grain]
+    return df.join(active_periods(e, grain, "purchase", by), [*by, *keys], "left_semi")
+
+
+def period_union(e: DataFrame, kinds, grain: str = "month", by=STORE) -> DataFrame:
+    """Distinct periods in which any of ``kinds`` has a dated row."""
+    keys = {"year": ["year"], "month": ["year", "month"]}[grain]
+    return dated(e.where(F.col("kind").isin(*kinds))).select(*by, *keys).distinct()
+
+
+def order_by_key(df: DataFrame, keys, within=None, name: str = "position") -> DataFrame:
+    """Number rows in ascending key order (within groups when given)."""
+    from pyspark.sql import Window
+    w = Window.orderBy(*keys) if not within else Window.partitionBy(*within).orderBy(*keys)
+    return df.withColumn(name, F.row_number().over(w))

@@ -52,14 +52,30 @@ def monthly_by_category(e: DataFrame, kind: str, by=STORE) -> DataFrame:
             .groupBy(*by, "year", "month", "category").agg(total("amount").alias("amount")))
 
 
-def weekly_totals(e: DataFrame, scheme: str = "sunday", by=STORE) -> DataFrame:
-    """Total per ledger and week, whatever the category."""
+def _week_keys(scheme: str, split_months: bool) -> list:
+    keys = [F.year("ts").alias("year"), F.month("ts").alias("month")] if split_months else []
+    if scheme == "iso":
+        return [*keys, cal.iso_week("ts").alias("iso_week")]
+    return [*keys, cal.week_start("ts", scheme).alias("week_start")]
+
+
+def weekly_totals(e: DataFrame, scheme: str = "sunday", by=STORE,
+                  split_months: bool = False) -> DataFrame:
+    """Total per ledger and week, whatever the category. ``split_months``
+    cuts a week that spans two months into two groups."""
     d = e.where(F.col("ts").isNotNull())
-    return (d.groupBy(*by, F.col("kind").alias("ledger"),
-                      cal.week_start("ts", scheme).alias("week_start"))
+    return (d.groupBy(*by, F.col("kind").alias("ledger"), *_week_keys(scheme, split_months))
             .agg(total("amount").alias("total")))
 
 
+def weekly_by_category(e: DataFrame, scheme: str = "sunday", by=STORE,
+                       split_months: bool = False) -> DataFrame:
+    """Purchases per week and category (null categories form no row)."""
+    d = _kind(e, "purchase").where(F.col("ts").isNotNull() & F.col("category").isNotNull())
+    return (d.groupBy(*by, *_week_keys(scheme, split_months), "category")
+            .agg(total("amount").alias("amount")))
+
+
 def _iso_split(e: DataFrame) -> DataFrame:
     return dated(e).withColumn("iso_week", cal.iso_week("ts"))
 
@@ -168,14 +184,17 @@ def period_week_breakdown(e: DataFrame, start: str, end: str, by=STORE) -> DataF
                     "ledger", "category", "amount"))
 
 
-def week_of_month_index(e: DataFrame, by=STORE) -> DataFrame:
+def week_of_month_index(e: DataFrame, by=STORE, chronological: bool = False) -> DataFrame:
     """Numbers each month's purchase weeks 1, 2, ... in ascending ISO number.
 
-    Late-December days in ISO week 1 therefore come first.
+    Late-December days in ISO week 1 therefore come first; ``chronological``
+    orders by each week's first purchase date instead.
     """
-    w = _iso_split(_kind(e, "purchase")).select(*by, "year", "month", "iso_week").distinct()
+    d = _iso_split(_kind(e, "purchase"))
+    w = d.groupBy(*by, "year", "month", "iso_week").agg(F.min("ts").alias("_first"))
+    order = "_first" if chronological else "iso_week"
     return w.withColumn("week_index", F.row_number().over(
-        Window.partitionBy(*by, "year", "month").orderBy("iso_week")))
+        Window.partitionBy(*by, "year", "month").orderBy(order))).drop("_first")
 
 
 def week_of_period_index(e: DataFrame, start: str, end: str, by=STORE) -> DataFrame:
