@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
-from cafebooks.functions.numeric import MONEY_SUM, count_where, pct, total, total_quantity
+from cafebooks.functions.numeric import MONEY_SUM, pct, total, total_quantity
 from cafebooks.operators.periods import STORE, dated, range_condition
 from cafebooks.sources.ledgers import trimmed_item
 
@@ -204,9 +204,3 @@ def week_of_period_index(e: DataFrame, start: str, end: str, by=STORE) -> DataFr
     return w.select(*by, "week_start", F.date_add("week_start", 6).alias("week_end"),
                     F.row_number().over(Window.partitionBy(*by).orderBy("week_start"))
                     .alias("week_index"))
-
-
-def period_rows(e: DataFrame, kind: str, by=STORE) -> DataFrame:
-    """Per store-month: the number of rows of one ledger (presence test)."""
-    return dated(_kind(e, kind)).groupBy(*by, "year", "month").agg(
-        count_where(F.lit(True)).alias("rows"))

@@ -30,8 +30,6 @@ from cafebooks.functions import calendar as cal
 from cafebooks.functions.formatting import balance_comment, format_brl, growth_line
 from cafebooks.functions.numeric import MONEY_SUM, QUANTITY_SUM, pct, total
 from cafebooks.operators import analysis, closings, totals
-from cafebooks.operators.periods import STORE
-from cafebooks.sources.ledgers import trimmed_item
 
 LINE_COLUMNS = ("store_id", "year", "month", "week_start", "week_end", "iso_week",
                 "week_index", "section", "position", "label", "quantity", "amount", "pct",

@@ -108,7 +108,3 @@ def upsert_loads(spark: SparkSession, batch: DataFrame, target: str,
          .partitionBy(*BUCKET_COLUMNS).parquet(target))
     finally:
         remove_own_folder(spark, run)
-
-
-def read_target(spark: SparkSession, target: str, columns: Iterable[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
