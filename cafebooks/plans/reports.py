@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
 from cafebooks.functions.formatting import balance_comment, format_brl, growth_line
-from cafebooks.functions.numeric import MONEY_SUM, QUANTITY_SUM, pct, total
+from cafebooks.functions.numeric import MONEY_SUM, QUANTITY_SUM, pct, total, total_quantity
+from cafebooks.functions.text import strip_ws
 from cafebooks.operators import analysis, closings, totals
 
 LINE_COLUMNS = ("store_id", "year", "month", "week_start", "week_end", "iso_week",
@@ -194,59 +195,121 @@ def profit_report(e: DataFrame) -> DataFrame:
 def monthly_purchases_report(e: DataFrame) -> DataFrame:
     """Per store and month: total purchases, top item by quantity, top category
     by spend, weekly totals (month-split ISO weeks), weekly item detail
-    (items as written) and the category mix of the month."""
+    (items as written) and the category mix of the month.
+
+    Every section is a grouping of one aggregation pass (GROUPING SETS); the
+    picks and ranks then run on those small per-month groups.
+    """
     keys = ("store_id", "year", "month", "iso_week", "section", "position", "label",
             "quantity", "amount", "pct")
-    p = e.where(F.col("kind") == "purchase")
-    month_total = totals.monthly_totals(p, ("purchase",))
-    total_lines = _lines(month_total, "total", position=F.lit(1), amount=F.col("total"))
-    top_item = _lines(analysis.top_item_by_quantity(p), "top_item", position=F.lit(1),
-                      label=F.col("item"))
-    top_cat = _lines(analysis.top_category_by_spend(p), "top_category", position=F.lit(1),
-                     label=F.col("category"))
-    d = p.where(F.col("ts").isNotNull()).withColumn("year", F.year("ts")).withColumn(
-        "month", F.month("ts")).withColumn("iso_week", cal.iso_week("ts"))
-    weeks = d.groupBy("store_id", "year", "month", "iso_week").agg(total("amount").alias("amount"))
-    week_lines = _lines(weeks, "week_total", position=F.row_number().over(
-        Window.partitionBy("store_id", "year", "month").orderBy("iso_week")))
-    detail = _rank(totals.weekly_item_detail(p).withColumnRenamed("item", "label"),
-                   ["store_id", "year", "month", "iso_week"])
-    detail_lines = _lines(detail, "item_detail")
-    mix = _rank(totals.monthly_category_share(p).withColumnRenamed("category", "label"),
-                ["store_id", "year", "month"])
-    mix_lines = _lines(mix, "category_mix")
-    return _stack([total_lines, top_item, top_cat, week_lines, detail_lines, mix_lines], keys)
+    month = ["store_id", "year", "month"]
+    d = (e.where((F.col("kind") == "purchase") & F.col("ts").isNotNull())
+         .select("store_id", F.year("ts").alias("year"), F.month("ts").alias("month"),
+                 cal.iso_week("ts").alias("iso_week"), "category", "item", "amount",
+                 "quantity"))
+    g = _sections(d, month, {"total": [], "week_total": ["iso_week"],
+                             "item_detail": ["iso_week", "item"], "top_item": ["item"],
+                             "category_mix": ["category"]},
+                  [total("amount").alias("amount"),
+                   total_quantity("quantity").alias("quantity")])
+    sec = F.col("section")
+    label = (F.when(sec.isin("item_detail", "top_item"), F.col("item"))
+             .when(sec.isin("category_mix"), F.col("category")))
+    g = (g.withColumn("label", label)
+         .where(sec.isin("total", "week_total") | F.col("label").isNotNull()))
+    by_month = Window.partitionBy(*month, "section")
+    named_total = F.sum(F.when(sec == "category_mix", F.col("amount"))).over(
+        Window.partitionBy(*month))
+    position = (
+        F.when(sec.isin("total"), F.lit(1))
+        .when(sec == "week_total", F.row_number().over(by_month.orderBy("iso_week")))
+        .when(sec == "top_item", F.row_number().over(
+            by_month.orderBy(F.col("quantity").desc(), F.col("label").asc())))
+        .when(sec == "item_detail", F.row_number().over(
+            Window.partitionBy(*month, "iso_week", "section")
+            .orderBy(F.col("amount").desc(), F.col("label").asc())))
+        .otherwise(F.row_number().over(by_month.orderBy(F.col("amount").desc(),
+                                                         F.col("label").asc()))))
+    lines = (g.withColumn("pct", F.when(sec == "category_mix", pct("amount", named_total)))
+             .withColumn("position", position))
+    top_category = (lines.where((sec == "category_mix") & (F.col("position") == 1))
+                    .withColumn("section", F.lit("top_category"))
+                    .withColumn("pct", F.lit(None)))
+    lines = lines.where((sec != "top_item") | (F.col("position") == 1)).withColumn(
+        "amount", F.when(sec == "top_item", F.lit(None)).otherwise(F.col("amount")))
+    lines = lines.withColumn("quantity", F.when(sec.isin("top_item", "item_detail"),
+                                                F.col("quantity")))
+    out = lines.unionByName(top_category.withColumn("quantity", F.lit(None).cast(QUANTITY_SUM)))
+    return out.select(*[F.col(k).cast(_LINE_TYPES[k]).alias(k) for k in keys])
 
 
 # --- weekly spend and all-time summary ------------------------------------
 
+def _sections(df: DataFrame, keys: list[str], sets: dict[str, list[str]],
+              aggs: list[Column]) -> DataFrame:
+    """One aggregation pass computing several groupings (GROUPING SETS).
+
+    ``sets`` maps a section name to the extra columns it groups by (beyond
+    ``keys``); the result has a ``section`` column and the union of columns,
+    null where a column is not grouped. Raw rows are read and shuffled once.
+    """
+    extra = sorted({c for cols in sets.values() for c in cols})
+    grouped = df.groupingSets([[*keys, *cols] for cols in sets.values()], *keys, *extra)
+    out = grouped.agg(*aggs, F.grouping_id().alias("_gid"))
+    # grouping_id sets one bit per column not grouped, first column highest.
+    order = [*keys, *extra]
+
+    def gid(cols):
+        return sum(1 << (len(order) - 1 - i) for i, c in enumerate(order) if c not in keys + cols)
+    section = None
+    for name, cols in sets.items():
+        cond = F.col("_gid") == gid(cols)
+        section = (F.when(cond, F.lit(name)) if section is None
+                   else section.when(cond, F.lit(name)))
+    return out.withColumn("section", section).drop("_gid")
+
+
 def weekly_spend_report(e: DataFrame, scheme: str = "sunday") -> DataFrame:
     """Per store and week: the week's purchase total, each category's share of
     the whole week (uncategorised included; 0.0 when the total is zero) and
-    trimmed item totals."""
+    trimmed item totals. All three sections come from one aggregation pass."""
     keys = ("store_id", "week_start", "section", "position", "label", "amount", "pct")
     d = (e.where((F.col("kind") == "purchase") & F.col("ts").isNotNull())
-         .withColumn("week_start", cal.week_start("ts", scheme)))
-    week_total = d.groupBy("store_id", "week_start").agg(total("amount").alias("amount"))
-    total_lines = _lines(week_total, "total", position=F.lit(1), label=F.lit(None))
-    cats = _rank(totals.category_share_of_total(e, scheme)
-                 .withColumnRenamed("category", "label"), ["store_id", "week_start"])
-    items = _rank(totals.weekly_by_item(e, scheme).withColumnRenamed("item", "label"),
-                  ["store_id", "week_start"])
-    return _stack([total_lines, _lines(cats, "category"),
-                   _lines(items, "item", pct=F.lit(None))], keys)
+         .select("store_id", cal.week_start("ts", scheme).alias("week_start"), "category",
+                 strip_ws("item").alias("item"), "amount"))
+    g = _sections(d, ["store_id", "week_start"],
+                  {"total": [], "category": ["category"], "item": ["item"]},
+                  [total("amount").alias("amount")])
+    week = Window.partitionBy("store_id", "week_start")
+    week_total = F.max(F.when(F.col("section") == "total", F.col("amount"))).over(week)
+    g = (g.withColumn("label", F.when(F.col("section") == "category", F.col("category"))
+                      .when(F.col("section") == "item", F.col("item")))
+         .where((F.col("section") == "total") | F.col("label").isNotNull())
+         .withColumn("pct", F.when(F.col("section") == "category",
+                                   F.coalesce(pct("amount", week_total), F.lit(0.0)))))
+    ranked = g.withColumn("position", F.row_number().over(
+        Window.partitionBy("store_id", "week_start", "section")
+        .orderBy(F.col("amount").desc(), F.col("label").asc())))
+    return ranked.select(*[F.col(k).cast(_LINE_TYPES[k]).alias(k) if k in _LINE_TYPES
+                           else F.col(k) for k in keys])
 
 
 def spend_summary_report(e: DataFrame) -> DataFrame:
     """Per store, all time: grand total, category shares of the total
     (uncategorised rows count in it; null when it is zero) and trimmed item
-    totals, each section ranked by amount."""
+    totals, each section ranked by amount. One aggregation pass."""
     keys = ("store_id", "section", "position", "label", "amount", "pct")
-    p = e.where(F.col("kind") == "purchase")
-    grand = p.groupBy("store_id").agg(total("amount").alias("grand"))
-    total_lines = _lines(grand, "total", position=F.lit(1), amount=F.col("grand"))
-    cats = (totals.spend_by_category(p).join(grand, "store_id")
-            .withColumn("pct", pct("amount", "grand")).withColumnRenamed("category", "label"))
-    items = totals.spend_by_item(p).withColumnRenamed("item", "label")
-    return _stack([total_lines, _lines(_rank(cats, ["store_id"]), "category"),
-                   _lines(_rank(items, ["store_id"]), "item")], keys)
+    d = (e.where(F.col("kind") == "purchase")
+         .select("store_id", "category", strip_ws("item").alias("item"), "amount"))
+    g = _sections(d, ["store_id"], {"total": [], "category": ["category"], "item": ["item"]},
+                  [total("amount").alias("amount")])
+    store = Window.partitionBy("store_id")
+    grand = F.max(F.when(F.col("section") == "total", F.col("amount"))).over(store)
+    g = (g.withColumn("label", F.when(F.col("section") == "category", F.col("category"))
+                      .when(F.col("section") == "item", F.col("item")))
+         .where((F.col("section") == "total") | F.col("label").isNotNull())
+         .withColumn("pct", F.when(F.col("section") == "category", pct("amount", grand))))
+    ranked = g.withColumn("position", F.row_number().over(
+        Window.partitionBy("store_id", "section")
+        .orderBy(F.col("amount").desc(), F.col("label").asc())))
+    return ranked.select(*[F.col(k).cast(_LINE_TYPES[k]).alias(k) for k in keys])
