@@ -106,9 +106,7 @@ def period_closing(e: DataFrame, start: str, end: str, by=STORE) -> DataFrame:
 
 def profit_closing(e: DataFrame, by=STORE) -> DataFrame:
     """Purchases, sales, costs and profit over all purchase months, all years."""
-    m = monthly_profit(e, by)
-    return m.groupBy(*by).agg(*[F.sum(c).cast(MONEY_SUM).alias(c)
-                                for c in ("purchases", "sales", "costs", "profit")])
+    return profit_closing_of(monthly_profit(e, by), by)
 
 
 def closing_to_long(closing: DataFrame, absolute_balance: bool = False,
@@ -138,15 +136,37 @@ def closing_composition(closing: DataFrame, keys=(*STORE, "year")) -> DataFrame:
 def monthly_spend_share(e: DataFrame, by=STORE) -> DataFrame:
     """Each purchase month's purchases + costs as a percentage of the store's
     total over all its purchase months."""
-    m = monthly_outflow(e, by).withColumnRenamed("outflow", "spend")
+    return spend_share_of(monthly_outflow(e, by), by)
+
+
+def spend_share_of(monthly: DataFrame, by=STORE) -> DataFrame:
+    """Spend share from monthly rows that carry purchases and costs."""
+    m = monthly.withColumn("spend", (F.col("purchases") + F.col("costs")).cast(MONEY_SUM))
     return m.select(*by, "year", "month", "spend",
                     pct("spend", F.sum("spend").over(Window.partitionBy(*by))).alias("pct"))
 
 
+def annual_from_monthly(monthly: DataFrame, by=STORE) -> DataFrame:
+    """Year closing as the sum of the year's monthly balance rows (every month
+    with a row of any of the three ledgers is among them)."""
+    return monthly.groupBy(*by, "year").agg(
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("purchases", "costs", "receipts",
+                                                      "balance")])
+
+
+def profit_closing_of(monthly_profit_rows: DataFrame, by=STORE) -> DataFrame:
+    return monthly_profit_rows.groupBy(*by).agg(
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("purchases", "sales", "costs", "profit")])
+
+
 def peak_months(e: DataFrame, by=STORE) -> DataFrame:
     """For outflow, profit, sales and costs: the purchase month with the highest
     value, ties to the earliest month."""
-    m = monthly_profit(e, by).withColumn(
+    return peak_months_of(monthly_profit(e, by), by)
+
+
+def peak_months_of(monthly_profit_rows: DataFrame, by=STORE) -> DataFrame:
+    m = monthly_profit_rows.withColumn(
         "outflow", (F.col("purchases") + F.col("costs")).cast(MONEY_SUM))
     long = m.unpivot([*by, "year", "month"], ["outflow", "profit", "sales", "costs"],
                      "metric", "value")

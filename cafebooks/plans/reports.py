@@ -86,7 +86,8 @@ def annual_report(e: DataFrame) -> DataFrame:
     """Per store and year with purchases: month figures with commentary,
     month-over-month growth, the year closing and its composition."""
     keys = ("store_id", "year", "month", "section", "position", "label", "amount", "pct", "text")
-    growth = closings.balance_growth(closings.monthly_balance(e))
+    monthly = closings.monthly_balance(e)
+    growth = closings.balance_growth(monthly)
     months = _figure_lines(growth, ["store_id", "year", "month"],
                            ["purchases", "costs", "receipts", "balance"], "month",
                            F.col("month") - 1)
@@ -97,7 +98,7 @@ def annual_report(e: DataFrame) -> DataFrame:
                   position=F.col("month"), label=cal.month_name_pt("month"),
                   amount=F.col("delta"), pct=F.col("growth_pct"),
                   text=growth_line("delta", "growth_pct"))
-    closing = closings.annual_closing(e)
+    closing = closings.annual_from_monthly(monthly)
     year_lines = _figure_lines(closing, ["store_id", "year"],
                                ["purchases", "costs", "receipts", "balance"], "closing")
     comp = closings.closing_composition(closing)
@@ -170,13 +171,13 @@ def profit_report(e: DataFrame) -> DataFrame:
                            ["store_id", "year", "month", "_m"],
                            ["purchases", "sales", "costs", "profit"], "month",
                            F.col("_m") - 1)
-    share = closings.monthly_spend_share(e)
+    share = closings.spend_share_of(monthly)
     share_lines = _lines(share, "spend_share",
                          position=F.row_number().over(
                              Window.partitionBy("store_id").orderBy("year", "month")),
                          label=cal.month_label(F.make_date("year", "month", F.lit(1))),
                          amount=F.col("spend"))
-    peaks = closings.peak_months(e)
+    peaks = closings.peak_months_of(monthly)
     peak_lines = _lines(peaks, "peak",
                         position=F.array_position(
                             F.array(*[F.lit(m) for m in ("outflow", "profit", "sales",
@@ -185,7 +186,7 @@ def profit_report(e: DataFrame) -> DataFrame:
                         text=F.concat(cal.month_name_pt("month"), F.lit(" de "),
                                       F.col("year").cast("string"), F.lit(": "),
                                       format_brl("value")))
-    closing = _figure_lines(closings.profit_closing(e), ["store_id"],
+    closing = _figure_lines(closings.profit_closing_of(monthly), ["store_id"],
                             ["purchases", "sales", "costs", "profit"], "closing")
     return _stack([months, share_lines, peak_lines, closing], keys)
 
