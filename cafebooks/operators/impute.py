@@ -26,29 +26,45 @@ def _norm_item() -> Column:
     return F.lower(strip_ws("item"))
 
 
-def _mode(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Most frequent ``value`` per ``keys`` (ties: smallest value)."""
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v")))
-    return counts.groupBy(*keys).agg(best.alias("_b")).select(*keys, F.col("_b.v").alias(name))
+# Frequency tables of the model: name -> (grouping keys, counted value, output name).
+_TABLES = {
+    "store_item": (["store_id", "norm"], "category", "store_item_cat"),
+    "item": (["norm"], "lower_category", "item_lower"),
+    "store_spelling": (["store_id", "lower_category"], "category", "store_spelling"),
+    "spelling": (["lower_category"], "category", "spelling"),
+    "store": (["store_id"], "category", "store_cat"),
+    "overall": ([], "category", "overall_cat"),
+}
+_COLUMNS = ["store_id", "norm", "category", "lower_category"]
 
 
 def train_category_model(labelled: DataFrame) -> dict[str, DataFrame]:
-    """Frequency tables from purchase entries with a category."""
+    """Frequency tables from purchase entries with a category.
+
+    All six tables are counted in one aggregation pass (GROUPING SETS), then
+    each keeps its most frequent value per key (ties: smallest value).
+    """
     rows = labelled.where(F.col("category").isNotNull()).select(
         "store_id", "category", _norm_item().alias("norm"),
         F.lower("category").alias("lower_category"))
-    with_item = rows.where(F.col("norm").isNotNull())
-    return {
-        "store_item": _mode(with_item, ["store_id", "norm"], "category", "store_item_cat"),
-        "item": _mode(with_item, ["norm"], "lower_category", "item_lower"),
-        "store_spelling": _mode(rows, ["store_id", "lower_category"], "category",
-                                "store_spelling"),
-        "spelling": _mode(rows, ["lower_category"], "category", "spelling"),
-        "store": _mode(rows, ["store_id"], "category", "store_cat"),
-        "overall": _mode(rows.withColumn("_all", F.lit(1)), ["_all"], "category",
-                         "overall_cat"),
-    }
+    sets = {name: [*keys, value] for name, (keys, value, _) in _TABLES.items()}
+    counts = (rows.groupingSets(list(sets.values()), *_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")))
+
+    def gid(cols):
+        return sum(1 << (len(_COLUMNS) - 1 - i) for i, c in enumerate(_COLUMNS) if c not in cols)
+
+    model = {}
+    for name, (keys, value, out) in _TABLES.items():
+        part = counts.where(F.col("_gid") == gid(sets[name]))
+        if "norm" in keys:
+            part = part.where(F.col("norm").isNotNull())
+        best = F.min(F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v")))
+        k = keys or ["_all"]
+        if not keys:
+            part = part.withColumn("_all", F.lit(1))
+        model[name] = part.groupBy(*k).agg(best.alias("_b")).select(*k, F.col("_b.v").alias(out))
+    return model
 
 
 def predict_category(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
