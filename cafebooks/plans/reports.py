@@ -31,6 +31,7 @@ from cafebooks.functions.formatting import balance_comment, format_brl, growth_l
 from cafebooks.functions.numeric import MONEY_SUM, QUANTITY_SUM, pct, total, total_quantity
 from cafebooks.functions.text import strip_ws
 from cafebooks.operators import analysis, closings, totals
+from cafebooks.operators.totals import share_of_group
 
 LINE_COLUMNS = ("store_id", "year", "month", "week_start", "week_end", "iso_week",
                 "week_index", "section", "position", "label", "quantity", "amount", "pct",
@@ -113,21 +114,50 @@ def annual_report(e: DataFrame) -> DataFrame:
 
 def monthly_report(e: DataFrame) -> DataFrame:
     """Per store and purchase month: weekly purchase mix (weeks numbered in
-    ISO order, shares of named categories), cost and receipt mix, closing."""
+    ISO order, shares of named categories), cost and receipt mix, closing.
+
+    The four groupings come from one aggregation pass (GROUPING SETS) over
+    the dated entries; the rest works on those per-month groups.
+    """
     keys = ("store_id", "year", "month", "week_index", "iso_week", "section", "position",
             "label", "amount", "pct")
-    weekly = totals.category_share_of_week(e)
-    idx = totals.week_of_month_index(e)
-    week_mix = _rank(weekly.join(idx, ["store_id", "year", "month", "iso_week"])
-                     .withColumnRenamed("category", "label"),
-                     ["store_id", "year", "month", "iso_week"])
-    week_lines = _lines(week_mix, "week_purchases")
-    mix = _rank(totals.monthly_ledger_mix(e).withColumnRenamed("category", "label"),
-                ["store_id", "year", "month", "ledger"])
+    month = ["store_id", "year", "month"]
+    d = (e.where(F.col("ts").isNotNull() & F.col("kind").isin("purchase", "cost", "receipt"))
+         .select("store_id", F.year("ts").alias("year"), F.month("ts").alias("month"),
+                 F.when(F.col("kind") == "purchase", cal.iso_week("ts")).alias("iso_week"),
+                 "kind", "category", "amount"))
+    g = _sections(d, month, {"closing": ["kind"], "mix": ["kind", "category"],
+                             "weeks": ["iso_week", "kind"],
+                             "week_mix": ["iso_week", "kind", "category"]},
+                  [total("amount").alias("amount"), F.count(F.lit(1)).alias("rows")])
+    sec, kind = F.col("section"), F.col("kind")
+    fig = g.where(sec == "closing").groupBy(*month).agg(
+        *[F.sum(F.when(kind == k, F.col("amount"))).alias(name)
+          for k, name in (("purchase", "purchases"), ("cost", "costs"), ("receipt", "receipts"))],
+        F.sum(F.when(kind == "purchase", F.col("rows"))).alias("_purchase_rows"))
+    fig = fig.where(F.col("_purchase_rows") > 0).select(
+        *month, *[F.coalesce(c, F.lit(0)).cast(MONEY_SUM).alias(c)
+                  for c in ("purchases", "costs", "receipts")])
+    fig = fig.withColumn("balance", (F.col("receipts") - F.col("purchases") - F.col("costs"))
+                         .cast(MONEY_SUM))
+    closing = _figure_lines(fig, month, ["purchases", "costs", "receipts", "balance"], "closing")
+    purchase_months = fig.select(*month)
+    mix = (g.where((sec == "mix") & kind.isin("cost", "receipt") & F.col("category").isNotNull())
+           .join(purchase_months, month, "left_semi")
+           .withColumnRenamed("category", "label").withColumnRenamed("kind", "ledger"))
+    mix = share_of_group(mix, [*month, "ledger"])
+    mix = _rank(mix, [*month, "ledger"])
     cost_lines = _lines(mix.where(F.col("ledger") == "cost"), "costs")
     receipt_lines = _lines(mix.where(F.col("ledger") == "receipt"), "receipts")
-    closing = _figure_lines(closings.monthly_closing(e), ["store_id", "year", "month"],
-                            ["purchases", "costs", "receipts", "balance"], "closing")
+    weeks = (g.where((sec == "weeks") & (kind == "purchase"))
+             .select(*month, "iso_week")
+             .withColumn("week_index", F.row_number().over(
+                 Window.partitionBy(*month).orderBy("iso_week"))))
+    week_mix = (g.where((sec == "week_mix") & (kind == "purchase")
+                        & F.col("category").isNotNull())
+                .withColumnRenamed("category", "label"))
+    week_mix = share_of_group(week_mix, [*month, "iso_week"]).join(weeks, [*month, "iso_week"])
+    week_lines = _lines(_rank(week_mix, [*month, "iso_week"]), "week_purchases")
     return _stack([week_lines, cost_lines, receipt_lines, closing], keys)
 
 
