@@ -15,6 +15,7 @@ T = dt.datetime
 
 
 def _entries(spark, rows):
+    # Made-up entries: only file, row, load time and amount vary.
     full = [(1, "purchase", f, n, at, T(2025, 1, 1), "c", "i", None, Decimal(a))
             for f, n, at, a in rows]
     return spark.createDataFrame(full, ENTRY_SCHEMA)

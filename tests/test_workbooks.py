@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from cafebooks.sources.workbooks import decode_workbooks, validate_workbooks, workbook_problems
-from cafebooks.sources.workbooks import workbook_rows
+from cafebooks.sources.workbooks import (decode_workbooks, validate_workbooks,
+                                         workbook_problems, workbook_rows)
 from tests.xlsx_maker import make_xlsx
 
 D = Decimal
@@ -52,7 +52,10 @@ def test_decoded_rows(spark):
     decoded = decode_workbooks(_files(spark)).cache()
     got = {(r["source_file"].split("/")[-1], r["ledger"], r["row_num"]): r.asDict()
            for r in workbook_rows(decoded).collect()}
-    full = lambda n: got[("full.xlsx", "purchase", n)]
+
+    def full(n):
+        return got[("full.xlsx", "purchase", n)]
+
     assert full(2)["ts"] == dt.datetime(2025, 1, 21) and full(2)["amount"] == D("10.01")
     assert full(3)["ts"] == dt.datetime(2025, 1, 21, 12, 0)
     assert full(3)["category"] == "padaria" and full(3)["item"] == " Pão "
@@ -78,6 +81,8 @@ def test_decoded_rows(spark):
 
 def test_validate_workbook_loads(spark):
     at = dt.datetime(2025, 4, 1, 10, 0)
+    # A made-up sheet listing: a duplicated listing row, a wrong-case header
+    # cell, a missing receipt sheet and an unnamed first purchase sheet.
     sheets = spark.createDataFrame([
         ("f1", at, 1, 0, "compras da semana", ["Data", "tipo", "Itens", "QUANTIDADE", "TOTAL"]),
         ("f1", at, 1, 1, "CUSTOS ", ["DATA", " TIPO", "valor"]),
