@@ -176,3 +176,32 @@ def peak_months_of(monthly_profit_rows: DataFrame, by=STORE) -> DataFrame:
             .select(*by, "metric", (-F.col("b.ny")).cast("int").alias("year"),
                     (-F.col("b.nm")).cast("int").alias("month"),
                     F.col("b.value").cast(MONEY_SUM).alias("value")))
+
+
+def restated_balances(flagged: DataFrame, by=STORE) -> DataFrame:
+    """Months whose balance differs between two views of the same entries.
+
+    ``flagged`` carries ``is_then`` and ``is_now`` (the row belongs to the
+    earlier or the later view). In each view a month is listed when it has a
+    purchase, cost or receipt row in a year with a purchase row; a month
+    listed on one side only has a null balance on the other.
+    """
+    d = dated(flagged.where(F.col("kind").isin("purchase", "cost", "receipt")))
+    aggs = []
+    for side in ("then", "now"):
+        on = F.col(f"is_{side}")
+        for k in ("purchase", "cost", "receipt"):
+            aggs.append(total_where(on & (F.col("kind") == k)).alias(f"{FIGURE[k]}_{side}"))
+        aggs.append(count_where(on).alias(f"rows_{side}"))
+        aggs.append(count_where(on & (F.col("kind") == "purchase")).alias(f"prows_{side}"))
+    m = d.groupBy(*by, "year", "month").agg(*aggs)
+    year = Window.partitionBy(*by, "year")
+    out = m
+    for side in ("then", "now"):
+        listed = (F.col(f"rows_{side}") > 0) & (F.max(f"prows_{side}").over(year) > 0)
+        balance = (F.col(f"receipts_{side}") - F.col(f"purchases_{side}")
+                   - F.col(f"costs_{side}")).cast(MONEY_SUM)
+        out = out.withColumn(f"balance_{side}", F.when(listed, balance))
+    return (out.where(F.col("balance_then").isNotNull() | F.col("balance_now").isNotNull())
+            .where(~F.col("balance_then").eqNullSafe(F.col("balance_now")))
+            .select(*by, "year", "month", "balance_then", "balance_now"))

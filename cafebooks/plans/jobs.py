@@ -239,12 +239,19 @@ def monthly_balance_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CU
 
 
 def restated_months(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    then = monthly_balance_as_of(spark, tables_dir, cutoff).select(
-        "store_id", "year", "month", F.col("balance").alias("balance_then"))
-    now = monthly_balance(spark, tables_dir).select(
-        "store_id", "year", "month", F.col("balance").alias("balance_now"))
-    both = then.join(now, ["store_id", "year", "month"], "full")
-    return both.where(~F.col("balance_then").eqNullSafe(F.col("balance_now")))
+    """Months whose balance as known at ``cutoff`` differs from the latest
+    loads, computed in one pass over each ledger."""
+    from functools import reduce as _reduce
+
+    from cafebooks.sources.ledgers import (LEDGERS, conform_ledger, read_ledger,
+                                           rows_now_and_then)
+    parts = []
+    for k in CASH_KINDS:
+        spec = LEDGERS[k]
+        raw = read_ledger(spark, tables_dir, k)
+        rows = rows_now_and_then(raw, cutoff, ["store_id", "data", spec.amount])
+        parts.append(conform_ledger(rows, k, MONEY, keep=("is_now", "is_then")))
+    return closings.restated_balances(_reduce(DataFrame.unionByName, parts))
 
 
 # --- commentary -----------------------------------------------------------

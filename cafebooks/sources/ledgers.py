@@ -118,6 +118,23 @@ def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
             .join(loads, keys + ["loaded_at"], "left_semi"))
 
 
+def rows_now_and_then(raw: DataFrame, cutoff, columns: Iterable[str]) -> DataFrame:
+    """Rows current now or as known at ``cutoff``, flagged ``is_now`` and
+    ``is_then``, from one pass: one aggregate gives each workbook's latest load
+    overall and its latest load that had landed by the cutoff."""
+    c = F.lit(cutoff).cast("timestamp_ntz")
+    loads = raw.groupBy("source_file").agg(
+        F.max("loaded_at").alias("_now"),
+        F.max(F.when(F.col("loaded_at") <= c, F.col("loaded_at"))).alias("_then"))
+    key = list(LOAD_KEY)
+    rows = raw.select(*key, *[x for x in columns if x not in key]).distinct()
+    flagged = (rows.join(loads, "source_file")
+               .withColumn("is_now", F.col("loaded_at") == F.col("_now"))
+               .withColumn("is_then", F.coalesce(F.col("loaded_at") == F.col("_then"),
+                                                 F.lit(False))))
+    return flagged.where(F.col("is_now") | F.col("is_then")).drop("_now", "_then")
+
+
 # Entry column -> raw column of a ledger (None: the ledger has no such field).
 def _raw_column(spec: LedgerSpec, entry_col: str) -> str | None:
     return {"store_id": "store_id", "source_file": "source_file", "row_num": "row_num",
@@ -126,10 +143,11 @@ def _raw_column(spec: LedgerSpec, entry_col: str) -> str | None:
 
 
 def conform_ledger(rows: DataFrame, kind: str,
-                   columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
+                   columns: Iterable[str] = ENTRY_COLUMNS, keep: Iterable[str] = ()) -> DataFrame:
     """Raw ledger rows to the ``entries`` shape (no row is dropped).
 
     ``columns`` picks the entry columns to produce; ``kind`` is always there.
+    ``keep`` names extra columns of ``rows`` to carry through unchanged.
     """
     spec = LEDGERS[kind]
     exprs = {
@@ -150,7 +168,7 @@ def conform_ledger(rows: DataFrame, kind: str,
     if "amount" in wanted:
         # Trim in its own projection so the parse reads the trimmed text once.
         rows = rows.withColumn("_amount_text", strip_ws(spec.amount))
-    return rows.select(*[exprs[c]().alias(c) for c in wanted])
+    return rows.select(*[exprs[c]().alias(c) for c in wanted], *keep)
 
 
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
