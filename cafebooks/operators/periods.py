@@ -49,8 +49,14 @@ def filter_month(e: DataFrame, year: int, month: int) -> DataFrame:
                    & (F.col("ts") < F.lit(f"{ny:04d}-{nm:02d}-01").cast("timestamp_ntz")))
 
 
-def filter_date_range(e: DataFrame, start: str, end: str) -> DataFrame:
-    return e.where(range_condition(start, end))
+def filter_date_range(e: DataFrame, start: str, end: str,
+                      whole_end_day: bool = False) -> DataFrame:
+    """``start <= ts <= end``; a bare end date means midnight unless
+    ``whole_end_day``, which keeps every entry of the last day."""
+    if not whole_end_day:
+        return e.where(range_condition(start, end))
+    stop = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
+    return e.where((F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") < stop))
 
 
 def week_keys(e: DataFrame) -> DataFrame:

@@ -38,8 +38,12 @@ def spend_by_item(e: DataFrame, by=STORE) -> DataFrame:
             .agg(total("amount").alias("amount")))
 
 
-def monthly_totals(e: DataFrame, kinds=None, by=STORE) -> DataFrame:
-    """Total per ledger and month; months without rows are not filled."""
+def monthly_totals(e: DataFrame, kinds=None, by=STORE, year: int | None = None) -> DataFrame:
+    """Total per ledger and month; months without rows are not filled.
+    ``year`` keeps one calendar year (a range filter that reaches the scan)."""
+    if year is not None:
+        from cafebooks.operators.periods import filter_year
+        e = filter_year(e, year)
     d = dated(e if kinds is None else e.where(F.col("kind").isin(*kinds)))
     return (d.groupBy(*by, F.col("kind").alias("ledger"), "year", "month")
             .agg(total("amount").alias("total")))
@@ -163,13 +167,17 @@ def period_week_purchase_mix(e: DataFrame, start: str, end: str, by=STORE) -> Da
             .select(*by, "week_start", "category", "amount", "week_total", "pct"))
 
 
-def period_week_breakdown(e: DataFrame, start: str, end: str, by=STORE) -> DataFrame:
+def period_week_breakdown(e: DataFrame, start: str, end: str, by=STORE,
+                          clip_edges: bool = False) -> DataFrame:
     """Costs by type and receipts by source over each whole Monday-Sunday week
-    that holds an in-range purchase (not clipped to the range).
+    that holds an in-range purchase (not clipped to the range unless
+    ``clip_edges``, which keeps only in-range costs and receipts).
 
     Only weeks overlapping the range can qualify, so the cost and receipt
     scan is restricted to those days before aggregating.
     """
+    if clip_edges:
+        e = e.where(F.col("kind").isin("purchase") | range_condition(start, end))
     weeks = (_kind(e, "purchase").where(range_condition(start, end))
              .select(*by, cal.monday_week("ts").alias("week_start")).distinct())
     lo = cal.monday_week(F.lit(start).cast("timestamp_ntz"))

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from cafebooks.functions.text import (amount_state, parse_stripped_amount, round_quantity,
                                       strip_ws)
-from cafebooks.sources.tables import read_table
+from cafebooks.sources.tables import MissingTableError, read_table
 
 LOAD_KEY = ("source_file", "loaded_at", "row_num")
 
@@ -173,23 +173,39 @@ def conform_ledger(rows: DataFrame, kind: str,
 
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
                    where: Column | None = None, as_of=None,
-                   columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
+                   columns: Iterable[str] = ENTRY_COLUMNS,
+                   optional: Iterable[str] = ("sale",)) -> DataFrame:
     """Current rows of the chosen ledgers as one ``entries`` DataFrame.
 
     ``where`` is a condition on the raw columns shared by all ledgers (such as
     ``data``) and is pushed to the scans. ``columns`` names the entry columns
-    the caller uses, so that only those are read and shuffled.
+    the caller uses, so that only those are read and shuffled. A ledger in
+    ``optional`` whose table is absent contributes no rows (a business without
+    a sales sheet has zero sales); a missing column still fails.
     """
     cols = list(columns)
     parts = []
     for k in kinds:
         spec = LEDGERS[k]
         raw_cols = [r for r in (_raw_column(spec, c) for c in cols if c != "kind") if r]
-        cur = current_rows(read_ledger(spark, tables_dir, k), where, as_of, columns=raw_cols)
+        try:
+            raw = read_ledger(spark, tables_dir, k)
+        except MissingTableError:
+            if k not in set(optional):
+                raise
+            parts.append(optional_ledger(spark, cols))
+            continue
+        cur = current_rows(raw, where, as_of, columns=raw_cols)
         parts.append(conform_ledger(cur, k, cols))
     return stack_ledgers(*parts)
 
 
+def optional_ledger(spark: SparkSession, columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
+    """An empty ledger in the entries shape, standing in for an absent one."""
+    wanted = [c for c in ENTRY_COLUMNS if c == "kind" or c in set(columns)]
+    return empty_entries(spark).select(*wanted)
+
+
 def stack_ledgers(*ledgers: DataFrame) -> DataFrame:
     """Stack conformed ledgers (missing columns become null)."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ledgers)

@@ -21,6 +21,10 @@ class MissingInputError(ValueError):
     """A required table or column is absent."""
 
 
+class MissingTableError(MissingInputError):
+    """A table is absent altogether."""
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -36,7 +40,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
             df = spark.read.parquet(path)
             _SCHEMAS[path] = df.schema
     except AnalysisException as exc:
-        raise MissingInputError(f"table {name!r} not found under {tables_dir}: {exc}") from exc
+        raise MissingTableError(f"table {name!r} not found under {tables_dir}: {exc}") from exc
     require_columns(df, required, name)
     return df
 

@@ -92,7 +92,7 @@ def cash_book() -> list[dict]:
             x(8, "Vendas", "2025-05-02", "777.00", T(2025, 12, 1))]  # superseded load
 
 
-def write_fixture(folder: str) -> str:
+def write_fixture(folder: str, skip: tuple[str, ...] = ()) -> str:
     cash_cols = ["source_file", "sheet", "row_num", "store_id", "data", "valor", "loaded_at"]
     tables = {
         "compras": _table(purchases(), ["source_file", "row_num", "store_id", "data", "tipo",
@@ -121,5 +121,6 @@ def write_fixture(folder: str) -> str:
                        "layout": ["livro", "livro+caixa"]})
     tables["lojas"] = stores
     for name, table in tables.items():
-        pq.write_table(table, f"{folder}/{name}.parquet")
+        if name not in skip:
+            pq.write_table(table, f"{folder}/{name}.parquet")
     return folder

@@ -66,3 +66,31 @@ def test_week_filters_splits_and_period_sets(spark):
     assert [(r["year"], r["month"]) for r in kept] == [(2025, 1)]
     chrono = totals.week_of_month_index(e, chronological=True).count()
     assert chrono == 4
+
+
+def test_options_of_small_operators(spark, tmp_path):
+    from cafebooks.functions.formatting import format_amount
+    from cafebooks.sources.ledgers import ledger_entries
+    from cafebooks.sources.tables import MissingInputError
+    from tests.fixtures import write_fixture
+    e = _entries(spark)
+    assert periods.filter_date_range(e, "2025-02-01", "2025-02-03").count() == 2
+    late = e.withColumn("ts", F.lit("2025-02-03 15:00:00").cast("timestamp_ntz")).limit(1)
+    assert periods.filter_date_range(late, "2025-02-01", "2025-02-03").count() == 0
+    assert periods.filter_date_range(late, "2025-02-01", "2025-02-03",
+                                     whole_end_day=True).count() == 1
+    assert totals.monthly_totals(e, year=2025).count() == 4
+    r = spark.createDataFrame([(Decimal("1234.5"),)], "x decimal(18,2)").select(
+        format_amount("x", 2, "R$ ", grouping=False), format_amount("x", 0, "R$ ")).first()
+    # Whole-number amounts round half to even, as Python's formatting does.
+    assert tuple(r) == ("R$ 1234.50", "R$ 1,234")
+    # Without a sales table, sales are zero; without a cost table, jobs fail.
+    folder = write_fixture(str(tmp_path), skip=("vendas",))
+    kinds = {r["kind"] for r in ledger_entries(spark, folder, ("purchase", "sale"))
+             .select("kind").distinct().collect()}
+    assert kinds == {"purchase"}
+    try:
+        ledger_entries(spark, folder, ("cost", "sale"), optional=())
+        raise AssertionError("expected a missing sales table to fail when not optional")
+    except MissingInputError:
+        pass
