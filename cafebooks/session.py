@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on. Adaptive execution re-plans
 # joins and coalesces small shuffle partitions at run time, and splits skewed
-# join partitions (one store may hold a large share of all rows).
+# join partitions (one store or one workbook may hold a large share of all
+# rows) -- also where the split needs an extra shuffle for the aggregate
+# above the join, as when copies are removed right after the latest-load join.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -15,14 +15,19 @@ copies counted once.
 ``kind`` is purchase, cost, receipt or sale; ``category`` is the purchase or
 cost type or the receipt source, exactly as written.
 
-Scale notes. Copies are removed with a hash distinct over the row key and
-the needed columns, which spreads one workbook's rows over all reducers and
-collapses copies map-side. The latest load per workbook comes from a partial
-aggregate over two narrow columns (one row per file), joined back with a left
-semi join on (source_file, loaded_at); adaptive execution broadcasts that
-table when it is small and otherwise splits a hot workbook's partition (skew
-join). Filters given as ``where`` are applied before both, so they reach the
-Parquet scan, while the latest load is still decided on the whole table.
+Scale notes. The latest load per workbook comes from a partial aggregate
+over two narrow columns (one row per file), joined back with a left semi join
+on (source_file, loaded_at); copies are removed with a hash distinct over the
+row key and the needed columns. The optimizer places the semi join below the
+distinct. When the latest-load table is small, adaptive execution broadcasts
+it and the distinct shuffles on the whole row key, spreading one workbook's
+rows over all reducers. Otherwise the join is shuffled on the workbook, and
+with ``spark.sql.adaptive.forceOptimizeSkewedJoin`` (see
+:data:`cafebooks.session.RECOMMENDED_CONF`) a hot workbook's partition is
+split and the distinct gets its own exchange, with a map-side partial
+aggregate that collapses large groups of copies. Filters given as ``where``
+are applied before the join, so they reach the Parquet scan, while the latest
+load is still decided on the whole table.
 """
 
 from __future__ import annotations
@@ -110,10 +115,6 @@ def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
     rows = raw if where is None else raw.where(where)
     key = list(row_key)
     payload = [c for c in (raw.columns if columns is None else columns) if c not in key]
-    # Copies are removed first: the hash distinct spreads one workbook's rows
-    # over all reducers by row number and collapses copies map-side. The semi
-    # join that follows then has its own exchange, which adaptive execution
-    # broadcasts or, for a hot workbook, splits.
     return (rows.select(*key, *payload).distinct()
             .join(loads, keys + ["loaded_at"], "left_semi"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cafebooks.plans import jobs
 
 
@@ -37,3 +39,14 @@ def test_building_a_report_runs_no_spark_job(spark, small_dir):
     jobs.monthly_report(spark, small_dir)
     jobs.period_report(spark, small_dir)
     assert set(tracker.getJobIdsForGroup()) == before
+
+
+def test_copies_removed_with_a_hash_aggregate_over_the_row(spark, small_dir):
+    from cafebooks.sources.ledgers import current_rows, read_ledger
+    rows = current_rows(read_ledger(spark, small_dir, "cost"), columns=["store_id", "valor"])
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    # A partial and a final hash aggregate over every row column, no first().
+    distinct = re.compile(r"HashAggregate\(keys=\[[^\]]*row_num#\d+[^\]]*\], functions=\[\]")
+    assert len(distinct.findall(plan)) == 2
+    assert "first(" not in plan and "SortAggregate" not in plan
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
