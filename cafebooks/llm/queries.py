@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import exact_dedup, near_dedup, sharding
+from cafebooks.llm import exact_dedup, line_dedup, mixing, near_dedup, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -21,3 +21,14 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of equal texts and the one that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, tables, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that are common on its source."""
+    return line_dedup.drop_boilerplate(read_table(spark, tables, "documents"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """The draws of a mix that evens out the sources, each repeated twice at most."""
+    return mixing.draws(read_table(spark, tables, "documents")).select(
+        "doc_id", "source", "tokens", "epoch", "block", "mix_order")
