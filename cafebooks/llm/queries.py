@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import exact_dedup, line_dedup, mixing, near_dedup, sharding
+from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -32,3 +32,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The draws of a mix that evens out the sources, each repeated twice at most."""
     return mixing.draws(read_table(spark, tables, "documents")).select(
         "doc_id", "source", "tokens", "epoch", "block", "mix_order")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the benchmark items that it contains."""
+    return decontaminate.contamination_listing(
+        read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
