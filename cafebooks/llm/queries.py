@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, sharding
+from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, repeats, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -38,3 +38,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the benchmark items that it contains."""
     return decontaminate.contamination_listing(
         read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's words, how many repeat earlier passages, and what stays."""
+    return repeats.repeat_listing(read_table(spark, tables, "documents"))
