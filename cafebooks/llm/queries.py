@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, repeats, sharding
+from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, ngram_lm, repeats, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -43,3 +43,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's words, how many repeat earlier passages, and what stays."""
     return repeats.repeat_listing(read_table(spark, tables, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's score under a bigram model of all documents."""
+    return ngram_lm.corpus_scores(read_table(spark, tables, "documents"))

@@ -90,6 +90,17 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield ids, *word_hashes(batch.column("raw").take(pa.array(rows)))
 
 
+def pack(part: np.ndarray, parts: int, **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per partition number with its entries' rows of ``arrays`` as bytes."""
+    order = np.argsort(part, kind="stable")
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    used = np.flatnonzero(np.diff(bounds))
+    own = [order[bounds[p]:bounds[p + 1]] for p in used]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(used.astype(np.int32)), *(pa.array([a[o].tobytes() for o in own], pa.binary()) for a in arrays.values())],
+        ["part", *arrays])
+
+
 def deal(ids: np.ndarray, part: np.ndarray, doc: np.ndarray, parts: int, settled: np.ndarray,
          **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pack the entries of a slice by partition number. ``doc`` has the row of
@@ -98,7 +109,7 @@ def deal(ids: np.ndarray, part: np.ndarray, doc: np.ndarray, parts: int, settled
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     columns = {k: [] for k in ("part", "ids", "doc", *arrays, "settled")}
-    for p in np.flatnonzero(np.diff(bounds)):
+    for p in np.flatnonzero(np.diff(bounds)) if len(order) else [0]:
         own = order[bounds[p]:bounds[p + 1]]
         docs, index = np.unique(doc[own], return_inverse=True)
         for name, value in (("part", p), ("ids", ids[docs].tobytes()), ("doc", index.astype(np.uint16).tobytes()),
