@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, ngram_lm, repeats, sharding
+from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, ngram_lm, quality, repeats, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -48,3 +48,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's score under a bigram model of all documents."""
     return ngram_lm.corpus_scores(read_table(spark, tables, "documents"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones."""
+    return quality.quality_listing(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))

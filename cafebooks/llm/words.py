@@ -53,12 +53,13 @@ def windows(words: np.ndarray, length: int) -> np.ndarray:
     return _spans(words, starts, starts + length, _WORD)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a binary column, one text after the other, and the
-    bounds of each text in them. Words are runs of bytes other than ASCII white space."""
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary column, where its words start and end in them, and the
+    bounds of each text in the words. Words are runs of bytes other than ASCII white space."""
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     if bounds[0] == bounds[-1]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
     inside = ~_SPACE[data]
@@ -67,12 +68,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[bounds[bounds < len(data)]] = True
     last[bounds[bounds > 0] - 1] = True
     starts, ends = np.flatnonzero(inside & first), np.flatnonzero(inside & last) + 1
+    return data, starts, ends, np.searchsorted(starts, bounds)
+
+
+def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word."""
     hashes = np.empty(len(starts), np.uint64)
     for at in range(0, len(starts), 1 << 16):
         a, b = starts[at:at + (1 << 16)], ends[at:at + (1 << 16)]
         part = data[a[0]:b[-1]].astype(np.uint64) + np.uint64(1)
         hashes[at:at + len(a)] = _spans(part, a - a[0], b - a[0], _BYTE)
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes
 
 
 def raw_rows(docs: DataFrame) -> DataFrame:
@@ -87,7 +93,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
     for batch in in_slices(batches, "raw", _SLICE):
         ids = np.stack([batch.column("doc_id").to_numpy(), batch.column("row_key").to_numpy()], axis=1)
         ids, rows = np.unique(ids, axis=0, return_index=True)
-        yield ids, *word_hashes(batch.column("raw").take(pa.array(rows)))
+        data, starts, ends, bounds = word_spans(batch.column("raw").take(pa.array(rows)))
+        yield ids, hashed(data, starts, ends), bounds
 
 
 def pack(part: np.ndarray, parts: int, **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
