@@ -3,42 +3,29 @@ side of checked size, row identity and connected components."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cafebooks.session import shared_dir
+
 # A join side is broadcast up to this size; beyond it Spark shuffles both sides.
 BROADCAST_BYTES = 64 << 20
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and go on from there.
-
-    The files survive the loss of executors. The folder is that of the session
-    (``spark.checkpoint.dir``); only a local session without one gets a folder
-    of its own.
-    """
+    """Write ``df`` to the session's shared checkpoint folder and go on from
+    there; the files survive the loss of executors."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_checkpoint_dir(df.sparkSession))
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="corpus-checkpoints-")
-
-
 def small_side(side: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a frozen join side for broadcast if it is small enough.
 
@@ -66,11 +53,6 @@ def column(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).to_numpy(zero_copy_only=False)
 
 
-def partitions_for(spark: SparkSession, total_bytes: float, per_task: int = 32 << 20) -> int:
-    """Shuffle partitions that keep a task's share of ``total_bytes`` bounded."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total_bytes // per_task) + 1)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph with ``edges`` (a, b), both long.
 

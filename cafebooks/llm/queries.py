@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import decontaminate, exact_dedup, line_dedup, mixing, near_dedup, ngram_lm, quality, repeats, sharding
+from cafebooks.llm import decontaminate, exact_dedup, html_wrappers, line_dedup, mixing, near_dedup, ngram_lm, quality, repeats, sharding
 from cafebooks.sources.tables import read_table
 
 
@@ -53,3 +53,8 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality score, learned from the labelled ones."""
     return quality.quality_listing(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_wrappers.page_texts(read_table(spark, tables, "pages"))
