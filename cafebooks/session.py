@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,15 +48,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, staging and job state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local temporary folder: on a cluster
-    every executor must see the same path.
+    On a cluster every executor must see the same path, so there is no fallback
+    to a machine-local folder. A local session without the setting gets a
+    temporary folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        path = tempfile.mkdtemp(prefix="cafebooks-")
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
