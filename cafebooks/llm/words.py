@@ -147,6 +147,7 @@ def gather(batches: Iterator[pa.RecordBatch], **kinds: tuple) -> tuple[np.ndarra
     return ids, index.ravel()[np.concatenate(doc)], *(np.concatenate(v) for v in found.values())
 
 
-def parts_for(spark: SparkSession, total_bytes: int, each: int = 64 << 20) -> int:
-    """Partitions that hold about ``each`` bytes, and one for every core at least."""
+def parts_for(spark: SparkSession, total_bytes: int, each: int = 12 << 20) -> int:
+    """Partitions that hold the words of about ``each`` bytes of text, so that
+    their arrays fit a worker, and one for every core at least."""
     return max(spark.sparkContext.defaultParallelism, total_bytes // each + 1)
