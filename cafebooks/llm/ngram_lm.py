@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafebooks.llm.common import freeze
-from cafebooks.llm.words import deal, gather, mix, pack, parts_for, raw_rows, slices
+from cafebooks.llm.words import mix, pack, parts_for, raw_rows, slices
 
 # The vocabulary holds at most this many words: those with a larger share of all words than its inverse.
 MOST_WORDS = 1 << 22
@@ -95,6 +96,14 @@ def _bigrams(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return doc[at], words[at], words[at + 1]
 
 
+def _rows(part: list, slice_id: int, doc: list, value: list) -> pa.RecordBatch:
+    """Packed values of one slice for some partitions; without documents, the
+    slice's own table."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int32()), pa.array([slice_id] * len(part), pa.int64()), pa.array(doc, pa.binary()),
+         pa.array(value, pa.binary())], ["part", "slice", "doc", "value"])
+
+
 def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
     """Each document's likelihood under a model of all ``docs``.
 
@@ -142,26 +151,60 @@ def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
             n[both] = frequent.value[a[both] * len(model.frequent) + b[both]]
             here = both | rare
             np.add.at(score, own[here], model.scores(first[here], second[here], n[here], least))
-            settled = np.column_stack([ids, np.ones(len(ids), np.int64), np.bincount(doc, minlength=len(ids)), score])
+            slice_id = xxhash.xxh64_intdigest(ids.tobytes()) >> 1
             pair = (first << _BITS | second)[~here].astype(np.uint64)
-            yield from deal(ids, (mix(pair) % np.uint64(parts)).astype(np.int64), own[~here], parts,
-                            pair=pair.view(np.uint16).reshape(-1, 4)[:, :3], settled=settled)
+            for batch in pack((mix(pair) % np.uint64(parts)).astype(np.int64), parts,
+                              doc=own[~here].astype(np.uint16), pair=pair.view(np.uint16).reshape(-1, 4)[:, :3]):
+                yield _rows(batch.column("part"), slice_id, batch.column("doc"), batch.column("pair"))
+            settled = np.column_stack([ids, np.ones(len(ids), np.int64), np.bincount(doc, minlength=len(ids)), score])
+            yield _rows([slice_id % parts], slice_id, [b""], [settled.tobytes()])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, doc, packed, settled = gather(batches, pair=(np.uint16, 3), settled=(np.int64, 5))
-        packed = packed.astype(np.int64)
+        """Score this partition's bigrams; each slice's sums go to the slice's own partition."""
+        slice_ids, docs, pairs = [], [], []
+        for batch in batches:
+            for part, slice_id, doc, pair in zip(*(c.to_pylist() for c in batch.columns)):
+                if doc:
+                    slice_ids.append(slice_id)
+                    docs.append(np.frombuffer(doc, np.uint16))
+                    pairs.append(np.frombuffer(pair, np.uint16).reshape(-1, 3))
+                else:
+                    yield _rows([part], slice_id, [doc], [pair])
+        if not docs:
+            return
+        packed = np.concatenate(pairs).astype(np.int64)
         table, pair, n = np.unique(packed[:, 0] | packed[:, 1] << 16 | packed[:, 2] << 32,
                                    return_inverse=True, return_counts=True)
-        score = np.zeros(len(ids), np.int64)
-        np.add.at(score, doc, known.value.scores(table >> _BITS, table & (1 << _BITS) - 1, n, least)[pair])
-        nothing = np.zeros(len(ids), np.int64)
-        for part in (settled, np.column_stack([ids, nothing, nothing, score])):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in part.T.copy()],
+        score = known.value.scores(table >> _BITS, table & (1 << _BITS) - 1, n, least)[pair]
+        at = 0
+        for slice_id, doc in zip(slice_ids, docs):  # a slice's bigrams are in the order of its documents
+            first = np.flatnonzero(np.diff(doc.astype(np.int64), prepend=-1))
+            sums = np.add.reduceat(score[at:at + len(doc)], first)
+            at += len(doc)
+            yield _rows([slice_id % parts], slice_id, [doc[first].tobytes()], [sums.tobytes()])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled, sums = {}, {}
+        for batch in batches:
+            for _, slice_id, doc, values in zip(*(c.to_pylist() for c in batch.columns)):
+                values = np.frombuffer(values, np.int64)
+                if doc:
+                    np.add.at(sums.setdefault(slice_id, np.zeros(1 << 16, np.int64)), np.frombuffer(doc, np.uint16), values)
+                else:  # a slice of repeated rows may come twice: copies are counted
+                    rows = values.reshape(-1, 5).copy()
+                    if slice_id in settled:
+                        rows[:, 2:] += settled[slice_id][:, 2:]
+                    settled[slice_id] = rows
+        for slice_id, rows in settled.items():
+            if slice_id in sums:
+                rows[:, 4] += sums[slice_id][:len(rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T.copy()],
                                              ["doc_id", "row_key", "copies", "n_words", "score"])
 
-    sums = (rows.mapInArrow(look_up, "part int, ids binary, doc binary, pair binary, settled binary")
-            .repartitionById(parts, "part")
-            .mapInArrow(add, "doc_id long, row_key long, copies long, n_words long, score long")
+    packed = "part int, slice long, doc binary, value binary"
+    sums = (rows.mapInArrow(look_up, packed).repartitionById(parts, "part")
+            .mapInArrow(add, packed).repartitionById(parts, "part")
+            .mapInArrow(finish, "doc_id long, row_key long, copies long, n_words long, score long")
             .groupBy("doc_id", "row_key").agg(*[F.sum(c).alias(c) for c in ("copies", "n_words", "score")]))
     n_words, score = F.expr("n_words div copies"), F.expr("score div copies") / _UNIT
     return sums.select(F.when(F.col("doc_id") != (1 << 63) - 1, F.col("doc_id")).alias("doc_id"),
