@@ -73,23 +73,23 @@ def round_quantity(c: Column | str) -> Column:
     return _col(c).try_cast(QUANTITY)
 
 
-def parse_stripped_date(s: Column | str) -> Column:
+def parse_stripped_date(s: Column | str, fmt: str | None = None) -> Column:
     """Already-trimmed cash-book date text to TIMESTAMP_NTZ, or null.
 
     The text must be ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` and
-    name a real calendar day and time (``2025-02-30`` is not a date).
+    name a real calendar day and time (``2025-02-30`` is not a date). ``fmt``
+    names another date format, such as ``dd/MM/yyyy``. The session's time zone
+    has no effect.
     """
     s = _col(s)
-    parsed = F.coalesce(
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd")),
-    ).cast("timestamp_ntz")
-    return F.when(s.rlike(DATE_TEXT_PATTERN), parsed)
+    if fmt:
+        return F.try_to_date(s, fmt).cast("timestamp_ntz")
+    return F.when(s.rlike(DATE_TEXT_PATTERN), s.try_cast("timestamp_ntz"))
 
 
-def parse_date_text(c: Column | str) -> Column:
+def parse_date_text(c: Column | str, fmt: str | None = None) -> Column:
     """Cash-book date text (surrounding white space allowed) to TIMESTAMP_NTZ."""
-    return parse_stripped_date(strip_ws(c))
+    return parse_stripped_date(strip_ws(c), fmt)
 
 
 def stripped_date_state(s: Column | str) -> Column:

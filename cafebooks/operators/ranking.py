@@ -20,15 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cafebooks.session import checkpointed
+
 
 def positions(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
               slices: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each group in the given total order."""
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = checkpointed(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+                          .withColumn("_slice", F.spark_partition_id()))
     counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

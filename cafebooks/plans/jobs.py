@@ -32,9 +32,10 @@ ITEM_QUANTITY = (*MONEY, "item", "quantity")
 DATES = ("store_id", "ts")
 
 
-def _entries(spark, tables_dir, kinds=KINDS, where=None, as_of=None,
+def _entries(spark, tables_dir, kinds=KINDS, where=None, as_of=None, optional=(),
              columns=MONEY) -> DataFrame:
-    return ledger_entries(spark, tables_dir, kinds, where=where, as_of=as_of, columns=columns)
+    return ledger_entries(spark, tables_dir, kinds, where=where, as_of=as_of, columns=columns,
+                          optional=optional)
 
 
 def _data_range(start: str, end: str):
@@ -61,7 +62,7 @@ def monthly_outflow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return closings.monthly_profit(_entries(spark, tables_dir, ("purchase", "cost", "sale")))
+    return closings.monthly_profit(_entries(spark, tables_dir, ("purchase", "cost", "sale"), optional=("sale",)))
 
 
 def annual_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def period_closing(spark: SparkSession, tables_dir: str, start: str = RANGE_STAR
 
 
 def profit_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return closings.profit_closing(_entries(spark, tables_dir, ("purchase", "cost", "sale")))
+    return closings.profit_closing(_entries(spark, tables_dir, ("purchase", "cost", "sale"), optional=("sale",)))
 
 
 def closing_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def monthly_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return closings.peak_months(_entries(spark, tables_dir, ("purchase", "cost", "sale")))
+    return closings.peak_months(_entries(spark, tables_dir, ("purchase", "cost", "sale"), optional=("sale",)))
 
 
 # --- periods and totals ---------------------------------------------------
@@ -346,7 +347,7 @@ def period_report(spark: SparkSession, tables_dir: str, start: str = RANGE_START
 
 def profit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.plans.reports import profit_report as report
-    return report(_entries(spark, tables_dir, ("purchase", "cost", "sale")))
+    return report(_entries(spark, tables_dir, ("purchase", "cost", "sale"), optional=("sale",)))
 
 
 def monthly_purchases_report(spark: SparkSession, tables_dir: str) -> DataFrame:

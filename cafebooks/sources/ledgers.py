@@ -175,14 +175,14 @@ def conform_ledger(rows: DataFrame, kind: str,
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
                    where: Column | None = None, as_of=None,
                    columns: Iterable[str] = ENTRY_COLUMNS,
-                   optional: Iterable[str] = ("sale",)) -> DataFrame:
+                   optional: Iterable[str] = ()) -> DataFrame:
     """Current rows of the chosen ledgers as one ``entries`` DataFrame.
 
     ``where`` is a condition on the raw columns shared by all ledgers (such as
     ``data``) and is pushed to the scans. ``columns`` names the entry columns
-    the caller uses, so that only those are read and shuffled. A ledger in
-    ``optional`` whose table is absent contributes no rows (a business without
-    a sales sheet has zero sales); a missing column still fails.
+    the caller uses, so that only those are read and shuffled. An absent table
+    fails, unless its ledger is in ``optional``: then it contributes no rows (a
+    business without a sales sheet has zero sales). A missing column always fails.
     """
     cols = list(columns)
     parts = []

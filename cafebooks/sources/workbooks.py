@@ -3,9 +3,8 @@ checking workbook loads for missing sheets and header cells.
 
 Spark has no spreadsheet source, so each file is decoded inside a task with
 ``zipfile`` and a streaming XML parser (``mapInPandas``). A workbook cannot be
-split, so parallelism comes from the number of files: the files are hash
-partitioned by path into as many partitions as there are files, and each task
-decodes its files one at a time, streaming rows out in Arrow batches.
+split, so parallelism comes from the number of files: the files are numbered,
+and each is decoded by a task of its own, streaming rows out in Arrow batches.
 
 Sheet choice: the purchase sheet is 'compras da semana', else the first
 sheet; costs 'CUSTOS ', receipts 'Recebimentos', sales 'VENDAS ' (exact
@@ -19,6 +18,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafebooks.functions.text import WHITE_SPACE_CHARS, strip_ws
+from cafebooks.operators.ranking import positions
 from cafebooks.sources.tables import read_table
 
 # Sheet names of the ledgers in a 'livro' workbook (exact, trailing spaces kept).
@@ -51,7 +52,7 @@ FIELD_HEADERS = {
 
 DECODED_SCHEMA = ("record string, source_file string, ledger string, row_num int, "
                   "ts timestamp_ntz, category string, item string, quantity double, "
-                  "amount decimal(18,2), problem string, detail string")
+                  "amount decimal(18,2), amount_text string, problem string, detail string")
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -130,15 +131,16 @@ def _cell_value(c, strings: list[str]):
 
 def _rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
     """(row number, {column index: value}) for each row holding any value."""
+    r = 0
     for _, elem in ET.iterparse(z.open(part)):
         if elem.tag != f"{_NS}row":
             continue
-        r = int(elem.get("r"))
-        cells = {}
-        for pos, c in enumerate(elem.iter(f"{_NS}c")):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref) if ref else None
-            col = _column_index(m.group(1)) if m else pos
+        # Rows and cells may come without a reference: they follow the one before.
+        r = int(elem.get("r") or r + 1)
+        cells, col = {}, -1
+        for c in elem.iter(f"{_NS}c"):
+            m = _CELL_REF.match(c.get("r") or "")
+            col = _column_index(m.group(1)) if m else col + 1
             val = _cell_value(c, strings)
             if val is not None and val != "":
                 cells[col] = val
@@ -206,6 +208,12 @@ def _choose_ledger_sheets(sheets: list[tuple[str, str]]) -> dict[str, str]:
     return chosen
 
 
+# What a damaged file may raise: a bad archive or checksum, a missing part, malformed XML,
+# numbers that are none, references out of range.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, KeyError, IndexError, TypeError,
+           ValueError, ET.ParseError, RuntimeError)
+
+
 def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
     """Decoded ledger rows of one workbook, then its problems, as records."""
     def problem(kind, ledger=None, detail=None):
@@ -216,7 +224,7 @@ def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
         z = zipfile.ZipFile(io.BytesIO(content))
         sheets, date1904 = _sheets(z)
         strings = _shared_strings(z)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as exc:
+    except _DAMAGE as exc:
         yield problem("unreadable", detail=f"{type(exc).__name__}: {exc}")
         return
     chosen = _choose_ledger_sheets(sheets)
@@ -254,8 +262,12 @@ def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
                        "ts": _to_ts(get("ts"), date1904) if get("ts") is not None else None,
                        "category": _to_text(get("category")), "item": _to_text(get("item")),
                        "quantity": _to_number(get("quantity")),
-                       "amount": _to_amount(get("amount")) if get("amount") is not None else None}
-        except (KeyError, ET.ParseError, ValueError) as exc:
+                       "amount": _to_amount(get("amount")) if get("amount") is not None else None,
+                       "amount_text": _to_text(get("amount"))}
+            if not header:
+                for req in REQUIRED_HEADERS[ledger]:
+                    yield problem("missing_column", ledger, req)
+        except _DAMAGE as exc:
             yield problem("unreadable_sheet", ledger, f"{type(exc).__name__}: {exc}")
 
 
@@ -263,6 +275,7 @@ _ARROW_SCHEMA = pa.schema([
     ("record", pa.string()), ("source_file", pa.string()), ("ledger", pa.string()),
     ("row_num", pa.int32()), ("ts", pa.timestamp("us")), ("category", pa.string()),
     ("item", pa.string()), ("quantity", pa.float64()), ("amount", pa.decimal128(18, 2)),
+    ("amount_text", pa.string()),
     ("problem", pa.string()), ("detail", pa.string()),
 ])
 
@@ -286,18 +299,22 @@ def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFra
     """Decode a DataFrame of files (``path``, ``content``) into row and problem
     records (``record`` = 'row' or 'problem'); see :data:`DECODED_SCHEMA`.
 
-    ``partitions`` defaults to one per file, so files decode in parallel.
+    Each file is decoded by a task of its own unless ``partitions`` says otherwise.
     Persist or write the result before reading both record kinds from it.
     """
     if partitions is None:
         partitions = max(1, files.count())
-    spread = files.select("path", "content").repartition(partitions, "path")
+    numbers = positions(files.select("path").distinct(), [], [F.col("path")], "number")
+    spread = (files.select("path", "content").join(numbers, "path")
+              .repartitionById(partitions, F.col("number") % partitions).drop("number"))
     return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
-def workbook_rows(decoded: DataFrame) -> DataFrame:
+def workbook_rows(decoded: DataFrame, raw_text: bool = False) -> DataFrame:
+    """Decoded ledger rows, with the text of their amount cells if ``raw_text``."""
     return decoded.where(F.col("record") == "row").select(
-        "source_file", "ledger", "row_num", "ts", "category", "item", "quantity", "amount")
+        "source_file", "ledger", "row_num", "ts", "category", "item", "quantity", "amount",
+        *["amount_text"] * raw_text)
 
 
 def workbook_problems(decoded: DataFrame) -> DataFrame:
@@ -321,7 +338,7 @@ def to_raw_ledgers(rows: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
     """Decoded rows in the shape of the raw ledger tables, ready to append.
 
     The store comes from the 'loja_<id>' folder of the path and the load time
-    from the file's modification time; amounts are written back as text.
+    from the file's modification time; amounts keep the text of their cells.
     """
     meta = files.select(F.col("path").alias("source_file"),
                         F.col("modified_at").cast("timestamp_ntz").alias("loaded_at"),
@@ -329,7 +346,7 @@ def to_raw_ledgers(rows: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
                         .alias("store_id"))
     r = rows.join(meta, "source_file")
     base = ["source_file", "row_num", "store_id", F.col("ts").alias("data")]
-    amount_text = F.col("amount").cast("string")
+    amount_text = F.col("amount_text")
     return {
         "compras": r.where(F.col("ledger") == "purchase").select(
             *base, F.col("category").alias("tipo"), F.col("item").alias("itens"),
@@ -382,7 +399,7 @@ def validate_workbooks(sheets: DataFrame) -> DataFrame:
         F.array(*[F.array(*[F.lit(c) for c in v]) for v in REQUIRED_HEADERS.values()]))
     trimmed = F.transform("header", lambda h: strip_ws(h))
     missing_cols = (chosen.withColumn("column", F.explode(F.element_at(req, F.col("ledger"))))
-                    .where(~F.array_contains(trimmed, F.col("column")))
+                    .where(~F.array_contains(F.array_compact(trimmed), F.col("column")))
                     .select(*load, "ledger", F.lit("missing_column").alias("problem"), "column"))
     return missing_sheets.unionByName(missing_cols).select(
         "source_file", F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"), "store_id",

@@ -11,23 +11,29 @@ effect, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cafebooks.functions.numeric import MONEY_SUM, total_where
 from cafebooks.functions.text import amount_state
 from cafebooks.sources.cashbook import CASH_ENTRY_SCHEMA, conform_cash
-from cafebooks.sources.ledgers import ENTRY_COLUMNS, KINDS, LEDGERS, conform_ledger
-from cafebooks.streaming.upsert import path_exists, upsert_loads
+from cafebooks.sources.ledgers import ENTRY_SCHEMA, LEDGERS, conform_ledger
+from cafebooks.streaming.upsert import (LEDGER_UNIT, append_part, latest, read_current, read_loads,
+                                        read_parts, upsert_loads)
 
 CASH_COLUMNS = [c.split()[0] for c in CASH_ENTRY_SCHEMA.split(", ")]
+CONTRIBUTION_SCHEMA = ("store_id bigint, kind string, source_file string, loaded_at timestamp_ntz, "
+                       "year int, month int, amount decimal(28,2), rows bigint")
+BALANCE_SCHEMA = ("store_id bigint, year int, month int, purchases decimal(28,2), costs decimal(28,2), "
+                  "receipts decimal(28,2), balance decimal(28,2)")
 
 
 # --- batches of loads -----------------------------------------------------
 
-def apply_ledger_batch(spark: SparkSession, raw_by_kind: dict[str, DataFrame],
-                       target: str, quarantine: str | None = None,
+def apply_ledger_batch(raw_by_kind: dict[str, DataFrame], target: str, quarantine: str | None = None,
                        batch_id: int | None = None) -> None:
     """Apply raw ledger rows (any loads) to the entries table at ``target``.
 
@@ -42,13 +48,10 @@ def apply_ledger_batch(spark: SparkSession, raw_by_kind: dict[str, DataFrame],
             bad.append(raw.where(amount_state(spec.amount) == "bad").select(
                 F.lit(kind).alias("kind"), "store_id", "source_file", "row_num", "loaded_at",
                 F.col("data").alias("ts"), F.col(spec.amount).alias("amount_text")))
-    upsert_loads(spark, reduce(DataFrame.unionByName, parts), target,
-                 unit=("kind", "source_file"))
+    upsert_loads(reduce(DataFrame.unionByName, parts), target, batch_id=batch_id)
     if quarantine is not None and bad:
-        q = reduce(DataFrame.unionByName, bad).distinct()
-        (q.withColumn("batch_id", F.lit(-1 if batch_id is None else batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine))
+        append_part(reduce(DataFrame.unionByName, bad).distinct(), quarantine,
+                    -1 if batch_id is None else batch_id)
 
 
 def load_batches(spark: SparkSession, raw_by_kind: dict[str, DataFrame], target: str,
@@ -56,7 +59,7 @@ def load_batches(spark: SparkSession, raw_by_kind: dict[str, DataFrame], target:
     """Apply the ledgers as consecutive batches of loads, split at ``bounds``
     (loaded_at values, ascending), and return the resulting entries table."""
     edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
+    for number, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         batch = {}
         for kind, raw in raw_by_kind.items():
             cond = F.lit(True)
@@ -65,8 +68,8 @@ def load_batches(spark: SparkSession, raw_by_kind: dict[str, DataFrame], target:
             if hi is not None:
                 cond = cond & (F.col("loaded_at") < F.lit(hi).cast("timestamp_ntz"))
             batch[kind] = raw.where(cond)
-        apply_ledger_batch(spark, batch, target)
-    return spark.read.parquet(target).select(*ENTRY_COLUMNS)
+        apply_ledger_batch(batch, target, batch_id=number)
+    return read_entries(spark, target)
 
 
 # --- streams --------------------------------------------------------------
@@ -78,6 +81,31 @@ def _stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFram
     return reader.load(folder)
 
 
+def _start(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool):
+    """Start ``stream`` with ``apply`` on each micro-batch, computed once for all its uses."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _ledger_stream(spark: SparkSession, landing: dict[str, str], max_files: int | None) -> DataFrame:
+    """The raw rows of several ledgers as one stream, told apart by ``_kind``."""
+    streams = [_stream(spark, folder, max_files).select(*LEDGERS[k].required).withColumn("_kind", F.lit(k))
+               for k, folder in landing.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def _by_kind(batch: DataFrame, kinds) -> dict[str, DataFrame]:
+    return {k: batch.where(F.col("_kind") == k).select(*LEDGERS[k].required) for k in kinds}
+
+
 def stream_ledger_entries(spark: SparkSession, landing: dict[str, str], target: str,
                           checkpoint: str, quarantine: str | None = None,
                           max_files_per_trigger: int | None = None,
@@ -88,20 +116,10 @@ def stream_ledger_entries(spark: SparkSession, landing: dict[str, str], target:
     where raw rows of that ledger arrive as Parquet files. Returns the
     started query; with ``available_now`` it stops after the files present.
     """
-    cols = {k: LEDGERS[k].required for k in landing}
-    streams = [_stream(spark, folder, max_files_per_trigger)
-               .select(*cols[k]).withColumn("_kind", F.lit(k))
-               for k, folder in landing.items()]
-    wide = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        by_kind = {k: batch.where(F.col("_kind") == k).select(*cols[k]) for k in landing}
-        apply_ledger_batch(batch.sparkSession, by_kind, target, quarantine, batch_id)
+        apply_ledger_batch(_by_kind(batch, landing), target, quarantine, batch_id)
 
-    writer = (wide.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(_ledger_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now)
 
 
 def stream_cash_book_entries(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -110,27 +128,22 @@ def stream_cash_book_entries(spark: SparkSession, landing: str, target: str, che
                              available_now: bool = True):
     """Start a stream of raw cash-book rows into typed cash entries.
 
-    A cash book is replaced as a whole by its newer load (both sheets); rows
-    whose date text does not parse are written to ``quarantine`` instead.
+    A cash book is replaced as a whole by its newer load (both sheets), also
+    when no row of that load has a usable date. Rows whose date text does not
+    parse are written to ``quarantine`` instead.
     """
-    src = _stream(spark, landing, max_files_per_trigger)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         c = conform_cash(batch)
-        good = c.where((F.col("_date_state") != "bad") & F.col("kind").isNotNull())
-        upsert_loads(batch.sparkSession, good.select(*CASH_COLUMNS), target,
-                     unit=("source_file",))
+        bad = F.col("_date_state") == "bad"
+        upsert_loads(c.select(*CASH_COLUMNS, "_date_state"), target, ("source_file",), batch_id,
+                     keep=~bad & F.col("kind").isNotNull())
         if quarantine is not None:
-            (c.where(F.col("_date_state") == "bad")
-             .select("store_id", "source_file", "sheet", "row_num", "loaded_at",
-                     F.col("_data_text").alias("data"), F.col("_amount_text").alias("valor"))
-             .distinct().withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine))
+            append_part(c.where(bad).select("store_id", "source_file", "sheet", "row_num", "loaded_at",
+                                            F.col("_data_text").alias("data"),
+                                            F.col("_amount_text").alias("valor")).distinct(),
+                        quarantine, batch_id)
 
-    writer = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now)
 
 
 def stream_monthly_balance(spark: SparkSession, landing: dict[str, str], state: str,
@@ -139,101 +152,52 @@ def stream_monthly_balance(spark: SparkSession, landing: dict[str, str], state:
                            available_now: bool = True):
     """Start a stream that keeps the monthly balance of every store current.
 
-    ``state`` holds two tables: the entries (newer workbook loads replace
-    older ones) and per-workbook *contributions* -- for each ledger, file and
-    month, the sum of amounts and the row count. A micro-batch
-
-    1. upserts its rows into the entries;
-    2. re-aggregates the contributions of the workbooks it touched (reading
-       only those workbooks' entries);
-    3. recomputes the touched stores' monthly balance from contributions,
-       which are small (files x months), and replaces those stores' rows in
-       ``result``.
-
-    Late rows and reloads are handled because a workbook's contribution is
-    always rebuilt from its current rows; a replayed micro-batch rebuilds the
-    same values.
+    ``state`` holds the entries and, for each load of a workbook, its
+    *contributions*: the sum of amounts and the row count per month. A
+    micro-batch adds its rows to the entries, sums up the loads it brought, and
+    writes the balance of the stores it touched, computed from contributions
+    only. Late rows and reloads therefore correct months already written, and a
+    load that empties months removes them.
     """
-    cols = {k: LEDGERS[k].required for k in landing}
-    streams = [_stream(spark, folder, max_files_per_trigger)
-               .select(*cols[k]).withColumn("_kind", F.lit(k))
-               for k, folder in landing.items()]
-    wide = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     entries, contributions = f"{state}/entries", f"{state}/contributions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        by_kind = {k: batch.where(F.col("_kind") == k).select(*cols[k]) for k in landing}
-        apply_ledger_batch(session, by_kind, entries)
-        units = batch.select(F.col("_kind").alias("kind"), "source_file",
-                             F.col("store_id").cast("bigint").alias("store_id")).distinct()
-        refresh_contributions(session, entries, contributions, units)
-        refresh_store_balances(session, contributions, result,
-                               units.select("store_id").distinct())
-
-    writer = wide.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-CONTRIBUTION_KEY = ("store_id", "kind", "source_file", "year", "month")
-
-
-def _replace_rows(spark: SparkSession, fresh: DataFrame, path: str, bucket_col: str,
-                  buckets_touched: DataFrame, drop_keys: DataFrame, keys: list[str]) -> None:
-    """Replace, in the bucket partitions ``buckets_touched``, every row whose
-    ``keys`` appear in ``drop_keys`` by ``fresh`` (staged, then swapped in)."""
-    from cafebooks.streaming.upsert import remove_own_folder, scratch_path
-    if path_exists(spark, path):
-        old = (spark.read.parquet(path).join(buckets_touched, bucket_col, "left_semi")
-               .join(drop_keys, keys, "left_anti"))
-        fresh = old.unionByName(fresh.select(*old.columns))
-    staging = scratch_path(spark, "replace-staging")
-    try:
-        (fresh.hint("rebalance", bucket_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(bucket_col).parquet(staging))
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(bucket_col).parquet(path))
-    finally:
-        remove_own_folder(spark, staging)
-
-
-def refresh_contributions(spark: SparkSession, entries: str, contributions: str,
-                          units: DataFrame, buckets: int = 8) -> None:
-    """Rebuild the per-month sums and row counts of the given workbook units
-    (kind, source_file, store_id) from their current entries."""
-    file_buckets = units.select(F.pmod(F.xxhash64("source_file"), F.lit(buckets))
-                                .alias("file_bucket")).distinct()
-    e = (spark.read.parquet(entries).join(file_buckets, "file_bucket", "left_semi")
-         .join(units.select("kind", "source_file"), ["kind", "source_file"], "left_semi")
-         .where(F.col("ts").isNotNull()))
-    fresh = with_store_bucket(
-        e.groupBy("store_id", "kind", "source_file", F.year("ts").alias("year"),
-                  F.month("ts").alias("month"))
-        .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"),
-             F.count(F.lit(1)).alias("rows")), buckets)
-    touched = with_store_bucket(units, buckets).select("store_bucket").distinct()
-    _replace_rows(spark, fresh, contributions, "store_bucket", touched,
-                  units.select("kind", "source_file").distinct(), ["kind", "source_file"])
-
-
-def refresh_store_balances(spark: SparkSession, contributions: str, result: str,
-                           stores: DataFrame, buckets: int = 8) -> None:
-    """Recompute the monthly balance of ``stores`` from the contributions and
-    replace their rows in ``result``."""
-    touched = with_store_bucket(stores, buckets).select("store_bucket").distinct()
-    c = (spark.read.parquet(contributions).join(touched, "store_bucket", "left_semi")
-         .join(stores, "store_id", "left_semi"))
-    fresh = with_store_bucket(balance_from_contributions(c), buckets)
-    _replace_rows(spark, fresh, result, "store_bucket", touched, stores, ["store_id"])
+        apply_ledger_batch(_by_kind(batch, landing), entries, batch_id=batch_id)
+        add_contributions(batch.sparkSession, entries, contributions, batch_id)
+        stores = batch.select(F.col("store_id").cast("bigint").alias("store_id")).distinct()
+        current = current_contributions(batch.sparkSession, entries, contributions)
+        append_part(balance_from_contributions(current.join(stores, "store_id", "left_semi")),
+                    f"{result}/rows", batch_id)
+        append_part(stores, f"{result}/stores", batch_id)
+
+    return _start(_ledger_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now)
+
+
+def add_contributions(spark: SparkSession, entries: str, contributions: str, batch_id: int) -> None:
+    """Sum up the loads of one batch per month. Rows of the same load may have
+    arrived in earlier batches; only those batches are read again."""
+    loads = read_loads(spark, entries)
+    own = loads.where(F.col("batch_id") == batch_id).drop("batch_id")
+    key = [*LEDGER_UNIT, "loaded_at"]
+    batches = [r[0] for r in loads.join(own, key, "left_semi").select("batch_id").distinct().collect()]
+    rows = read_parts(spark, f"{entries}/rows", ENTRY_SCHEMA).where(F.col("batch_id").isin(batches))
+    rows = rows.drop("batch_id").join(own, key, "left_semi").distinct().where("ts is not null")
+    append_part(rows.groupBy("store_id", *key, F.year("ts").alias("year"), F.month("ts").alias("month"))
+                .agg(F.sum("amount").cast(MONEY_SUM).alias("amount"), F.count(F.lit(1)).alias("rows")),
+                contributions, batch_id)
+
+
+def current_contributions(spark: SparkSession, entries: str, contributions: str) -> DataFrame:
+    """Contributions of each workbook's latest load, as last summed up."""
+    key = [*LEDGER_UNIT, "loaded_at"]
+    rows = latest(read_parts(spark, contributions, CONTRIBUTION_SCHEMA), read_loads(spark, entries))
+    return rows.join(rows.groupBy(*key).agg(F.max("batch_id").alias("batch_id")), [*key, "batch_id"],
+                     "left_semi").drop("batch_id")
 
 
 def balance_from_contributions(c: DataFrame) -> DataFrame:
     """Monthly balance from per-workbook month sums: months with a purchase,
     cost or receipt row, in years with a purchase row."""
-    from pyspark.sql import Window
-
-    from cafebooks.functions.numeric import MONEY_SUM, total_where
     m = (c.where(F.col("kind").isin("purchase", "cost", "receipt"))
          .groupBy("store_id", "year", "month")
          .agg(total_where(F.col("kind") == "purchase").alias("purchases"),
@@ -248,23 +212,18 @@ def balance_from_contributions(c: DataFrame) -> DataFrame:
             .select("store_id", "year", "month", "purchases", "costs", "receipts", "balance"))
 
 
-def with_store_bucket(df: DataFrame, buckets: int = 8) -> DataFrame:
-    return df.withColumn("store_bucket", F.pmod(F.xxhash64("store_id"), F.lit(buckets)))
-
-
 def read_entries(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*ENTRY_COLUMNS)
+    return read_current(spark, target, ENTRY_SCHEMA)
 
 
 def read_cash_entries(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CASH_COLUMNS)
+    return read_current(spark, target, CASH_ENTRY_SCHEMA, ("source_file",))
 
 
 def read_balances(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.parquet(result).select(
-        "store_id", "year", "month", "purchases", "costs", "receipts", "balance")
-
-
-__all__ = ["KINDS", "apply_ledger_batch", "load_batches", "read_balances",
-           "read_cash_entries", "read_entries", "refresh_store_balances",
-           "stream_cash_book_entries", "stream_ledger_entries", "stream_monthly_balance"]
+    """Each store's balances as written by the last batch that touched it."""
+    last = (read_parts(spark, f"{result}/stores", "store_id bigint")
+            .groupBy("store_id").agg(F.max("batch_id").alias("batch_id")))
+    return (read_parts(spark, f"{result}/rows", BALANCE_SCHEMA)
+            .join(last, ["store_id", "batch_id"], "left_semi")
+            .select(*[c.split()[0] for c in BALANCE_SCHEMA.split(", ")]))

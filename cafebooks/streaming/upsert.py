@@ -1,110 +1,67 @@
 """Incremental upkeep of a table of workbook rows: newer loads replace older.
 
-The target is a Parquet table partitioned by hash buckets (of the store and
-of the workbook file). Applying a batch of rows:
-
-1. within the batch, each unit (a ledger of a workbook file) keeps only its
-   latest load, exact copies once;
-2. each unit's load is compared with the one already in the target: newer
-   replaces every target row of that unit (rows it no longer has are
-   deleted), equal merges (re-applying a batch changes nothing), older is
-   ignored;
-3. only the bucket partitions holding affected units are rewritten: their new
-   content is staged under the shared checkpoint folder, then swapped in with
-   a dynamic partition overwrite.
-
-Each step is a Spark join or aggregate; nothing is collected. Because a batch
-is applied as a pure function of (target, batch), a retried or replayed batch
-leaves the table as it was, which makes streaming with ``foreachBatch``
-effectively exactly-once.
+The table is a log. Each batch writes its own rows, and a small list of the loads
+that it brought, to a partition of its own; nothing else is rewritten, and a batch
+that is applied again replaces its own partition. Reading selects the rows of each
+unit's latest load, exact copies once, so older loads drop out as soon as a newer
+one is listed, also when the newer one has no rows left. :func:`compact` writes
+the current rows to a fresh table when the log has grown.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafebooks.session import scratch_path
+LEDGER_UNIT = ("kind", "source_file")
 
-BUCKET_COLUMNS = ("store_bucket", "file_bucket")
 
+def append_part(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's partition of a log; the same batch replaces it."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All partitions of a log; the given schema also serves one without rows."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def read_loads(spark: SparkSession, target: str, unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
+    columns = ", ".join(f"{c} string" for c in unit)
+    return read_parts(spark, f"{target}/loads", f"{columns}, loaded_at timestamp_ntz")
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
 
+def upsert_loads(batch: DataFrame, target: str, unit: Iterable[str] = LEDGER_UNIT,
+                 batch_id: int | None = None, keep=None) -> None:
+    """Add one batch of rows (any number of loads) to the log at ``target``.
 
-def _grouped_for_write(df: DataFrame, cols) -> DataFrame:
-    """Gather each bucket's rows into few tasks before a partitioned write;
-    adaptive execution splits a hot bucket and merges small ones."""
-    return df.hint("rebalance", *cols)
+    ``keep`` is a condition on the rows to store; all rows count as loads.
+    """
+    batch_id = time.time_ns() if batch_id is None else batch_id
+    append_part(batch if keep is None else batch.where(keep), f"{target}/rows", batch_id)
+    append_part(batch.select(*unit, "loaded_at").distinct(), f"{target}/loads", batch_id)
 
 
-def with_buckets(rows: DataFrame, buckets: int = 8) -> DataFrame:
-    """Adds the bucket partition columns (by store and by workbook file)."""
-    return (rows.withColumn("store_bucket", F.pmod(F.xxhash64("store_id"), F.lit(buckets)))
-            .withColumn("file_bucket", F.pmod(F.xxhash64("source_file"), F.lit(buckets))))
+def latest(rows: DataFrame, loads: DataFrame, unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
+    """The rows that belong to each unit's latest load."""
+    last = loads.groupBy(*unit).agg(F.max("loaded_at").alias("loaded_at"))
+    return rows.join(last, [*unit, "loaded_at"], "left_semi").select(*rows.columns)
 
 
-def latest_per_unit(rows: DataFrame, unit: Iterable[str]) -> DataFrame:
+def read_current(spark: SparkSession, target: str, schema: str,
+                 unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
     """Rows of each unit's latest load, exact copies once."""
-    u = list(unit)
-    loads = rows.groupBy(*u).agg(F.max("loaded_at").alias("loaded_at"))
-    return rows.join(loads, [*u, "loaded_at"], "left_semi").distinct()
-
-
-def upsert_loads(spark: SparkSession, batch: DataFrame, target: str,
-                 unit: Iterable[str] = ("kind", "source_file"), buckets: int = 8) -> None:
-    """Apply one batch of rows (any number of loads) to the target table."""
-    u = list(unit)
-    incoming = with_buckets(latest_per_unit(batch, u), buckets)
-    if not path_exists(spark, target):
-        (_grouped_for_write(incoming, BUCKET_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy(*BUCKET_COLUMNS).parquet(target))
-        return
-    run = scratch_path(spark, f"upsert-{uuid.uuid4().hex[:8]}")
-    try:
-        # The batch is read three times below: compute it once, cutting lineage.
-        incoming.write.mode("overwrite").parquet(f"{run}/incoming")
-        incoming = spark.read.parquet(f"{run}/incoming")
-        current = spark.read.parquet(target)
-        inc_loads = incoming.select(*u, *BUCKET_COLUMNS, "loaded_at").distinct()
-        cur_loads = (current.join(inc_loads.select(*BUCKET_COLUMNS).distinct(),
-                                  list(BUCKET_COLUMNS), "left_semi")
-                     .groupBy(*u).agg(F.max("loaded_at").alias("_current")))
-        decisions = (inc_loads.join(cur_loads, u, "left")
-                     .where(F.col("_current").isNull()
-                            | (F.col("loaded_at") >= F.col("_current")))
-                     .withColumn("_replace", F.col("_current").isNull()
-                                 | (F.col("loaded_at") > F.col("_current"))))
-        affected = decisions.select(*BUCKET_COLUMNS).distinct()
-        kept = (current.join(affected, list(BUCKET_COLUMNS), "left_semi")
-                .join(decisions.where("_replace").select(*u), u, "left_anti"))
-        added = incoming.join(decisions.select(*u, "loaded_at"), [*u, "loaded_at"], "left_semi")
-        result = kept.unionByName(added.select(*current.columns)).distinct()
-        staging = f"{run}/result"
-        (_grouped_for_write(result, BUCKET_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static")
-         .partitionBy(*BUCKET_COLUMNS).parquet(staging))
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*BUCKET_COLUMNS).parquet(target))
-    finally:
-        remove_own_folder(spark, run)
+    rows = read_parts(spark, f"{target}/rows", schema).drop("batch_id")
+    return latest(rows, read_loads(spark, target, unit), unit).distinct()
+
+
+def compact(spark: SparkSession, target: str, out: str, schema: str,
+            unit: Iterable[str] = LEDGER_UNIT) -> None:
+    """Write the current rows and latest loads to a fresh log at ``out``."""
+    append_part(read_current(spark, target, schema, unit), f"{out}/rows", -1)
+    loads = read_loads(spark, target, unit)
+    append_part(loads.groupBy(*unit).agg(F.max("loaded_at").alias("loaded_at")), f"{out}/loads", -1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
@@ -86,11 +88,33 @@ def test_options_of_small_operators(spark, tmp_path):
     assert tuple(r) == ("R$ 1234.50", "R$ 1,234")
     # Without a sales table, sales are zero; without a cost table, jobs fail.
     folder = write_fixture(str(tmp_path), skip=("vendas",))
-    kinds = {r["kind"] for r in ledger_entries(spark, folder, ("purchase", "sale"))
+    kinds = {r["kind"] for r in ledger_entries(spark, folder, ("purchase", "sale"), optional=("sale",))
              .select("kind").distinct().collect()}
     assert kinds == {"purchase"}
     try:
-        ledger_entries(spark, folder, ("cost", "sale"), optional=())
+        ledger_entries(spark, folder, ("cost", "sale"))
         raise AssertionError("expected a missing sales table to fail when not optional")
     except MissingInputError:
         pass
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    from cafebooks.functions.text import parse_date_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # midnight of 2018-11-04 did not exist there
+        df = spark.createDataFrame([(" 2018-11-04", "04/11/2018"), ("2025-02-30", "30/02/2025")], "a string, b string")
+        got = df.select(parse_date_text("a").cast("string"), parse_date_text("b", "dd/MM/yyyy").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [("2018-11-04 00:00:00", "2018-11-04 00:00:00"), (None, None)]
+
+
+def test_removed_column_fails_after_a_rewrite(spark, tmp_path):
+    from cafebooks.sources.tables import MissingInputError, read_table
+    df = spark.createDataFrame([(1, "2")], "store_id int, total string")
+    df.write.parquet(f"{tmp_path}/compras.parquet")
+    assert read_table(spark, str(tmp_path), "compras", ("total",)).count() == 1
+    df.drop("total").write.mode("overwrite").parquet(f"{tmp_path}/compras.parquet")
+    with pytest.raises(MissingInputError):
+        read_table(spark, str(tmp_path), "compras", ("total",))

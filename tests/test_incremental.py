@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cafebooks.sources import sinks
 from cafebooks.sources.ledgers import ENTRY_SCHEMA
-from cafebooks.streaming.upsert import upsert_loads
+from cafebooks.streaming.upsert import compact, read_current, upsert_loads
 
 T = dt.datetime
 
@@ -23,24 +24,24 @@ def _entries(spark, rows):
 
 def _state(spark, target):
     return sorted((r["source_file"], r["row_num"], r["loaded_at"], str(r["amount"]))
-                  for r in spark.read.parquet(target).collect())
+                  for r in read_current(spark, target, ENTRY_SCHEMA).collect())
 
 
 def test_newer_load_replaces_older_is_ignored_replay_changes_nothing(spark, scratch):
     target = f"{scratch}/entries"
     first = _entries(spark, [("f1", 2, T(2025, 1, 5), "10.00"), ("f1", 3, T(2025, 1, 5), "20.00"),
                              ("f2", 2, T(2025, 1, 6), "5.00")])
-    upsert_loads(spark, first, target)
+    upsert_loads(first, target)
     # f1 reloaded: row 3 is gone, row 2 changed, row 4 added; two copies of row 4.
     second = _entries(spark, [("f1", 2, T(2025, 3, 1), "11.00"), ("f1", 4, T(2025, 3, 1), "7.00"),
                               ("f1", 4, T(2025, 3, 1), "7.00")])
-    upsert_loads(spark, second, target)
+    upsert_loads(second, target)
     after = _state(spark, target)
     assert after == [("f1", 2, T(2025, 3, 1), "11.00"), ("f1", 4, T(2025, 3, 1), "7.00"),
                      ("f2", 2, T(2025, 1, 6), "5.00")]
-    upsert_loads(spark, second, target)  # re-applying a batch
+    upsert_loads(second, target)  # re-applying a batch
     assert _state(spark, target) == after
-    upsert_loads(spark, first, target)  # an older load of f1 and the same load of f2
+    upsert_loads(first, target)  # an older load of f1 and the same load of f2
     assert _state(spark, target) == after
 
 
@@ -48,10 +49,28 @@ def test_batch_with_several_loads_keeps_the_latest(spark, scratch):
     target = f"{scratch}/entries2"
     batch = _entries(spark, [("f1", 2, T(2025, 1, 5), "10.00"), ("f1", 9, T(2025, 1, 5), "1.00"),
                              ("f1", 2, T(2025, 2, 5), "12.00")])
-    upsert_loads(spark, batch, target)
+    upsert_loads(batch, target)
     assert _state(spark, target) == [("f1", 2, T(2025, 2, 5), "12.00")]
 
 
+def test_stale_empty_and_replayed_batches(spark, scratch):
+    target = f"{scratch}/log"
+    upsert_loads(_entries(spark, []), target, batch_id=0)
+    assert _state(spark, target) == []
+    new = _entries(spark, [("f1", 2, T(2025, 3, 1), "11.00")])
+    upsert_loads(new, target, batch_id=1)
+    written = {p: p.stat().st_mtime_ns for p in Path(target).rglob("*.parquet")}
+    upsert_loads(_entries(spark, [("f1", 2, T(2025, 1, 5), "10.00")]), target, batch_id=2)
+    upsert_loads(_entries(spark, []), target, batch_id=3)
+    # Earlier batches' files are untouched, and the stale load changes nothing.
+    assert all(p.stat().st_mtime_ns == at for p, at in written.items())
+    assert _state(spark, target) == [("f1", 2, T(2025, 3, 1), "11.00")]
+    upsert_loads(new, target, batch_id=1)
+    assert _state(spark, target) == [("f1", 2, T(2025, 3, 1), "11.00")]
+    compact(spark, target, f"{scratch}/fresh", ENTRY_SCHEMA)
+    assert _state(spark, f"{scratch}/fresh") == _state(spark, target)
+
+
 def test_partition_replacement_keeps_other_partitions(spark, scratch):
     out = f"{scratch}/closing"
     df = spark.createDataFrame([(1, 2025, 1, 1.0), (1, 2025, 2, 2.0), (2, 2025, 1, 3.0)],

@@ -75,6 +75,31 @@ def test_balance_stream_updates_months_already_written(spark, scratch):
                      (2, 1): (Decimal("1.00"), Decimal("-1.00"))}
 
 
+def test_reload_that_empties_a_month_removes_its_balance(spark, scratch):
+    land = {"purchase": f"{scratch}/compras"}
+    args = land, f"{scratch}/state", f"{scratch}/balance", f"{scratch}/ckpt"
+    _land(land["purchase"], "a", [_p("f1", 2, T(2025, 1, 3), "10.00", T(2025, 2, 1))], SCHEMA)
+    streams.stream_monthly_balance(spark, *args).awaitTermination()
+    assert streams.read_balances(spark, args[2]).count() == 1
+    # The newer load has only an undated row left.
+    _land(land["purchase"], "b", [_p("f1", 2, None, "10.00", T(2025, 3, 1))], SCHEMA)
+    streams.stream_monthly_balance(spark, *args).awaitTermination()
+    assert streams.read_balances(spark, args[2]).count() == 0
+
+
+def test_cash_book_whose_latest_load_has_only_bad_dates(spark, scratch):
+    schema = pa.schema([("source_file", pa.string()), ("sheet", pa.string()), ("row_num", pa.int32()),
+                        ("store_id", pa.int64()), ("data", pa.string()), ("valor", pa.string()),
+                        ("loaded_at", pa.timestamp("us"))])
+    land, target, ckpt = f"{scratch}/caixa", f"{scratch}/cash", f"{scratch}/ckpt"
+    row = dict(source_file="c1", sheet="Gastos", row_num=2, store_id=1, valor="5")
+    for name, text, at in (("a", "ontem", T(2025, 1, 1)), ("b", "2025-01-02", T(2025, 2, 1)),
+                           ("c", "31/04/2025", T(2025, 3, 1))):
+        _land(land, name, [dict(row, data=text, loaded_at=at)], schema)
+        streams.stream_cash_book_entries(spark, land, target, ckpt).awaitTermination()
+        assert streams.read_cash_entries(spark, target).count() == (name == "b")
+
+
 def test_report_runs_write_their_partitions(spark, scratch, tmp_path):
     from cafebooks.plans import runs
     from tests.fixtures import write_fixture

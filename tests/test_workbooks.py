@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import re
+import zipfile
 from decimal import Decimal
 
+from cafebooks.plans import runs
 from cafebooks.sources.workbooks import (decode_workbooks, validate_workbooks,
                                          workbook_problems, workbook_rows)
 from tests.xlsx_maker import make_xlsx
@@ -97,3 +101,46 @@ def test_validate_workbook_loads(spark):
     assert got == {("f1", "cost", "missing_column", "VALOR"),
                    ("f1", "receipt", "missing_sheet", None),
                    ("f2", "purchase", "missing_column", "TOTAL")}
+
+
+def _with_part(book: bytes, name: str, change) -> bytes:
+    """The workbook with one part changed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for part in old.namelist():
+            data = old.read(part)
+            new.writestr(part, change(data) if part == name else data)
+    return out.getvalue()
+
+
+def test_damaged_workbooks_become_problems_beside_good_ones(spark, scratch):
+    # Deliberately damaged workbooks, made up for this test.
+    good = make_xlsx([("compras da semana", [PURCHASE_HEADER, ["2025-01-31", "t", "i", 1, "R$ 12,50"]]),
+                      ("CUSTOS ", [["DATA", "TIPO", "VALOR"]]), ("Recebimentos", [["Data", "Fonte", "VALOR"]])])
+    sheet = "xl/worksheets/sheet1.xml"
+    books = {
+        "good": good,
+        "checksum": good.replace(b"<sheetData>", b"<sheetdata>", 1),
+        "string": _with_part(good, sheet, lambda x: x.replace(b'<v>0</v>', b'<v>999</v>', 1)),
+        "unnumbered": _with_part(good, sheet, lambda x: re.sub(rb' r="[A-Z]*[0-9]+"', b"", x)),
+        "headless": _with_part(good, sheet, lambda x: re.sub(rb'<row r="1">.*?</row>', b"", x)),
+    }
+    files = spark.createDataFrame([(f"loja_7/{k}.xlsx", dt.datetime(2025, 2, 1), v) for k, v in books.items()],
+                                  "path string, modified_at timestamp_ntz, content binary")
+    files.write.parquet(f"{scratch}/arquivos.parquet")
+    runs.run_read_workbook_files(spark, scratch, f"{scratch}/out", f"{scratch}/problems")
+    problems = {(r.source_file.split("/")[1][:-5], r.problem) for r in spark.read.parquet(f"{scratch}/problems").collect()}
+    assert problems == {("checksum", "unreadable_sheet"), ("string", "unreadable_sheet"), ("headless", "missing_column")}
+    rows = {r.source_file.split("/")[1][:-5]: r for r in spark.read.parquet(f"{scratch}/out/compras.parquet").collect()}
+    assert {k for k, r in rows.items() if r.total == "R$ 12,50"} == {"good", "unnumbered"}
+    assert decode_workbooks(files).rdd.getNumPartitions() == len(books)
+
+
+def test_null_header_cell_hides_no_missing_column(spark):
+    sheets = spark.createDataFrame(
+        [("f", dt.datetime(2025, 1, 1), 1, i, name, header) for i, (name, header) in enumerate([
+            ("compras da semana", PURCHASE_HEADER), ("CUSTOS ", ["DATA", None, "TIPO"]),
+            ("Recebimentos", ["Data", "Fonte", "VALOR"])])],
+        "source_file string, loaded_at timestamp_ntz, store_id bigint, sheet_index int, sheet_name string, "
+        "header array<string>")
+    assert [(r.ledger, r.column) for r in validate_workbooks(sheets).collect()] == [("cost", "VALOR")]
