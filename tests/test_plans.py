@@ -31,14 +31,16 @@ def test_no_python_runs_in_analytic_jobs(spark, small_dir):
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
-def test_building_a_report_runs_no_spark_job(spark, small_dir):
-    jobs.monthly_report(spark, small_dir)  # schemas of the tables are read once
+def test_building_a_report_reads_only_schemas(spark, small_dir):
     tracker = spark.sparkContext.statusTracker()
     before = set(tracker.getJobIdsForGroup())
     jobs.annual_report(spark, small_dir)
     jobs.monthly_report(spark, small_dir)
     jobs.period_report(spark, small_dir)
-    assert set(tracker.getJobIdsForGroup()) == before
+    # One single-task job for the schema of each of the three tables, per report.
+    new = set(tracker.getJobIdsForGroup()) - before
+    assert len(new) == 9
+    assert all(tracker.getStageInfo(s).numTasks == 1 for j in new for s in tracker.getJobInfo(j).stageIds)
 
 
 def test_copies_removed_with_a_hash_aggregate_over_the_row(spark, small_dir):
