@@ -78,12 +78,12 @@ def parse_stripped_date(s: Column | str, fmt: str | None = None) -> Column:
 
     The text must be ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss`` and
     name a real calendar day and time (``2025-02-30`` is not a date). ``fmt``
-    names another date format, such as ``dd/MM/yyyy``. The session's time zone
+    names another date format of digits, such as ``dd/MM/yyyy``, with none left out. The session's time zone
     has no effect.
     """
     s = _col(s)
     if fmt:
-        return F.try_to_date(s, fmt).cast("timestamp_ntz")
+        return F.when(F.char_length(s) == len(fmt), F.try_to_date(s, fmt)).cast("timestamp_ntz")
     return F.when(s.rlike(DATE_TEXT_PATTERN), s.try_cast("timestamp_ntz"))
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
-from cafebooks.functions.numeric import MONEY_SUM, total_where
-from cafebooks.operators.periods import STORE
+from cafebooks.functions.numeric import MONEY_SUM, count_where, total_where
+from cafebooks.operators.periods import STORE, dated
 
 
 def _sales_expenses(cash: DataFrame, period: F.Column, by) -> DataFrame:
@@ -45,3 +45,23 @@ def sales_expenses_report(cash: DataFrame, by=STORE) -> DataFrame:
         *by, F.lit("month").alias("grain"), "period_start",
         cal.month_label("period_start").alias("label"), "sales", "expenses", "profit")
     return reduce(DataFrame.unionByName, [week, month])
+
+
+def cash_book_reconciliation(cash: DataFrame, e: DataFrame) -> DataFrame:
+    """Monthly sales, expenses and profit of the cash book beside those of the
+    ledgers, for stores with a dated cash-book row. A side without rows in a month
+    is null there. Both sides go through one aggregate."""
+    rows = (dated(cash).select(*STORE, "year", "month", "kind", "amount", F.lit("book").alias("side"))
+            .unionByName(dated(e).select(*STORE, "year", "month", "kind", "amount", F.lit("ledger").alias("side"))))
+
+    def figure(side: str, sale: bool) -> F.Column:
+        on = F.col("side") == side
+        is_sale = F.col("kind") == "sale"
+        return F.when(count_where(on) > 0, total_where(on & (is_sale if sale else ~is_sale)))
+
+    months = rows.groupBy(*STORE, "year", "month").agg(
+        figure("book", True).alias("book_sales"), figure("book", False).alias("book_expenses"),
+        figure("ledger", True).alias("ledger_sales"), figure("ledger", False).alias("ledger_expenses"))
+    gap = (F.col("book_sales") - F.col("book_expenses")) - (F.col("ledger_sales") - F.col("ledger_expenses"))
+    return (months.withColumn("_books", F.count("book_sales").over(Window.partitionBy(*STORE)))
+            .where("_books > 0").drop("_books").withColumn("profit_gap", gap.cast(MONEY_SUM)))

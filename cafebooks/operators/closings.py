@@ -205,3 +205,15 @@ def restated_balances(flagged: DataFrame, by=STORE) -> DataFrame:
     return (out.where(F.col("balance_then").isNotNull() | F.col("balance_now").isNotNull())
             .where(~F.col("balance_then").eqNullSafe(F.col("balance_now")))
             .select(*by, "year", "month", "balance_then", "balance_now"))
+
+
+def reports_due(e: DataFrame) -> DataFrame:
+    """The cash reports that a set of entries gives rise to, with their closings: an
+    annual one per store and year with purchases, a monthly one per such month."""
+    name = {"annual": F.format_string("relatorio_anual_%d", "year"),
+            "monthly": F.format_string("relatorio_%d_%d", "year", "month")}
+    parts = [df.select(*STORE, F.lit(report).alias("report"), "year", "month", name[report].alias("name"),
+                       "purchases", "costs", "receipts", "balance")
+             for report, df in (("annual", annual_closing(e).withColumn("month", F.lit(None).cast("int"))),
+                                ("monthly", monthly_closing(e)))]
+    return parts[0].unionByName(parts[1])

@@ -41,15 +41,16 @@ _COLUMNS = ["store_id", "norm", "category", "lower_category"]
 def train_category_model(labelled: DataFrame) -> dict[str, DataFrame]:
     """Frequency tables from purchase entries with a category.
 
-    All six tables are counted in one aggregation pass (GROUPING SETS), then
-    each keeps its most frequent value per key (ties: smallest value).
+    Rows are counted once by all columns; the six tables are rolled up from those
+    counts (GROUPING SETS). Then each keeps its most frequent value per key (ties: smallest value).
     """
     rows = labelled.where(F.col("category").isNotNull()).select(
         "store_id", "category", _norm_item().alias("norm"),
         F.lower("category").alias("lower_category"))
     sets = {name: [*keys, value] for name, (keys, value, _) in _TABLES.items()}
-    counts = (rows.groupingSets(list(sets.values()), *_COLUMNS)
-              .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")))
+    counts = (rows.groupBy(*_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+              .groupingSets(list(sets.values()), *_COLUMNS)
+              .agg(F.sum("_rows").alias("_n"), F.grouping_id().alias("_gid")))
 
     def gid(cols):
         return sum(1 << (len(_COLUMNS) - 1 - i) for i, c in enumerate(_COLUMNS) if c not in cols)

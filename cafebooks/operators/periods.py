@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,35 @@ from cafebooks.functions import calendar as cal
 STORE = ("store_id",)
 
 
+@dataclass(frozen=True)
+class Span:
+    """A stretch of time, from ``start`` up to ``end`` (ISO text); ``end`` itself
+    belongs to it if ``closed``."""
+    start: str
+    end: str
+    closed: bool = False
+
+    def holds(self, ts: Column) -> Column:
+        start, end = (F.lit(x).cast("timestamp_ntz") for x in (self.start, self.end))
+        return (ts >= start) & (ts <= end if self.closed else ts < end)
+
+    def may_hold(self, month: Column) -> Column:
+        """Whether entries of a ``yyyy-MM`` month can lie in the span."""
+        return month.between(self.start[:7], self.end[:7])
+
+
+def calendar_span(year: int | None, month: int | None = None) -> Span | None:
+    """The span of a year or of one of its months; None for all time."""
+    if year is None:
+        if month is not None:
+            raise ValueError("a month needs its year")
+        return None
+    if month is None:
+        return Span(f"{year:04d}-01-01", f"{year + 1:04d}-01-01")
+    after = (year + 1, 1) if month == 12 else (year, month + 1)
+    return Span(f"{year:04d}-{month:02d}-01", "%04d-%02d-01" % after)
+
+
 def dated(e: DataFrame) -> DataFrame:
     """Entries that have a date, with calendar ``year`` and ``month``.
 
@@ -39,14 +70,11 @@ def range_condition(start: str, end: str, ts: str = "ts") -> Column:
 
 def filter_year(e: DataFrame, year: int) -> DataFrame:
     """One calendar year, as a half-open ``ts`` range that reaches the scan."""
-    return e.where((F.col("ts") >= F.lit(f"{year:04d}-01-01").cast("timestamp_ntz"))
-                   & (F.col("ts") < F.lit(f"{year + 1:04d}-01-01").cast("timestamp_ntz")))
+    return e.where(calendar_span(year).holds(F.col("ts")))
 
 
 def filter_month(e: DataFrame, year: int, month: int) -> DataFrame:
-    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
-    return e.where((F.col("ts") >= F.lit(f"{year:04d}-{month:02d}-01").cast("timestamp_ntz"))
-                   & (F.col("ts") < F.lit(f"{ny:04d}-{nm:02d}-01").cast("timestamp_ntz")))
+    return e.where(calendar_span(year, month).holds(F.col("ts")))
 
 
 def filter_date_range(e: DataFrame, start: str, end: str,
@@ -74,9 +102,9 @@ def week_keys(e: DataFrame) -> DataFrame:
 
 def active_periods(e: DataFrame, grain: str = "month", kind: str = "purchase",
                    by=STORE) -> DataFrame:
-    """Distinct years or months in which ``kind`` has a dated row."""
-    keys = {"year": ["year"], "month": ["year", "month"]}[grain]
-    return dated(e.where(F.col("kind") == kind)).select(*by, *keys).distinct()
+    """Distinct years, months or month-split ISO weeks in which ``kind`` has a dated row."""
+    keys = {"year": ["year"], "month": ["year", "month"], "week": ["year", "month", "iso_week"]}[grain]
+    return with_iso_week(dated(e.where(F.col("kind") == kind))).select(*by, *keys).distinct()
 
 
 def purchase_years(e: DataFrame, by=STORE) -> DataFrame:
@@ -112,8 +140,7 @@ def period_union(e: DataFrame, kinds, grain: str = "month", by=STORE) -> DataFra
     return dated(e.where(F.col("kind").isin(*kinds))).select(*by, *keys).distinct()
 
 
-def order_by_key(df: DataFrame, keys, within=None, name: str = "position") -> DataFrame:
-    """Number rows in ascending key order (within groups when given)."""
-    from pyspark.sql import Window
-    w = Window.orderBy(*keys) if not within else Window.partitionBy(*within).orderBy(*keys)
-    return df.withColumn(name, F.row_number().over(w))
+def order_by_key(df: DataFrame, keys, within=STORE, name: str = "position") -> DataFrame:
+    """Number rows in ascending key order within groups. For groups of any size see
+    :func:`cafebooks.operators.ranking.positions`."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*keys)))

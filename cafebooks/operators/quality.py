@@ -3,9 +3,10 @@ entries, reload differences and item spelling variants."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafebooks.functions.numeric import count_where
 from cafebooks.functions.text import amount_state, strip_ws
 from cafebooks.operators.periods import STORE
 from cafebooks.sources.ledgers import LEDGERS, LOAD_KEY, latest_loads
@@ -47,42 +48,56 @@ def ledger_quality_counts(raw: DataFrame, kind: str) -> DataFrame:
              "undated", "blank_amount", "bad_amount")
 
 
-def reload_diff(raw: DataFrame, kind: str) -> DataFrame:
-    """For workbooks loaded at least twice: rows added, removed and changed
-    between the last two loads (matched by sheet row).
+def _row_changes(raw: DataFrame, row: list[str], compared: list[str], by: list[str]) -> DataFrame:
+    """Rows added, removed and changed between the last two loads of each file.
 
-    Done as two aggregates rather than a full outer join: rows of both loads
-    are grouped by (file, row), so one very large workbook is spread over all
-    reducers by its row numbers.
+    Rows match by ``row`` and are changed if a ``compared`` column differs; the
+    counts are per file and ``by``. Only files with two loads are aggregated. They
+    are grouped by row, so one very large file is spread over all reducers, and
+    minimum and maximum do not change with exact copies.
     """
-    payload = [c for c in raw.columns if c not in ("source_file", "row_num", "loaded_at")]
-    rows = raw.distinct()
-    loads = raw.select("source_file", "loaded_at").distinct()
-    ranked = loads.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("source_file").orderBy(F.col("loaded_at").desc())))
-    last_two = (ranked.where(F.col("_rank") <= 2)
-                .withColumn("_loads", F.count(F.lit(1)).over(Window.partitionBy("source_file")))
-                .where(F.col("_loads") == 2))
-    both = rows.join(last_two, ["source_file", "loaded_at"])
-    value = F.struct(*[F.col(c) for c in payload])
-    per_row = both.groupBy("source_file", "row_num").agg(
-        F.max(F.when(F.col("_rank") == 1, 1).otherwise(0)).alias("_in_new"),
-        F.max(F.when(F.col("_rank") == 2, 1).otherwise(0)).alias("_in_prev"),
-        F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-        F.max("store_id").alias("store_id"))
-    loads_of = last_two.groupBy("source_file").agg(
-        F.min("loaded_at").alias("previous_load"), F.max("loaded_at").alias("new_load"))
-    new, prev = F.col("_in_new") == 1, F.col("_in_prev") == 1
-    counts = per_row.groupBy("source_file").agg(
-        F.max("store_id").alias("store_id"),
-        F.count(F.when(new & ~prev, 1)).alias("added"),
-        F.count(F.when(prev & ~new, 1)).alias("removed"),
-        F.count(F.when(new & prev & ~F.col("_lo").eqNullSafe(F.col("_hi")), 1)).alias("changed"))
-    return counts.join(loads_of, "source_file").select(
+    newest = F.sort_array(F.collect_list("loaded_at"), asc=False)
+    loads = (raw.select("source_file", "loaded_at").distinct().groupBy("source_file").agg(newest.alias("_loads"))
+             .where(F.size("_loads") > 1)
+             .select("source_file", F.col("_loads")[1].alias("previous_load"), F.col("_loads")[0].alias("new_load")))
+    both = raw.join(loads, "source_file").where(F.col("loaded_at").isin(F.col("previous_load"), F.col("new_load")))
+    is_new, value = F.col("loaded_at") == F.col("new_load"), F.struct(*compared)
+    file = ["source_file", "previous_load", "new_load"]
+    rows = both.groupBy(*file, *row).agg(
+        F.max(is_new).alias("_new"), F.max(~is_new).alias("_old"), F.max("store_id").alias("store_id"),
+        F.min(value).eqNullSafe(F.max(value)).alias("_same"))
+    return rows.groupBy(*file, *by).agg(
+        F.max("store_id").alias("store_id"), count_where(F.expr("_new and not _old")).alias("added"),
+        count_where(F.expr("_old and not _new")).alias("removed"),
+        count_where(F.expr("_new and _old and not _same")).alias("changed"))
+
+
+def reload_diff(raw: DataFrame, kind: str) -> DataFrame:
+    """For workbooks loaded at least twice: rows added, removed and changed
+    between the last two loads (matched by sheet row)."""
+    compared = [c for c in raw.columns if c not in LOAD_KEY]
+    return _row_changes(raw, ["row_num"], compared, []).select(
         F.lit(kind).alias("ledger"), "source_file", "store_id", "previous_load", "new_load",
         "added", "removed", "changed")
 
 
+def cash_book_reload_diff(raw: DataFrame) -> DataFrame:
+    """The same for cash books, per sheet; date and amount are compared as text."""
+    return _row_changes(raw, ["sheet", "row_num"], ["data", "valor"], ["sheet"]).select(
+        "source_file", "sheet", "store_id", "previous_load", "new_load", "added", "removed", "changed")
+
+
+def suspect_entry_dates(e: DataFrame, stores: DataFrame) -> DataFrame:
+    """Entries dated after they were loaded, or in a year before their store's
+    opening year. Stores missing from the directory are checked for the first only."""
+    opened = stores.groupBy("store_id").agg(F.min(F.year("opened_on")).alias("_opened"))
+    reason = (F.when(F.col("ts") > F.col("loaded_at"), F.lit("after_load"))
+              .when(F.year("ts") < F.col("_opened"), F.lit("before_opening")))
+    return (e.where(F.col("ts").isNotNull()).join(opened, "store_id", "left").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select(F.col("kind").alias("ledger"), "source_file", "row_num", "store_id", "ts", "reason"))
+
+
 def item_spelling_variants(e: DataFrame, by=STORE) -> DataFrame:
     """Item names that differ only by surrounding white space or case.
 

@@ -49,6 +49,14 @@ def monthly_totals(e: DataFrame, kinds=None, by=STORE, year: int | None = None)
             .agg(total("amount").alias("total")))
 
 
+def month_contributions(e: DataFrame) -> DataFrame:
+    """What each workbook's latest load adds to each month of its ledger: row
+    count and sum. Monthly figures can be kept current from these alone."""
+    return (dated(e).groupBy(F.col("kind").alias("ledger"), "source_file", "store_id", "year", "month")
+            .agg(F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"),
+                 total("amount").alias("amount")))
+
+
 def monthly_by_category(e: DataFrame, kind: str, by=STORE) -> DataFrame:
     """A ledger's amounts per month and category as written (purchases by type,
     costs by type, receipts by source); null categories form no row."""

@@ -1,7 +1,9 @@
 """Ready-made jobs: each reads a tables folder and returns one result table.
 
 Every job takes ``(spark, tables_dir)``, reads the raw tables it needs,
-selects current rows, conforms them to ``entries`` and applies operators.
+selects current rows, conforms them to ``entries`` and applies operators. Jobs on
+the ledgers also take a ready entries table (a DataFrame, such as
+:func:`cafebooks.sources.ledgers.saved_entries` reads) instead of the folder.
 Nothing is collected: each returns a lazy DataFrame for the caller to write
 or inspect. Range and cutoff jobs take their bounds as keyword arguments; the
 defaults are the stock reporting range and restatement cutoff.
@@ -12,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafebooks.operators import analysis, closings, periods, totals
+from cafebooks.operators import analysis, closings, periods, prices, totals
+from cafebooks.operators.periods import Span, calendar_span
 from cafebooks.sources.ledgers import CASH_KINDS, ENTRY_COLUMNS, KINDS, ledger_entries
 from cafebooks.sources.tables import read_table
 
@@ -22,6 +25,8 @@ RANGE_START = "2024-04-25 00:00:00"
 RANGE_END = "2024-05-18 00:00:00"
 # Stock cutoff for "as known at" figures and restatements.
 CUTOFF = "2025-01-01 00:00:00"
+# Date formats tried on cash-book dates that are not in ISO form.
+DATE_FORMATS = ("dd/MM/yyyy", "yyyy.MM.dd")
 
 
 # Entry columns each family of jobs reads; only these are scanned and shuffled.
@@ -30,17 +35,23 @@ BY_CATEGORY = (*MONEY, "category")
 BY_ITEM = (*MONEY, "item")
 ITEM_QUANTITY = (*MONEY, "item", "quantity")
 DATES = ("store_id", "ts")
+TOTALS = ("store_id", "amount")
 
 
-def _entries(spark, tables_dir, kinds=KINDS, where=None, as_of=None, optional=(),
-             columns=MONEY) -> DataFrame:
-    return ledger_entries(spark, tables_dir, kinds, where=where, as_of=as_of, columns=columns,
-                          optional=optional)
-
-
-def _data_range(start: str, end: str):
-    return F.col("data").between(F.lit(start).cast("timestamp_ntz"),
-                                 F.lit(end).cast("timestamp_ntz"))
+def _entries(spark, source, kinds=KINDS, during=None, as_of=None, optional=(),
+             columns=MONEY, copies=False) -> DataFrame:
+    if not isinstance(source, DataFrame):
+        where = None if during is None else during.holds(F.col("data"))
+        return ledger_entries(spark, source, kinds, where=where, as_of=as_of, columns=columns,
+                              optional=optional, copies=copies)
+    if as_of is not None:
+        raise ValueError("an entries table knows only the latest loads; give the tables folder")
+    rows = source.where(F.col("kind").isin(*kinds))
+    if during is not None:
+        rows = rows.where(during.holds(F.col("ts")))
+        if "entry_month" in source.columns:  # the table's partitions
+            rows = rows.where(during.may_hold(F.col("entry_month")))
+    return rows.select(*[c for c in ENTRY_COLUMNS if c == "kind" or c in columns])
 
 
 # --- closings -------------------------------------------------------------
@@ -71,7 +82,7 @@ def annual_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_closing(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                    end: str = RANGE_END) -> DataFrame:
-    e = _entries(spark, tables_dir, CASH_KINDS, where=_data_range(start, end))
+    e = _entries(spark, tables_dir, CASH_KINDS, during=Span(start, end, closed=True))
     return closings.period_closing(e, start, end)
 
 
@@ -98,7 +109,7 @@ def peak_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- periods and totals ---------------------------------------------------
 
 def purchase_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return periods.purchase_years(_entries(spark, tables_dir, ("purchase",), columns=DATES))
+    return periods.purchase_years(_entries(spark, tables_dir, ("purchase",), columns=DATES, copies=True))
 
 
 def week_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,15 +121,15 @@ def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_grand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.ledger_grand_totals(_entries(spark, tables_dir))
+    return totals.ledger_grand_totals(_entries(spark, tables_dir, columns=TOTALS))
 
 
 def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.spend_by_category(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
+    return totals.spend_by_category(_entries(spark, tables_dir, ("purchase",), columns=(*TOTALS, "category")))
 
 
 def spend_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.spend_by_item(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))
+    return totals.spend_by_item(_entries(spark, tables_dir, ("purchase",), columns=(*TOTALS, "item")))
 
 
 def monthly_purchases_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +178,7 @@ def monthly_ledger_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_week_purchase_mix(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                              end: str = RANGE_END) -> DataFrame:
-    e = _entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY, where=_data_range(start, end))
+    e = _entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY, during=Span(start, end, closed=True))
     return totals.period_week_purchase_mix(e, start, end)
 
 
@@ -177,12 +188,12 @@ def period_week_breakdown(spark: SparkSession, tables_dir: str, start: str = RAN
 
 
 def week_of_month_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return totals.week_of_month_index(_entries(spark, tables_dir, ("purchase",), columns=DATES))
+    return totals.week_of_month_index(_entries(spark, tables_dir, ("purchase",), columns=DATES, copies=True))
 
 
 def week_of_period_index(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
                          end: str = RANGE_END) -> DataFrame:
-    e = _entries(spark, tables_dir, ("purchase",), columns=DATES, where=_data_range(start, end))
+    e = _entries(spark, tables_dir, ("purchase",), columns=DATES, copies=True, during=Span(start, end, closed=True))
     return totals.week_of_period_index(e, start, end)
 
 
@@ -204,8 +215,9 @@ def category_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.category_share_shift(_entries(spark, tables_dir, ("purchase",), columns=BY_CATEGORY))
 
 
-def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.dashboard_series(_entries(spark, tables_dir, CASH_KINDS))
+def dashboard_series(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Each store's series of ``year``, or of its latest purchase year."""
+    return analysis.dashboard_series(_entries(spark, tables_dir, CASH_KINDS, during=calendar_span(year)))
 
 
 def network_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +234,7 @@ def store_year_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_purchase_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.missing_purchase_months(_entries(spark, tables_dir, ("purchase",), columns=DATES))
+    return analysis.missing_purchase_months(_entries(spark, tables_dir, ("purchase",), columns=DATES, copies=True))
 
 
 def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +242,19 @@ def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_distinct_items_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.approx_distinct_items(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM))
+    return analysis.approx_distinct_items(_entries(spark, tables_dir, ("purchase",), columns=BY_ITEM, copies=True))
+
+
+def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.item_price_changes(_entries(spark, tables_dir, ("purchase",), columns=ITEM_QUANTITY))
+
+
+def store_prices_vs_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.store_prices_vs_network(_entries(spark, tables_dir, ("purchase",), columns=ITEM_QUANTITY))
+
+
+def store_month_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.month_contributions(_entries(spark, tables_dir, columns=(*MONEY, "source_file", "loaded_at")))
 
 
 # --- history: restatements as of a load time ------------------------------
@@ -293,6 +317,25 @@ def sales_expenses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op(cash_entries(spark, tables_dir))
 
 
+def cash_book_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.cash import cash_book_reconciliation as op
+    from cafebooks.sources.cashbook import cash_entries
+    return op(cash_entries(spark, tables_dir), _entries(spark, tables_dir, ("purchase", "cost", "sale")))
+
+
+def cash_book_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.quality import cash_book_reload_diff as op
+    from cafebooks.sources.cashbook import CASH_REQUIRED, read_cash_book
+    earlier = read_table(spark, tables_dir, "caixa_anteriores", CASH_REQUIRED)
+    return op(read_cash_book(spark, tables_dir).select(*CASH_REQUIRED).unionByName(earlier.select(*CASH_REQUIRED)))
+
+
+def recover_cash_dates(spark: SparkSession, tables_dir: str, formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Cash-book rows without a valid date, reread with other date formats."""
+    from cafebooks.sources.cashbook import recovered_dates
+    return recovered_dates(spark, tables_dir, formats)
+
+
 # --- quality --------------------------------------------------------------
 
 def load_ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,6 +347,12 @@ def late_entries_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op(_entries(spark, tables_dir, columns=("store_id", "ts", "loaded_at")))
 
 
+def suspect_entry_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.quality import suspect_entry_dates as op
+    stores = read_table(spark, tables_dir, "lojas", ("store_id", "opened_on"))
+    return op(_entries(spark, tables_dir, columns=("store_id", "source_file", "row_num", "loaded_at", "ts")), stores)
+
+
 def ledger_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from functools import reduce
 
@@ -329,14 +378,28 @@ def item_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports --------------------------------------------------------------
 
-def annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def annual_report(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     from cafebooks.plans.reports import annual_report as report
-    return report(_entries(spark, tables_dir, CASH_KINDS))
+    return report(_entries(spark, tables_dir, CASH_KINDS, during=calendar_span(year)))
+
+
+def annual_report_lines(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """The annual cash report with its printed labels, of one year or all."""
+    from cafebooks.plans.reports import annual_report_lines as report
+    return report(_entries(spark, tables_dir, CASH_KINDS, during=calendar_span(year)))
 
 
-def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_report(spark: SparkSession, tables_dir: str, year: int | None = None,
+                   month: int | None = None) -> DataFrame:
     from cafebooks.plans.reports import monthly_report as report
-    return report(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY))
+    return report(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY, during=calendar_span(year, month)))
+
+
+def monthly_report_lines(spark: SparkSession, tables_dir: str, year: int | None = None,
+                         month: int | None = None) -> DataFrame:
+    """The monthly cash report with its printed labels, of one month, one year or all."""
+    from cafebooks.plans.reports import monthly_report_lines as report
+    return report(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY, during=calendar_span(year, month)))
 
 
 def period_report(spark: SparkSession, tables_dir: str, start: str = RANGE_START,
@@ -350,9 +413,10 @@ def profit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(_entries(spark, tables_dir, ("purchase", "cost", "sale"), optional=("sale",)))
 
 
-def monthly_purchases_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_purchases_report(spark: SparkSession, tables_dir: str, year: int | None = None,
+                             month: int | None = None) -> DataFrame:
     from cafebooks.plans.reports import monthly_purchases_report as report
-    return report(_entries(spark, tables_dir, ("purchase",),
+    return report(_entries(spark, tables_dir, ("purchase",), during=calendar_span(year, month),
                            columns=(*MONEY, "category", "item", "quantity")))
 
 
@@ -365,7 +429,7 @@ def weekly_spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.plans.reports import spend_summary_report as report
     return report(_entries(spark, tables_dir, ("purchase",),
-                           columns=(*MONEY, "category", "item")))
+                           columns=(*TOTALS, "category", "item")))
 
 
 def impute_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,6 +468,20 @@ def workbook_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbook_problems(decode_workbooks(read_uploaded_files(spark, tables_dir)))
 
 
+def post_pending_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.plans.posting import post_pending_workbooks as op
+    return op(spark, tables_dir)
+
+
+def cash_report_run(spark: SparkSession, tables_dir: str, out: str | None = None, year: int | None = None,
+                    month: int | None = None) -> DataFrame:
+    """Write every store's cash reports from one load of the ledgers; returns the
+    reports written. ``out`` defaults to a fresh folder under the shared folder."""
+    from cafebooks.plans.runs import run_cash_reports
+    from cafebooks.session import scratch_path
+    return run_cash_reports(spark, tables_dir, out or scratch_path(spark, "reports"), year, month)
+
+
 # --- incremental upkeep ---------------------------------------------------
 
 def upsert_reloaded_workbooks(spark: SparkSession, tables_dir: str,

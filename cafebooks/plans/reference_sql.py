@@ -625,3 +625,129 @@ FROM p JOIN caixa r ON r.source_file = p.source_file AND r.loaded_at = p.loaded_
   AND r.sheet = p.sheet AND r.row_num = p.row_num
 WHERE p.dt <> '' AND p.ts IS NULL
 GROUP BY ALL"""
+
+# --- prices, reconciliation, dates ------------------------------------------
+
+_PRICED = """priced AS (
+  SELECT * FROM dated WHERE kind = 'purchase' AND item IS NOT NULL AND amount > 0 AND quantity > 0
+)"""
+
+ITEM_PRICE_CHANGES_SQL = f"""{_WITH}, {_PRICED},
+m AS (
+  SELECT store_id, {_trim('item')} AS item, year, month, CAST(SUM(quantity) AS DECIMAL(28,3)) AS quantity,
+         CAST(SUM(amount) AS DECIMAL(28,2)) AS amount
+  FROM priced GROUP BY ALL
+),
+u AS (SELECT *, CAST(amount AS DOUBLE) / CAST(quantity AS DOUBLE) AS unit_price FROM m)
+SELECT u.*, u.unit_price / (SELECT arg_max(p.unit_price, p.year * 12 + p.month) FROM u p
+                            WHERE p.store_id = u.store_id AND p.item = u.item
+                              AND p.year * 12 + p.month < u.year * 12 + u.month) AS price_ratio
+FROM u"""
+
+STORE_PRICES_VS_NETWORK_SQL = f"""{_WITH}, {_PRICED},
+named AS (SELECT lower({_trim('item')}) AS item, year, store_id, quantity, amount FROM priced),
+s AS (SELECT item, year, store_id, SUM(quantity) AS quantity, SUM(amount) AS amount FROM named GROUP BY ALL),
+n AS (SELECT item, year, COUNT(DISTINCT store_id) AS stores,
+             CAST(SUM(amount) AS DOUBLE) / CAST(SUM(quantity) AS DOUBLE) AS network_price FROM named GROUP BY ALL)
+SELECT item, year, store_id, CAST(quantity AS DECIMAL(28,3)) AS quantity, CAST(amount AS DECIMAL(28,2)) AS amount,
+       CAST(amount AS DOUBLE) / CAST(quantity AS DOUBLE) AS unit_price, stores, network_price,
+       CAST(amount AS DOUBLE) / CAST(quantity AS DOUBLE) / network_price AS price_ratio
+FROM s JOIN n USING (item, year)"""
+
+SUSPECT_ENTRY_DATES_SQL = f"""{_WITH}
+SELECT kind AS ledger, source_file, row_num, e.store_id, ts,
+       CASE WHEN ts > loaded_at THEN 'after_load' ELSE 'before_opening' END AS reason
+FROM dated e LEFT JOIN lojas l ON l.store_id = e.store_id
+WHERE ts > loaded_at OR year(ts) < year(opened_on)"""
+
+STORE_MONTH_CONTRIBUTIONS_SQL = f"""{_WITH}
+SELECT kind AS ledger, source_file, store_id, year, month, max(loaded_at) AS loaded_at, COUNT(*) AS rows,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+FROM dated GROUP BY ALL"""
+
+CASH_BOOK_RECONCILIATION_SQL = f"""{_CASH}, {_entries()},
+b AS (
+  SELECT store_id, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+         COALESCE(SUM(amount) FILTER (WHERE kind = 'sale'), 0) AS bs,
+         COALESCE(SUM(amount) FILTER (WHERE kind = 'expense'), 0) AS be
+  FROM cd GROUP BY ALL
+),
+l AS (
+  SELECT store_id, year, month, COALESCE(SUM(amount) FILTER (WHERE kind = 'sale'), 0) AS ls,
+         COALESCE(SUM(amount) FILTER (WHERE kind <> 'sale'), 0) AS le
+  FROM dated WHERE kind <> 'receipt' AND store_id IN (SELECT store_id FROM b) GROUP BY ALL
+)
+SELECT store_id, year, month, CAST(bs AS DECIMAL(28,2)) AS book_sales, CAST(be AS DECIMAL(28,2)) AS book_expenses,
+       CAST(ls AS DECIMAL(28,2)) AS ledger_sales, CAST(le AS DECIMAL(28,2)) AS ledger_expenses,
+       CAST((bs - be) - (ls - le) AS DECIMAL(28,2)) AS profit_gap
+FROM b FULL JOIN l USING (store_id, year, month)"""
+
+CASH_BOOK_RELOAD_DIFF_SQL = """WITH u AS (SELECT * FROM caixa UNION SELECT * FROM caixa_anteriores),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY source_file ORDER BY loaded_at DESC) AS age FROM u),
+n AS (SELECT * FROM r WHERE age = 1),
+p AS (SELECT * FROM r WHERE age = 2),
+t AS (SELECT n.source_file, n.loaded_at AS new_load, p.loaded_at AS previous_load
+      FROM (SELECT DISTINCT source_file, loaded_at FROM n) n JOIN (SELECT DISTINCT source_file, loaded_at FROM p) p
+      USING (source_file)),
+j AS (
+  SELECT source_file, sheet, COALESCE(n.store_id, p.store_id) AS store_id, n.loaded_at IS NOT NULL AS has_new,
+         p.loaded_at IS NOT NULL AS has_old, n.data IS DISTINCT FROM p.data OR n.valor IS DISTINCT FROM p.valor AS differs
+  FROM n FULL JOIN p USING (source_file, sheet, row_num)
+)
+SELECT source_file, sheet, max(store_id) AS store_id, previous_load, new_load,
+       COUNT(*) FILTER (WHERE has_new AND NOT has_old) AS added,
+       COUNT(*) FILTER (WHERE has_old AND NOT has_new) AS removed,
+       COUNT(*) FILTER (WHERE has_old AND has_new AND differs) AS changed
+FROM j JOIN t USING (source_file) GROUP BY ALL"""
+
+RECOVER_CASH_DATES_SQL = f"""{_CASH}
+SELECT cur.source_file, cur.sheet, cur.row_num, cur.store_id, cur.loaded_at, p.kind, cur.data AS date_text,
+       CASE WHEN regexp_full_match(p.dt, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(p.dt, '%d/%m/%Y')
+            WHEN regexp_full_match(p.dt, '[0-9]{{4}}[.][0-9]{{2}}[.][0-9]{{2}}') THEN try_strptime(p.dt, '%Y.%m.%d')
+       END AS ts, p.amount
+FROM p JOIN cur USING (source_file, sheet, row_num)
+WHERE p.dt <> '' AND p.ts IS NULL"""
+
+ANNUAL_REPORT_LINES_SQL = f"""WITH c AS ({MONTHLY_COMMENTARY_SQL}), g AS ({BALANCE_GROWTH_SQL}),
+ac AS ({ANNUAL_CLOSING_SQL}), cc AS ({CLOSING_COMPOSITION_SQL}),
+m AS (SELECT g.*, c.comment, c.growth_text FROM g JOIN c USING (store_id, year, month))
+SELECT store_id, year, 'month' AS section, month, 1 AS position, 'Total Comprado' AS label, purchases AS amount,
+       CAST(NULL AS DOUBLE) AS pct, CAST(NULL AS VARCHAR) AS text FROM m
+UNION ALL SELECT store_id, year, 'month', month, 2, 'Total Custos', costs, NULL, NULL FROM m
+UNION ALL SELECT store_id, year, 'month', month, 3, 'Total Recebido', receipts, NULL, NULL FROM m
+UNION ALL SELECT store_id, year, 'month', month, 4, 'Saldo do Mês', balance, NULL, comment FROM m
+UNION ALL SELECT store_id, year, 'month', month, 5, 'Crescimento mensal', delta, growth_pct, growth_text
+FROM m WHERE delta IS NOT NULL
+UNION ALL SELECT store_id, year, 'closing', NULL, 1, 'Total Comprado', purchases, NULL, NULL FROM ac
+UNION ALL SELECT store_id, year, 'closing', NULL, 2, 'Total Custos', costs, NULL, NULL FROM ac
+UNION ALL SELECT store_id, year, 'closing', NULL, 3, 'Total Recebido', receipts, NULL, NULL FROM ac
+UNION ALL SELECT store_id, year, 'closing', NULL, 4, 'Saldo do Ano', balance, NULL, NULL FROM ac
+UNION ALL SELECT store_id, year, 'composition', NULL, list_position(['purchases', 'costs', 'receipts', 'balance'], label),
+       CASE label WHEN 'purchases' THEN 'Comprado' WHEN 'costs' THEN 'Custos' WHEN 'receipts' THEN 'Recebido'
+                  ELSE 'Saldo' END, value, pct, NULL FROM cc"""
+
+MONTHLY_REPORT_LINES_SQL = f"""{_WITH}, mc AS ({MONTHLY_CLOSING_SQL}), wi AS ({WEEK_OF_MONTH_INDEX_SQL}),
+l AS (
+  SELECT e.store_id, e.year, e.month,
+         CASE kind WHEN 'purchase' THEN 'purchases' WHEN 'cost' THEN 'costs' ELSE 'receipts' END AS section,
+         CASE kind WHEN 'purchase' THEN wi.week_index END AS week, category AS label,
+         CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount
+  FROM dated e JOIN mc ON mc.store_id = e.store_id AND mc.year = e.year AND mc.month = e.month
+  LEFT JOIN wi ON wi.store_id = e.store_id AND wi.year = e.year AND wi.month = e.month AND wi.iso_week = week(e.d)
+  WHERE kind <> 'sale' AND category IS NOT NULL GROUP BY ALL
+),
+s AS (SELECT *, SUM(amount) OVER (PARTITION BY store_id, year, month, section, week) AS whole FROM l)
+SELECT store_id, year, month, section, week,
+       CAST(row_number() OVER (PARTITION BY store_id, year, month, section, week
+                               ORDER BY CASE WHEN whole < 0 THEN amount ELSE -amount END, label) AS INTEGER) AS position,
+       label, amount, CAST(amount AS DOUBLE) / NULLIF(CAST(whole AS DOUBLE), 0) * 100 AS pct FROM s
+UNION ALL SELECT store_id, year, month, 'closing', NULL, 1, 'Total Comprado', purchases, NULL FROM mc
+UNION ALL SELECT store_id, year, month, 'closing', NULL, 2, 'Total Custos', costs, NULL FROM mc
+UNION ALL SELECT store_id, year, month, 'closing', NULL, 3, 'Total Recebido', receipts, NULL FROM mc
+UNION ALL SELECT store_id, year, month, 'closing', NULL, 4, 'Saldo do Fechamento', balance, NULL FROM mc"""
+
+CASH_REPORT_RUN_SQL = f"""WITH ac AS ({ANNUAL_CLOSING_SQL}), mc AS ({MONTHLY_CLOSING_SQL})
+SELECT store_id, 'annual' AS report, year, CAST(NULL AS INTEGER) AS month, 'relatorio_anual_' || year AS name,
+       purchases, costs, receipts, balance FROM ac
+UNION ALL
+SELECT store_id, 'monthly', year, month, 'relatorio_' || year || '_' || month, purchases, costs, receipts, balance FROM mc"""

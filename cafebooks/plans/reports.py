@@ -30,7 +30,8 @@ from cafebooks.functions import calendar as cal
 from cafebooks.functions.formatting import balance_comment, format_brl, growth_line
 from cafebooks.functions.numeric import MONEY_SUM, QUANTITY_SUM, pct, total, total_quantity
 from cafebooks.functions.text import strip_ws
-from cafebooks.operators import analysis, closings, totals
+from cafebooks.operators import closings, totals
+from cafebooks.operators.periods import dated
 
 LINE_COLUMNS = ("store_id", "year", "month", "week_start", "week_end", "iso_week",
                 "week_index", "section", "position", "label", "quantity", "amount", "pct",
@@ -131,6 +132,72 @@ def monthly_report(e: DataFrame) -> DataFrame:
     return _stack([week_lines, cost_lines, receipt_lines, closing], keys)
 
 
+# --- cash reports as printed lines -----------------------------------------
+
+def _printed(df: DataFrame, keys: list[str], lines: list[dict]) -> DataFrame:
+    """One row per line of each row of ``df``. A line names its section, position,
+    label, amount and, if it has them, pct, text and the condition ``when``."""
+    def line(x: dict) -> Column:
+        fields = {"section": F.lit(x["section"]), "position": F.lit(x["position"]), "label": F.lit(x["label"]),
+                  "amount": F.col(x["amount"]), "pct": x.get("pct", F.lit(None)), "text": x.get("text", F.lit(None))}
+        row = F.struct(*[c.cast(_LINE_TYPES[k]).alias(k) for k, c in fields.items()])
+        return F.when(x["when"], row) if "when" in x else row
+
+    printed = F.explode(F.array_compact(F.array(*map(line, lines)))).alias("_line")
+    return df.select(*keys, printed).select(*keys, "_line.*")
+
+
+def _closing_section(balance: str) -> list[dict]:
+    return [{"section": "closing", "position": i, "label": label, "amount": amount} for i, (label, amount) in enumerate(
+        [("Total Comprado", "purchases"), ("Total Custos", "costs"), ("Total Recebido", "receipts"), (balance, "balance")], 1)]
+
+
+def annual_report_lines(e: DataFrame) -> DataFrame:
+    """Per store and year with purchases: each month's figures with commentary and
+    growth, the year's closing and its composition, all from one monthly aggregate."""
+    monthly = closings.balance_growth(closings.monthly_balance(e))
+    month = [{**x, "section": "month"} for x in _closing_section("Saldo do Mês")]
+    month[3]["text"] = balance_comment("month", "balance")
+    month.append({"section": "month", "position": 5, "label": "Crescimento mensal", "amount": "delta",
+                  "pct": F.col("growth_pct"), "text": growth_line("delta", "growth_pct"), "when": F.col("delta").isNotNull()})
+    year = (closings.annual_from_monthly(monthly).withColumn("month", F.lit(None).cast("int"))
+            .withColumn("_size", F.abs("balance"))
+            .withColumn("_whole", F.col("purchases") + F.col("costs") + F.col("receipts") + F.col("_size")))
+    composition = [{"section": "composition", "position": i, "label": label, "amount": amount, "pct": pct(amount, "_whole"),
+                    "when": F.col("_whole") != 0} for i, (label, amount) in enumerate(
+        [("Comprado", "purchases"), ("Custos", "costs"), ("Recebido", "receipts"), ("Saldo", "_size")], 1)]
+    keys = ["store_id", "year", "month"]
+    lines = _printed(monthly, keys, month).unionByName(_printed(year, keys, _closing_section("Saldo do Ano") + composition))
+    return lines.select("store_id", "year", "section", "month", "position", "label", "amount", "pct", "text")
+
+
+def monthly_report_lines(e: DataFrame) -> DataFrame:
+    """Per store and purchase month: each week's purchases by category, the month's
+    costs by type and receipts by source, and the closing.
+
+    Entries are aggregated once, to label and week; everything else works on those
+    sums. A mix is ranked from its largest amount down, or from its lowest up if it
+    sums to less than zero.
+    """
+    kind, keys = F.col("kind"), ["store_id", "year", "month"]
+    sums = (dated(e).groupBy(*keys, "kind", F.when(kind == "purchase", cal.iso_week("ts")).alias("iso_week"), "category")
+            .agg(total("amount").alias("amount")))
+    month = Window.partitionBy(*keys)
+    mix = Window.partitionBy(*keys, "kind", "iso_week")
+    named = F.col("category").isNotNull()
+    sums = (sums.withColumn("_bought", F.count(F.when(kind == "purchase", 1)).over(month)).where("_bought > 0")
+            .withColumn("week", F.when(kind == "purchase", F.dense_rank().over(
+                Window.partitionBy(*keys, "kind").orderBy("iso_week"))))
+            .withColumn("_whole", F.sum(F.when(named, F.col("amount"))).over(mix)))
+    by_size = F.when(F.col("_whole") < 0, F.col("amount")).otherwise(-F.col("amount"))
+    section = F.when(kind == "purchase", "purchases").when(kind == "cost", "costs").otherwise("receipts")
+    lines = sums.where(named).select(
+        *keys, section.alias("section"), "week", F.row_number().over(mix.orderBy(by_size, "category")).alias("position"),
+        F.col("category").alias("label"), "amount", pct("amount", "_whole").alias("pct"))
+    closing = _printed(closings.monthly_closing(e), keys, _closing_section("Saldo do Fechamento"))
+    return lines.unionByName(closing.drop("text").withColumn("week", F.lit(None).cast("int")))
+
+
 # --- date-range report ----------------------------------------------------
 
 def period_report(e: DataFrame, start: str, end: str) -> DataFrame:
@@ -252,9 +319,11 @@ def _sections(df: DataFrame, keys: list[str], sets: dict[str, list[str]],
 
     ``sets`` maps a section name to the extra columns it groups by (beyond
     ``keys``); the result has a ``section`` column and the union of columns,
-    null where a column is not grouped. Raw rows are read and shuffled once.
+    null where a column is not grouped. Rows are first summed up to the finest
+    groups, so only those are expanded; ``aggs`` are sums named as their columns.
     """
     extra = sorted({c for cols in sets.values() for c in cols})
+    df = df.groupBy(*keys, *extra).agg(*aggs)
     grouped = df.groupingSets([[*keys, *cols] for cols in sets.values()], *keys, *extra)
     out = grouped.agg(*aggs, F.grouping_id().alias("_gid"))
     # grouping_id sets one bit per column not grouped, first column highest.

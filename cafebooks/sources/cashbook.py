@@ -7,6 +7,8 @@ and are never stacked with it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,16 @@ def cash_date_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.where(F.col("_date_state") == "bad").select(
         "store_id", "source_file", "sheet", "row_num", "loaded_at",
         F.col("_data_text").alias("data"), F.col("_amount_text").alias("valor"))
+
+
+def recovered_dates(spark: SparkSession, tables_dir: str, formats: Iterable[str]) -> DataFrame:
+    """Current rows without a valid date, reread with ``formats`` in order.
+
+    The first format that the whole trimmed text fits gives ``ts`` (midnight); it
+    stays null where none gives a real date.
+    """
+    c = conform_cash(current_cash_rows(read_cash_book(spark, tables_dir)))
+    text = strip_ws("_data_text")
+    return c.where((F.col("_date_state") == "bad") & F.col("kind").isNotNull()).select(
+        "source_file", "sheet", "row_num", "store_id", "loaded_at", "kind", F.col("_data_text").alias("date_text"),
+        F.coalesce(*[parse_stripped_date(text, f) for f in formats]).alias("ts"), "amount")

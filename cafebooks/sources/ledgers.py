@@ -98,7 +98,7 @@ def latest_loads(raw: DataFrame, file_key: Iterable[str] = ("source_file",)) ->
 def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
                  file_key: Iterable[str] = ("source_file",),
                  row_key: Iterable[str] = LOAD_KEY,
-                 columns: Iterable[str] | None = None) -> DataFrame:
+                 columns: Iterable[str] | None = None, copies: bool = False) -> DataFrame:
     """Rows of each workbook's latest load, exact copies once.
 
     ``as_of`` (a timestamp literal) keeps only loads that had landed by then,
@@ -106,7 +106,8 @@ def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
     returned rows (for example to a date range) without changing which load
     is the latest. ``columns`` limits the payload carried along with the row
     key; copies are exact, so a distinct over key and payload removes them
-    with a hash aggregate and only the needed columns are shuffled.
+    with a hash aggregate and only the needed columns are shuffled. With
+    ``copies`` they stay, which saves that shuffle where they make no difference.
     """
     if as_of is not None:
         raw = raw.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
@@ -115,8 +116,8 @@ def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
     rows = raw if where is None else raw.where(where)
     key = list(row_key)
     payload = [c for c in (raw.columns if columns is None else columns) if c not in key]
-    return (rows.select(*key, *payload).distinct()
-            .join(loads, keys + ["loaded_at"], "left_semi"))
+    rows = rows.select(*key, *payload)
+    return (rows if copies else rows.distinct()).join(loads, keys + ["loaded_at"], "left_semi")
 
 
 def rows_now_and_then(raw: DataFrame, cutoff, columns: Iterable[str]) -> DataFrame:
@@ -175,7 +176,7 @@ def conform_ledger(rows: DataFrame, kind: str,
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
                    where: Column | None = None, as_of=None,
                    columns: Iterable[str] = ENTRY_COLUMNS,
-                   optional: Iterable[str] = ()) -> DataFrame:
+                   optional: Iterable[str] = (), copies: bool = False) -> DataFrame:
     """Current rows of the chosen ledgers as one ``entries`` DataFrame.
 
     ``where`` is a condition on the raw columns shared by all ledgers (such as
@@ -183,6 +184,7 @@ def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] =
     the caller uses, so that only those are read and shuffled. An absent table
     fails, unless its ledger is in ``optional``: then it contributes no rows (a
     business without a sales sheet has zero sales). A missing column always fails.
+    ``copies`` keeps exact copies, for results that they do not change.
     """
     cols = list(columns)
     parts = []
@@ -196,11 +198,16 @@ def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] =
                 raise
             parts.append(optional_ledger(spark, cols))
             continue
-        cur = current_rows(raw, where, as_of, columns=raw_cols)
+        cur = current_rows(raw, where, as_of, columns=raw_cols, copies=copies)
         parts.append(conform_ledger(cur, k, cols))
     return stack_ledgers(*parts)
 
 
+def saved_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries table written by :func:`cafebooks.sources.sinks.write_entries`."""
+    return spark.read.schema(f"{ENTRY_SCHEMA}, entry_month string").parquet(path)
+
+
 def optional_ledger(spark: SparkSession, columns: Iterable[str] = ENTRY_COLUMNS) -> DataFrame:
     """An empty ledger in the entries shape, standing in for an absent one."""
     wanted = [c for c in ENTRY_COLUMNS if c == "kind" or c in set(columns)]

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafebooks.functions.text import WHITE_SPACE_CHARS, strip_ws
+from cafebooks.functions.text import WHITE_SPACE_CHARS, amount_state, strip_ws
 from cafebooks.operators.ranking import positions
 from cafebooks.sources.tables import read_table
 
@@ -338,15 +338,18 @@ def to_raw_ledgers(rows: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
     """Decoded rows in the shape of the raw ledger tables, ready to append.
 
     The store comes from the 'loja_<id>' folder of the path and the load time
-    from the file's modification time; amounts keep the text of their cells.
+    from the file's modification time; rows of files that name no store have a null
+    store. Amounts keep the text of their cells, but for numbers stored with an
+    exponent, which are written out.
     """
     meta = files.select(F.col("path").alias("source_file"),
                         F.col("modified_at").cast("timestamp_ntz").alias("loaded_at"),
-                        F.regexp_extract("path", r"loja_([0-9]+)", 1).cast("bigint")
-                        .alias("store_id"))
+                        F.regexp_extract("path", r"loja_([0-9]+)", 1).try_cast("bigint")
+                        .alias("store_id")).distinct()
     r = rows.join(meta, "source_file")
     base = ["source_file", "row_num", "store_id", F.col("ts").alias("data")]
-    amount_text = F.col("amount_text")
+    amount_text = F.when(F.col("amount").isNull() | (amount_state("amount_text") == "ok"), F.col("amount_text")
+                         ).otherwise(F.col("amount").cast("string"))
     return {
         "compras": r.where(F.col("ledger") == "purchase").select(
             *base, F.col("category").alias("tipo"), F.col("item").alias("itens"),
