@@ -53,6 +53,9 @@ CASES = {
         (2023, 4, 15, "Milk", 0, 0), (2025, 1, 2, " Milk ", 5, 50), (2025, 1, 2, "Bread", 15, 150), (2025, 1, 2, "Milk", 10, 100),
         (2025, 1, 3, "Napkins", 1, 100), (2025, 4, 17, "Bread", 2, 200), (2025, 4, 18, "Pão ↪", 1, 40),
         (2025, 12, 1, "Bread", 1, 30), (2025, 12, 49, "Milk", 1, 10)]),
+    "state_monthly_balance": ({}, "state year month balance stores", [
+        ("SP", 2023, 4, 0, 1), ("SP", 2024, 6, -500, 1), ("SP", 2025, 1, 0, 1), ("SP", 2025, 3, -500, 1),
+        ("SP", 2025, 4, 1234.5, 1), ("SP", 2025, 12, 60, 1)]),
     "item_spelling_variants": ({}, "norm spellings rows", [("milk", [" Milk ", "Milk"], 4)]),
 }
 
