@@ -28,6 +28,8 @@ _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder=
 _LANES = np.arange(8) * 256
 # Groups up to this size are compared in step; larger ones are searched cluster by cluster.
 _DENSE = 64
+# Groups over this size are split by longer keys, until keys of this many blocks leave few enough values.
+_CROWDED, _MOST_BLOCKS = 1 << 15, 12
 
 
 def fingerprint(text: bytes, words_each: int) -> int:
@@ -112,13 +114,14 @@ def _links(group: np.ndarray, prints: np.ndarray, bits: int) -> Iterator[tuple[n
         step += 1
 
 
-def linked(prints: DataFrame, max_bits: int, blocks: int = 6) -> DataFrame:
+def linked(prints: DataFrame, max_bits: int, blocks: int = 6, crowded: int = _CROWDED) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits``.
 
     ``prints`` has one long column of distinct fingerprints. Of ``blocks`` blocks
     of bits two close fingerprints share at least ``blocks - max_bits``; they meet
     under each choice of that many. More blocks give longer, more selective keys
-    at the price of more copies of each fingerprint; eight suit billions.
+    at the price of more copies of each fingerprint; eight suit billions. Members of
+    a group of over ``crowded`` are not compared there but searched again with more blocks.
     """
     edges = np.linspace(0, 64, blocks + 1).astype(int)
     parts = [((1 << int(b - a)) - 1) << int(a) for a, b in zip(edges, edges[1:])]
@@ -133,19 +136,31 @@ def linked(prints: DataFrame, max_bits: int, blocks: int = 6) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-        keys, prints = np.empty(0, np.int64), np.empty(0, np.int64)
+        def put_off(prints: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(prints), pa.nulls(len(prints), pa.int64())], ["a", "b"])
+
+        keys, prints, full = np.empty(0, np.int64), np.empty(0, np.int64), None
         for batch in batches:
-            keys = np.concatenate([keys, batch.column("key").to_numpy()])
-            prints = np.concatenate([prints, batch.column("print").to_numpy()])
+            new, more = batch.column("key").to_numpy(), batch.column("print").to_numpy()
+            if full is not None:
+                rest = int(np.searchsorted(new, full, "right"))
+                yield put_off(more[:rest])
+                new, more = new[rest:], more[rest:]
+            keys, prints = np.concatenate([keys, new]), np.concatenate([prints, more])
             whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last group may go on
             yield from links(keys[:whole], prints[:whole])
             keys, prints = keys[whole:], prints[whole:]
+            if len(keys) > crowded and blocks < _MOST_BLOCKS:
+                yield put_off(prints)
+                keys, prints, full = keys[:0], prints[:0], keys[0]
         yield from links(keys, prints)
 
-    keyed = prints.toDF("print").select("print", F.explode(F.array(
-        *[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])).alias("key"))
-    return (keyed.repartition("key").sortWithinPartitions("key").select("key", "print")
-            .mapInArrow(run, "a long, b long"))
+    keyed = (prints.toDF("print").select("print", F.explode(F.lit(masks)).alias("mask"))
+             .select(F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask"))).alias("key"), "print"))
+    found = freeze(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long"))
+    left = found.where("b is null").select("a").distinct()
+    links = found.where("b is not null")
+    return links if left.isEmpty() else links.union(linked(freeze(left), max_bits, blocks + 2, crowded))
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = 4, blocks: int = 6) -> DataFrame:
@@ -174,12 +189,18 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = 4, blo
 def keep_one_each(docs: DataFrame, words_each: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, columns unchanged.
 
-    The document with the smallest id stays. Rows alike in id and text are one
-    document and stay together.
+    The document with the smallest id stays. Of rows alike in id and text, one stays.
     """
     groups = near_duplicates(docs, words_each, max_bits)
     gone = freeze(groups.where("row_key <> component_key").select(F.col("row_key").alias("_gone")).distinct())
-    return docs.join(small_side(gone, 8), row_key() == F.col("_gone"), "left_anti")
+    kept = docs.join(small_side(gone, 8), row_key() == F.col("_gone"), "left_anti")
+    again = freeze(groups.where("row_key = component_key").groupBy(F.col("row_key").alias("_again"))
+                   .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_again"))
+    if again.isEmpty():
+        return kept
+    repeated = small_side(again, 8)
+    return kept.join(repeated, row_key() == F.col("_again"), "left_anti").union(
+        kept.join(repeated, row_key() == F.col("_again")).dropDuplicates(["_again"]).drop("_again"))
 
 
 def fingerprint_groups(docs: DataFrame) -> DataFrame:
