@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from cafebooks.llm.common import freeze, row_key, small_side
+from cafebooks.llm.common import freeze, small_side
 
 # Bits of the filter for each row, and at most (32 MB, the size that is broadcast).
 BITS_PER_ROW, MOST_BITS = 16, 1 << 28
@@ -84,14 +84,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: doc_id, keep_id (the smallest doc_id of
     the group), group_size, kept and text_sha256. Null texts count as empty. Null
-    ids rank last. Rows alike in id and text are one document: each counts in
-    group_size and they are kept or dropped together. Other columns are ignored.
+    ids rank last. Exactly one row of a group is kept, also where several share
+    the smallest id. Other columns are ignored.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"),
+    rows = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"),
                        F.unhex(F.sha2(text, 256)).alias("sha"))
     flagged = freeze(possibly_repeated(freeze(rows.withColumn("h", F.xxhash64("sha")))))
-    me = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    me = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     groups = freeze(flagged.where("again").groupBy("sha")
                     .agg(F.min(me).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     compared = flagged.where("again").join(small_side(groups, 80), "sha", "left")
@@ -101,5 +101,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("row_key") == F.col("head.row_key"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("row") == F.col("head.row"), F.lit(True)).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"))
