@@ -86,11 +86,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def in_slices(batches: Iterator[pa.RecordBatch], name: str, most: int = 1 << 20
               ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``name`` values hold about ``most``
-    bytes, one row at least, so that work arrays stay small."""
+    bytes, one row at least, so that work arrays stay small. Every row counts 64
+    bytes more, so a run has at most ``most`` / 64 rows."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch.column(name)).to_numpy(zero_copy_only=False)
-            part = np.cumsum(sizes.astype(np.int64)) // most
+            part = np.cumsum(sizes.astype(np.int64) + 64) // most
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield batch.slice(start, end - start)

@@ -59,7 +59,7 @@ class Vocabulary:
 def vocabulary(rows: DataFrame, parts: int, least: int) -> Vocabulary:
     """Words that occur ``least`` times or more, rarer ones left out as the corpus grows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in slices(batches):
+        for _, words, _ in slices(batches, copies=True):
             words, n = np.unique(words, return_counts=True)
             yield from pack((words % np.uint64(parts)).astype(np.int64), parts, word=words, n=n)
 
@@ -112,7 +112,7 @@ def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
     occur fewer than ``least`` times are not in the tables, so that a text does not
     vouch for itself; neither are bigrams with such a word. The first word of a
     text scores its frequency. Texts without words, null included, score 0 and
-    have a null mean. Rows alike in id and text are one document with one row.
+    have a null mean. Rows alike in id and text get one row; the model counts each.
     Other columns are ignored.
     """
     spark, rows = docs.sparkSession, raw_rows(docs)
@@ -120,7 +120,7 @@ def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
     known = spark.sparkContext.broadcast(vocabulary(rows, parts, least))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for ids, words, bounds in slices(batches):
+        for ids, words, bounds in slices(batches, copies=True):
             yield ids, known.value.numbers(words), np.repeat(np.arange(len(ids)), np.diff(bounds))
 
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
