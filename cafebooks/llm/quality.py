@@ -145,7 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
 
     found = (docs.select(F.col("doc_id").cast("long"), raw_text().alias("raw"))
              .join(F.broadcast(chosen.select(F.col("doc_id").cast("long"), F.col("quality").cast("long"))), "doc_id")
-             .mapInArrow(encode, "doc_id long, quality long, features binary").collect())
+             .mapInArrow(encode, "doc_id long, quality long, features binary")
+             .groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect())  # one row per label
     if not found:
         return None
     found.sort(key=lambda r: (r.doc_id, r.features))
