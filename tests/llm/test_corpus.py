@@ -71,7 +71,7 @@ def test_near_duplicates_match_all_pairs(docs, empty, rows):
     assert all((math.inf if r.component_id is None else r.component_id) == first[group[int(r.fingerprint, 16)]] for r in got)
     kept = near_dedup.keep_one_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {r.component_id for r in got}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({r.component_id for r in got})
     assert near_dedup.fingerprint_groups(empty).count() == near_dedup.keep_one_each(empty).count() == 0
 
 
@@ -83,6 +83,28 @@ def test_links_inside_large_groups():
     assert len(links) == len(prints) - 3 and all((int(a) ^ int(b)).bit_count() <= 4 for a, b in links)
 
 
+def test_crowded_groups_are_searched_with_longer_keys(spark):
+    draw = np.random.default_rng(2)
+    flips = np.uint64(1) << draw.integers(0, 63, (400, 3)).astype(np.uint64)
+    prints = np.unique(np.bitwise_xor.reduce(flips, axis=1) ^ draw.choice([5, (1 << 40) - 1], 400).astype(np.uint64))
+    table = spark.createDataFrame([(int(p),) for p in prints], "print bigint")
+
+    def groups(crowded):
+        found = connected_components(near_dedup.linked(table, 4, crowded=crowded)).collect()
+        members = {}
+        for r in found:
+            members.setdefault(r.root, set()).add(r.node)
+        return sorted(map(sorted, members.values()))
+
+    whole, batch_rows = groups(1 << 15), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "16")  # groups go on over several batches
+    try:
+        assert groups(20) == whole and len(whole) > 1
+    finally:
+        spark.conf.set(batch_rows, before)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901), (5, 5)], "a bigint, b bigint")
     got = connected_components(edges).groupBy("root").count().collect()
@@ -96,7 +118,8 @@ def test_exact_duplicates(docs, empty, rows):
     assert len(got) == len(rows)
     for r in got:
         keep = min((i for i in sha if sha[i] == sha[r.doc_id] and i is not None), default=None)
-        assert (r.text_sha256, r.keep_id, r.group_size, r.kept) == (sha[r.doc_id], keep, size[r.text_sha256], keep == r.doc_id)
+        assert (r.text_sha256, r.keep_id, r.group_size) == (sha[r.doc_id], keep, size[r.text_sha256])
+    assert Counter((r.doc_id, r.text_sha256) for r in got if r.kept) == Counter({(r.keep_id, r.text_sha256) for r in got})
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
@@ -143,11 +166,10 @@ def test_repeated_passages(docs, empty, rows):
 
 def test_language_model_scores(docs, empty, rows):
     texts = {r[:2] for r in rows}
-    words = Counter(w for _, t in texts for w in _words(t))
-    pairs = Counter(p for _, t in texts for p in zip(_words(t), _words(t)[1:]))
+    words = Counter(w for _, t, *_ in rows for w in _words(t))
+    pairs = Counter(p for _, t, *_ in rows for p in zip(_words(t), _words(t)[1:]))
     total, known = sum(words.values()), {w: n for w, n in words.items() if n > 1}
-    # The repeated row may be counted once or twice, by whether its copies meet in one slice: leave it out.
-    got = ngram_lm.corpus_scores(docs.dropDuplicates(["doc_id", "text"]).coalesce(1)).collect()
+    got = ngram_lm.corpus_scores(docs).collect()
     assert len(got) == len(texts)
     by_id = dict(texts)
     for r in got:
