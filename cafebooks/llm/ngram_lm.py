@@ -5,6 +5,10 @@ the word before, or, where the bigram is not in the table, a fixed share of its
 frequency. Bigrams are dealt to partitions by hash; each
 partition counts its own, looks up the occurrences in that table and adds up each
 document's part of the score.
+
+Common words have short numbers that every task knows. Every occurrence of another
+word goes, with the words beside it, to the partition of that word, which counts the
+word and its bigrams. Both ways give the same scores.
 """
 
 from __future__ import annotations
@@ -20,24 +24,25 @@ from pyspark.sql import functions as F
 from cafebooks.llm.common import freeze
 from cafebooks.llm.words import mix, pack, parts_for, raw_rows, slices
 
-# The vocabulary holds at most this many words: those with a larger share of all words than its inverse.
+# At most this many words are numbered: those with a larger share of all words than its inverse.
 MOST_WORDS = 1 << 22
 BACKOFF = 0.4
 # At most this many words have a larger share than its inverse. Bigrams of two such
 # words are counted in a table of fixed size, the others have no large share and are shuffled.
 _FREQUENT = 256
 _BITS = 23
+# Marks a word without a number, known by its hash. Words travel as 48 bits.
+_UNNUMBERED = 1 << 47
 # Scores are added up as whole millionths, so that their order has no effect.
 _UNIT = 1_000_000
 
 
 class Vocabulary:
-    """The corpus's words with their counts. Words outside it have number 0."""
+    """The numbered words with their counts. All others have number 0."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
         order = np.argsort(words)
         self.words, self.total = words[order], total
-        # A rare word counts as one occurrence.
         self.counts = np.concatenate([[1], counts[order]])
         self.frequent = np.flatnonzero(self.counts * _FREQUENT > total)
         self.rank = np.full(len(self.counts), -1)
@@ -55,9 +60,36 @@ class Vocabulary:
         seen, backed = n / self.counts[first], BACKOFF * self.counts[second] / self.total
         return np.rint(np.log(np.where(n >= least, seen, backed)) * _UNIT).astype(np.int64)
 
+    def unnumbered_scores(self, word: np.ndarray, before: np.ndarray, after: np.ndarray, least: int) -> np.ndarray:
+        """The same for occurrences of words without a number: their part in the
+        bigrams with the words ``before`` and ``after``, which are 0 at a text's ends.
+
+        All occurrences of a word must be there. Of a bigram of two such words, each
+        adds what needs its own count: the first the score of a bigram in the table,
+        the second that of one outside.
+        """
+        _, kind, times = np.unique(word, return_inverse=True, return_counts=True)
+        own = np.where(times >= least, times, 1)[kind]  # a rare word counts as one occurrence
+        n_before, n_after = _times(kind, before), _times(kind, after)
+        count_before, count_after = (self.counts[np.where(w < _UNNUMBERED, w, 0)] for w in (before, after))
+        as_second = np.where(n_before < least, BACKOFF * own / self.total,
+                             np.where(before < _UNNUMBERED, n_before / count_before, 1))
+        as_first = np.where(n_after >= least, n_after / own,
+                            np.where(after < _UNNUMBERED, BACKOFF * count_after / self.total, 1))
+        return sum(np.rint(np.log(x) * _UNIT).astype(np.int64) for x in (
+            np.where(before == 0, own / self.total, as_second), np.where(after == 0, 1, as_first)))
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How often each row's pair of numbers occurs."""
+    kinds, b = np.unique(b, return_inverse=True)
+    _, pair, n = np.unique(a * len(kinds) + b, return_inverse=True, return_counts=True)
+    return n[pair]
+
 
 def vocabulary(rows: DataFrame, parts: int, least: int) -> Vocabulary:
-    """Words that occur ``least`` times or more, rarer ones left out as the corpus grows."""
+    """The words to number: of those that occur ``least`` times or more, the MOST_WORDS
+    commonest at most."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, _ in slices(batches, copies=True):
             words, n = np.unique(words, return_counts=True)
@@ -121,12 +153,12 @@ def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for ids, words, bounds in slices(batches, copies=True):
-            yield ids, known.value.numbers(words), np.repeat(np.arange(len(ids)), np.diff(bounds))
+            yield ids, words, known.value.numbers(words), np.repeat(np.arange(len(ids)), np.diff(bounds))
 
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, size = known.value.rank, len(known.value.frequent)
         table = np.zeros(size * size, np.int64)
-        for _, words, doc in encoded(batches):
+        for _, _, words, doc in encoded(batches):
             _, first, second = _bigrams(rank[words], doc)
             both = (first >= 0) & (second >= 0)
             table += np.bincount(first[both] * size + second[both], minlength=len(table))
@@ -139,49 +171,60 @@ def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = known.value
-        for ids, words, doc in encoded(batches):
-            # First words, bigrams of frequent words and those outside the table are scored here.
+        for ids, hashes, words, doc in encoded(batches):
+            # Numbered first words and bigrams of frequent words are scored here.
             score = np.zeros(len(ids), np.int64)
             start = np.flatnonzero(np.diff(doc, prepend=-1))
+            start = start[words[start] > 0]
             score[doc[start]] = np.rint(np.log(model.counts[words[start]] / max(1, model.total)) * _UNIT)
             own, first, second = _bigrams(words, doc)
             a, b = model.rank[first], model.rank[second]
-            both, rare = (a >= 0) & (b >= 0), (first == 0) | (second == 0)
-            n = np.zeros(len(own), np.int64)
-            n[both] = frequent.value[a[both] * len(model.frequent) + b[both]]
-            here = both | rare
-            np.add.at(score, own[here], model.scores(first[here], second[here], n[here], least))
+            here, away = (a >= 0) & (b >= 0), (first > 0) & (second > 0)
+            away &= ~here
+            n = frequent.value[a[here] * len(model.frequent) + b[here]]
+            np.add.at(score, own[here], model.scores(first[here], second[here], n, least))
             slice_id = xxhash.xxh64_intdigest(ids.tobytes()) >> 1
-            pair = (first << _BITS | second)[~here].astype(np.uint64)
-            for batch in pack((mix(pair) % np.uint64(parts)).astype(np.int64), parts,
-                              doc=own[~here].astype(np.uint16), pair=pair.view(np.uint16).reshape(-1, 4)[:, :3]):
-                yield _rows(batch.column("part"), slice_id, batch.column("doc"), batch.column("pair"))
+            pair = (first << _BITS | second)[away].astype(np.uint64)
+            # Words without a number, each with its neighbours.
+            rare, next_to = np.flatnonzero(words == 0), np.zeros((2, len(words)), np.int64)
+            code = np.where(words > 0, words, (hashes >> np.uint64(17)).astype(np.int64) | _UNNUMBERED)
+            inside = np.flatnonzero(np.diff(doc) == 0)
+            next_to[0, inside + 1], next_to[1, inside] = code[inside], code[inside + 1]
+            around = np.stack([(hashes[rare] >> np.uint64(16)).astype(np.int64), *next_to[:, rare]], axis=1)
+            for part, of, values in ((mix(pair), own[away], pair.reshape(-1, 1)), (hashes[rare], doc[rare], around)):
+                short = values.view(np.uint16).reshape(*values.shape, 4)[:, :, :3]
+                for batch in pack((part % np.uint64(parts)).astype(np.int64), parts, doc=of.astype(np.uint16), value=short):
+                    yield _rows(batch.column("part"), slice_id, batch.column("doc"), batch.column("value"))
             settled = np.column_stack([ids, np.ones(len(ids), np.int64), np.bincount(doc, minlength=len(ids)), score])
             yield _rows([slice_id % parts], slice_id, [b""], [settled.tobytes()])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score this partition's bigrams; each slice's sums go to the slice's own partition."""
-        slice_ids, docs, pairs = [], [], []
+        """Score this partition's bigrams and words; each slice's sums go to the slice's own partition."""
+        found = {1: [], 3: []}  # by numbers an entry: bigrams, and words with their neighbours
         for batch in batches:
-            for part, slice_id, doc, pair in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, slice_id, doc, value in zip(*(c.to_pylist() for c in batch.columns)):
                 if doc:
-                    slice_ids.append(slice_id)
-                    docs.append(np.frombuffer(doc, np.uint16))
-                    pairs.append(np.frombuffer(pair, np.uint16).reshape(-1, 3))
+                    doc = np.frombuffer(doc, np.uint16)
+                    value = np.frombuffer(value, np.uint16).reshape(len(doc), -1, 3)
+                    found[value.shape[1]].append((slice_id, doc, value))
                 else:
-                    yield _rows([part], slice_id, [doc], [pair])
-        if not docs:
-            return
-        packed = np.concatenate(pairs).astype(np.int64)
-        table, pair, n = np.unique(packed[:, 0] | packed[:, 1] << 16 | packed[:, 2] << 32,
-                                   return_inverse=True, return_counts=True)
-        score = known.value.scores(table >> _BITS, table & (1 << _BITS) - 1, n, least)[pair]
-        at = 0
-        for slice_id, doc in zip(slice_ids, docs):  # a slice's bigrams are in the order of its documents
-            first = np.flatnonzero(np.diff(doc.astype(np.int64), prepend=-1))
-            sums = np.add.reduceat(score[at:at + len(doc)], first)
-            at += len(doc)
-            yield _rows([slice_id % parts], slice_id, [doc[first].tobytes()], [sums.tobytes()])
+                    yield _rows([part], slice_id, [doc], [value])
+        for width, entries in found.items():
+            if not entries:
+                continue
+            packed = np.concatenate([value for *_, value in entries]).astype(np.int64)
+            packed = packed[..., 0] | packed[..., 1] << 16 | packed[..., 2] << 32
+            if width == 1:
+                table, pair, n = np.unique(packed[:, 0], return_inverse=True, return_counts=True)
+                score = known.value.scores(table >> _BITS, table & (1 << _BITS) - 1, n, least)[pair]
+            else:
+                score = known.value.unnumbered_scores(*packed.T, least)
+            at = 0
+            for slice_id, doc, _ in entries:  # a slice's entries are in the order of its documents
+                first = np.flatnonzero(np.diff(doc.astype(np.int64), prepend=-1))
+                sums = np.add.reduceat(score[at:at + len(doc)], first)
+                at += len(doc)
+                yield _rows([slice_id % parts], slice_id, [doc[first].tobytes()], [sums.tobytes()])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled, sums = {}, {}

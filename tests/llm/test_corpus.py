@@ -182,6 +182,13 @@ def test_language_model_scores(docs, empty, rows):
     assert ngram_lm.corpus_scores(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 250])
+def test_language_model_scores_do_not_depend_on_numbered_words(docs, monkeypatch, most):
+    expected = sorted(ngram_lm.corpus_scores(docs).collect(), key=str)
+    monkeypatch.setattr(ngram_lm, "MOST_WORDS", most)
+    assert sorted(ngram_lm.corpus_scores(docs).collect(), key=str) == expected
+
+
 def test_edit_matching(spark, docs, empty):
     item = "What is the capital of the largest country in the world by its area in square kilometres today?"
     texts = [item, "x " + item.upper().replace(" ", "\n ") + " y", item.replace("capital", "capitol"), item[:60], None, ""]
