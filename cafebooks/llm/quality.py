@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cafebooks.llm.common import in_slices, raw_text
+from cafebooks.llm.common import freeze, in_slices, raw_text
 from cafebooks.llm.words import hashed, word_spans
 
 PASSAGE_WORDS = 64
-# The model is fitted on this many labelled documents and passages of each at most.
-SAMPLE_DOCUMENTS, SAMPLE_PASSAGES = 3000, 12
+# The model is fitted on this many labelled documents at most, and on fewer if they have
+# more passages together than fit the memory.
+SAMPLE_DOCUMENTS, MOST_PASSAGES = 3000, 1 << 18
 THRESHOLD = 0.7
 
 # Kinds of characters whose shares describe a passage.
@@ -128,7 +129,8 @@ def held_out() -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     """Fit on at most SAMPLE_DOCUMENTS labelled documents that are not held out,
-    drawn by a hash of their ids. None if there is nothing to learn from."""
+    drawn by a hash of their ids, each with all its passages. Where these are more than
+    MOST_PASSAGES, fewer documents are drawn. None if there is nothing to learn from."""
     chosen = (labels.where("doc_id is not null and quality in (0, 1)").where(~held_out())
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
@@ -136,19 +138,21 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "raw"):
             features, bounds = passages(batch.column("raw"))
-            rows = []
-            for a, b in zip(bounds, bounds[1:]):
-                kept = np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(int))
-                rows.append(features[kept].astype(np.float32).tobytes())
+            rows = [features[a:b].astype(np.float32).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(rows, pa.binary())],
                                              ["doc_id", "quality", "features"])
 
-    found = (docs.select(F.col("doc_id").cast("long"), raw_text().alias("raw"))
+    drawn = (docs.select(F.col("doc_id").cast("long"), raw_text().alias("raw"))
              .join(F.broadcast(chosen.select(F.col("doc_id").cast("long"), F.col("quality").cast("long"))), "doc_id")
              .mapInArrow(encode, "doc_id long, quality long, features binary")
-             .groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect())  # one row per label
-    if not found:
+             .groupBy("doc_id", "quality").agg(F.min("features").alias("features"))  # one row per label
+             .withColumn("turn", F.xxhash64("doc_id")))
+    drawn = freeze(drawn)
+    sizes = sorted(drawn.select("turn", F.octet_length("features")).collect())
+    if not sizes:
         return None
+    fit_in = np.cumsum([size for _, size in sizes]) <= MOST_PASSAGES * _N_FEATURES * 4
+    found = drawn.where(F.col("turn") <= sizes[max(1, fit_in.sum()) - 1][0]).collect()
     found.sort(key=lambda r: (r.doc_id, r.features))
     features = [np.frombuffer(r.features, np.float32).reshape(-1, _N_FEATURES).astype(float) for r in found]
     bounds = np.concatenate([[0], np.cumsum([len(f) for f in features])])

@@ -265,6 +265,22 @@ def test_quality_on_held_out_documents(spark, small_dir, docs, empty):
     assert quality.score(docs, quality.fit(docs, labels.limit(0))).where("score < 1").count() == 0
 
 
+def test_quality_is_learned_from_whole_documents(spark, monkeypatch):
+    # Made-up texts of 40 passages; in good ones, a single passage is in capitals.
+    def text(i):
+        passages = [" ".join(f"w{(i * 7 + p * 3 + k) % 50}" for k in range(quality.PASSAGE_WORDS)) for p in range(40)]
+        passages[5] = passages[5].upper() if i % 2 else passages[5]
+        return " ".join(passages)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(80)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = quality.score(docs, quality.fit(docs, labels)).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scored)
+    monkeypatch.setattr(quality, "AttentionModel", lambda features, bounds, labels: np.diff(bounds).tolist())
+    monkeypatch.setattr(quality, "MOST_PASSAGES", 430)
+    assert quality.fit(docs, labels) == [40] * 10
+
+
 def test_pipeline_on_odd_rows(spark, docs, empty, small_dir):
     import corpus_pipeline
     for table in (docs, empty):
