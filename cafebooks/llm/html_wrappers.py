@@ -1,23 +1,19 @@
 """Main text of web pages, found with wrappers inferred for each host.
 
-Pages of a host come from a few templates. Their streams of tags and texts are
-aligned one after the other: texts become slots, a stretch that occurs several
-times in a row becomes a repeated group, and what only some pages have becomes
-optional. The result is a regular expression without alternatives, the host's
-wrapper. Its slots show where the host's pages keep their text; that element is
-then read on every page.
+Pages of a host come from a few templates. A host's wrapper is the list of elements
+that any of its pages has, with the text that they hold on all pages together.
+Elements are the same if their tag, class, id and role are, so that repeated and
+optional ones need no alignment, and pages can be added up in any order. The wrapper
+shows where the host's pages keep their text; that element is then read on every page.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +36,8 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
                 "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
                 "widget"}
-# Wrappers keep this many entries at most; the rarest optional ones go first.
-_MOST_ENTRIES = 500
-_LONGEST_GROUP = 8
+# Elements that are too small to hold a page's text.
+_PARTS = ["p", "li", "td", "tr", "h1"]
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -69,111 +64,38 @@ def _symbol(tag: str, named: str) -> str:
     return f"<{tag} {named}".rstrip()
 
 
-# A wrapper is a list of entries [key, characters of text, pages]. A key is a tag, "#" for a
-# text slot, or a tuple of keys for a repeated group; entries on fewer pages than all are optional.
+def page_elements(page: str) -> dict[str, tuple[int, int]]:
+    """For each element of a page, the characters of text in it and its depth; "" is
+    the whole page. Text beside the page's own does not count. Paragraphs and list
+    items that are left open end where the next one begins."""
+    path, left_open, texts = [], "", Counter()
 
-def fold(entries: list[list], groups: set[tuple] = frozenset()) -> list[list]:
-    """Turn stretches that follow themselves into repeated groups, short ones
-    first, and single occurrences of the known ``groups`` too."""
-    for length in range(1, _LONGEST_GROUP + 1):
-        keys = [e[0] for e in entries]
-        if length > 1 and not groups and len(set(keys)) == len(keys):
-            break
-        out, i = [], 0
-        while i < len(entries):
-            times, end = 1, i + length
-            if keys[end:end + 1] == keys[i:i + 1]:
-                here = keys[i:end]
-                while keys[i + times * length:i + (times + 1) * length] == here:
-                    times += 1
-            if times > 1 or groups and tuple(keys[i:end]) in groups:
-                stretch = entries[i:i + times * length]
-                # A group that follows itself is still that group.
-                group = keys[i] if length == 1 and isinstance(keys[i], tuple) else tuple(keys[i:end])
-                out.append([group, sum(e[1] for e in stretch), max(e[2] for e in stretch)])
-                i += times * length
-            else:
-                out.append(entries[i])
-                i += 1
-        entries = out
-    return entries
+    def close(tag: str) -> None:
+        for i in range(len(path) - 1, -1, -1):
+            if path[i][0] == tag:
+                del path[i:]
+                break
 
-
-def align(wrapper: list[list], other: list[list]) -> list[list]:
-    """The wrapper that covers both: matching entries are joined, others kept as optional."""
-    groups = {e[0] for e in wrapper + other if isinstance(e[0], tuple)}
-    wrapper, other = fold(wrapper, groups), fold(other, groups)
-    out = []
-    matcher = SequenceMatcher(None, [e[0] for e in wrapper], [e[0] for e in other], False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            out += [[x[0], x[1] + y[1], x[2] + y[2]] for x, y in zip(wrapper[a:b], other[c:d])]
-        else:
-            out += wrapper[a:b] + other[c:d]
-    if len(out) > _MOST_ENTRIES:
-        least = sorted((e[2] for e in out), reverse=True)[_MOST_ENTRIES]
-        out = [e for e in out if e[2] > least] or out[:_MOST_ENTRIES]
-    return out
-
-
-def page_entries(page: str) -> list[list]:
-    """A page as a wrapper of its own. Paragraphs and list items that are left
-    open end where the next one begins."""
-    entries, left_open = [], ""
     for kind, tag, value in tokens(page):
         if kind == "text":
-            if size := len(value.strip()):
-                entries.append(["#", size, 1])
+            if (size := len(value.strip())) and not (path and path[-1][2]):
+                texts[tuple(symbol for _, symbol, _ in path)] += size
         elif tag not in _INLINE and tag not in _SPACING:
             if left_open and not (kind == "close" and tag == left_open):
-                entries.append([f"</{left_open}", 0, 1])
+                close(left_open)
             left_open = tag if kind == "open" and tag in ("p", "li") else ""
-            entries.append([_symbol(tag, value) if kind == "open" else f"</{tag}", 0, 1])
-    return fold(entries)
-
-
-def _keyed(wrapper: str) -> list[list]:
-    """A wrapper from its JSON form."""
-    def key(k: list | str) -> tuple | str:
-        return tuple(map(key, k)) if isinstance(k, list) else k
-
-    return [[key(k), size, n] for k, size, n in json.loads(wrapper)]
-
-
-def text_element(wrapper: list[list]) -> str:
-    """The opening tag of the element that holds the host's text: an article or main
-    element if there is one, else the innermost with most of the text."""
-    sizes, path, whole = Counter(), [], 0
-    depth = {}
-
-    def walk(key: tuple | str, size: int) -> None:
-        nonlocal whole
-        if isinstance(key, tuple):
-            for part in key:  # the first slot stands for the group's text
-                walk(part, size)
-                size = 0 if part == "#" or isinstance(part, tuple) else size
-        elif key == "#":
-            if not any(aside for _, aside in path):
-                whole += size
-                sizes.update({symbol: size for symbol, _ in path})
-        elif key.startswith("</"):
-            open_tags = [s[1:].split(" ")[0] for s, _ in path]
-            if key[2:] in open_tags:
-                del path[len(open_tags) - 1 - open_tags[::-1].index(key[2:]):]
-        else:
-            tag, _, named = key[1:].partition(" ")
-            if tag not in _VOID:
-                main = tag in ("article", "main") or named == "main"
-                path.append((key, not main and (tag == "header" or beside(tag, named))))
-                depth.setdefault(key, len(path))
-
-    for key, size, _ in wrapper:
-        walk(key, size)
-    named_so = [s for s in sizes if s[1:].split(" ")[0] == "article"] or [s for s in sizes if s[1:].split(" ")[0] == "main"]
-    if named_so:
-        return max(named_so, key=lambda s: (sizes[s], s))
-    most = [s for s in sizes if 5 * sizes[s] >= 4 * whole and s[1:].split(" ")[0] not in ("p", "li", "td", "tr", "h1")]
-    return max(most, key=lambda s: (depth[s], s), default="")
+            if kind == "close":
+                close(tag)
+            elif tag not in _VOID:
+                main = tag in ("article", "main") or value == "main"
+                aside = bool(path) and path[-1][2] or not main and (tag == "header" or beside(tag, value))
+                path.append((tag, _symbol(tag, value), aside))
+    found: dict[str, tuple[int, int]] = {}
+    for symbols, size in texts.items():
+        for symbol, depth in {s: i for i, s in reversed([*enumerate(("", *symbols))])}.items():
+            before = found.get(symbol, (0, depth))
+            found[symbol] = before[0] + size, min(before[1], depth)
+    return found
 
 
 def main_text(page: str, element: str) -> str:
@@ -219,44 +141,30 @@ def main_text(page: str, element: str) -> str:
 def host_elements(pages: DataFrame) -> DataFrame:
     """(host, element): where each host keeps its text, from all its pages.
 
-    Tasks align their own pages first, so that a host of any size is joined from a
-    few wrappers.
+    It is an article or main element if there is one, else the innermost with most
+    of the text.
     """
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple, list[list]] = {}
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, page in zip(batch.column("host"), batch.column("html")):
-                entries = page_entries(page.as_py())
-                key = host.as_py(), tuple(e[0] for e in entries)
-                if same := seen.get(key):  # the same structure again: nothing to align
-                    for old, new in zip(same, entries):
-                        old[1], old[2] = old[1] + new[1], old[2] + new[2]
-                else:
-                    seen[key] = entries
-            if len(seen) > 10_000:
-                seen = _joined(seen)
-        found = [(host, json.dumps(wrapper)) for (host, _), wrapper in _joined(seen).items()]
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["host", "wrapper"])
-
-    def join(frame: pd.DataFrame) -> pd.DataFrame:
-        joined = _joined({(frame["host"].iloc[0], w): _keyed(w) for w in sorted(frame["wrapper"])})
-        return pd.DataFrame({"host": frame["host"][:1], "wrapper": [json.dumps(w) for w in joined.values()]})
-
-    def choose(frame: pd.DataFrame) -> pd.DataFrame:
-        wrapper = _keyed(join(frame)["wrapper"].iloc[0])
-        return pd.DataFrame({"host": frame["host"][:1], "element": [text_element(wrapper)]})
-
-    parts = pages.mapInArrow(infer, "host string, wrapper string").withColumn("part", F.spark_partition_id() % 64)
-    return (parts.groupBy("host", "part").applyInPandas(join, "host string, wrapper string")
-            .groupBy("host").applyInPandas(choose, "host string, element string"))
-
-
-def _joined(seen: dict[tuple, list[list]]) -> dict[tuple, list[list]]:
-    """One wrapper for each host."""
-    out: dict[tuple, list[list]] = {}
-    for (host, _), entries in seen.items():
-        out[host, ""] = align(out[host, ""], entries) if (host, "") in out else entries
-    return out
+            sums: dict[tuple[str, str], tuple[int, int]] = {}
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+                for symbol, (size, depth) in page_elements(page.as_py()).items():
+                    before = sums.get((host, symbol), (0, depth))
+                    sums[host, symbol] = before[0] + size, min(before[1], depth)
+            rows = [(*key, *value) for key, value in sums.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], pa.int64() if i > 1 else pa.string()) for i in range(4)],
+                ["host", "element", "size", "depth"])
+
+    wrappers = freeze(pages.mapInArrow(measure, "host string, element string, size long, depth long")
+                      .groupBy("host", "element").agg(F.sum("size").alias("size"), F.min("depth").alias("depth")))
+    whole = wrappers.where("element = ''").select("host", F.col("size").alias("whole"))
+    tag = F.regexp_extract("element", "^<([^ ]+)", 1)
+    rank = F.when(tag == "article", 2).when(tag == "main", 1).when(
+        (F.col("size") * 5 >= F.col("whole") * 4) & ~tag.isin(_PARTS), 0)
+    return (wrappers.where("element <> ''").join(small_side(whole, 100), "host").withColumn("rank", rank).where("rank is not null")
+            .groupBy("host").agg(F.max(F.struct("rank", F.when(F.col("rank") > 0, F.col("size")).otherwise(F.col("depth")),
+                                                "element")).getField("element").alias("element")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

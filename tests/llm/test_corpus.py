@@ -253,6 +253,18 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_page_texts_of_a_host_with_long_pages(spark):
+    # Made-up pages: most are short, the text is in a long one of many different elements.
+    draw = random.Random(5)
+    blocks = [(draw.choice(["p", "h2", "h3", "h4", "div", "pre"]), f"Sentence number {i} of the story.") for i in range(900)]
+    page = '<body><div class="intro"><p>A few words about this site</p></div><div class="story">%s</div></body>'
+    rows = [(i, "https://a.example/", page % "<p>Soon</p>") for i in range(30)]
+    rows.append((30, "https://a.example/", page % "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)))
+    got = {r.page_id: r.text for r in html_wrappers.page_texts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "Soon" for i in range(30)} | {30: "\n".join(text for _, text in blocks)}
+
+
 def test_quality_on_held_out_documents(spark, small_dir, docs, empty):
     table, labels = (spark.read.parquet(f"{small_dir}/../sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.quality_listing(table, labels).join(labels, "doc_id").where("held_out")
