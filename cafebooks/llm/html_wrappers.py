@@ -5,6 +5,8 @@ that any of its pages has, with the text that they hold on all pages together.
 Elements are the same if their tag, class, id and role are, so that repeated and
 optional ones need no alignment, and pages can be added up in any order. The wrapper
 shows where the host's pages keep their text; that element is then read on every page.
+It also shows which elements never change: on hosts that do not mark their text as an
+article, these are left out.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,9 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "widget"}
 # Elements that are too small to hold a page's text.
 _PARTS = ["p", "li", "td", "tr", "h1"]
+# Elements that can be a block of the template, and the pages that must have it unchanged.
+_BLOCKS = ["address", "center", "details", "div", "dl", "fieldset", "figure", "ol", "section", "table", "ul"]
+_LEAST_PAGES = 10
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -64,11 +70,11 @@ def _symbol(tag: str, named: str) -> str:
     return f"<{tag} {named}".rstrip()
 
 
-def page_elements(page: str) -> dict[str, tuple[int, int]]:
-    """For each element of a page, the characters of text in it and its depth; "" is
-    the whole page. Text beside the page's own does not count. Paragraphs and list
+def page_elements(page: str) -> dict[str, tuple[int, int, int]]:
+    """For each element of a page, the characters of text in it, its depth and a hash
+    of its texts; "" is the whole page. Text beside the page's own does not count. Paragraphs and list
     items that are left open end where the next one begins."""
-    path, left_open, texts = [], "", Counter()
+    path, left_open, texts, hashes = [], "", Counter(), Counter()
 
     def close(tag: str) -> None:
         for i in range(len(path) - 1, -1, -1):
@@ -79,7 +85,9 @@ def page_elements(page: str) -> dict[str, tuple[int, int]]:
     for kind, tag, value in tokens(page):
         if kind == "text":
             if (size := len(value.strip())) and not (path and path[-1][2]):
-                texts[tuple(symbol for _, symbol, _ in path)] += size
+                symbols = tuple(symbol for _, symbol, _ in path)
+                texts[symbols] += size
+                hashes[symbols] += xxhash.xxh64_intdigest(value.strip().encode("utf-8", "replace"))
         elif tag not in _INLINE and tag not in _SPACING:
             if left_open and not (kind == "close" and tag == left_open):
                 close(left_open)
@@ -90,18 +98,18 @@ def page_elements(page: str) -> dict[str, tuple[int, int]]:
                 main = tag in ("article", "main") or value == "main"
                 aside = bool(path) and path[-1][2] or not main and (tag == "header" or beside(tag, value))
                 path.append((tag, _symbol(tag, value), aside))
-    found: dict[str, tuple[int, int]] = {}
+    found: dict[str, tuple[int, int, int]] = {}
     for symbols, size in texts.items():
         for symbol, depth in {s: i for i, s in reversed([*enumerate(("", *symbols))])}.items():
-            before = found.get(symbol, (0, depth))
-            found[symbol] = before[0] + size, min(before[1], depth)
+            before = found.get(symbol, (0, depth, 0))
+            found[symbol] = before[0] + size, min(before[1], depth), (before[2] + hashes[symbols]) % (1 << 63)
     return found
 
 
-def main_text(page: str, element: str) -> str:
+def main_text(page: str, element: str, template: Collection[str] = ()) -> str:
     """The text of a page's ``element``: its blocks, one a line.
 
-    Elements beside the text are left out. On a page without that element, the
+    Elements beside the text and those of the ``template`` are left out. On a page without that element, the
     whole page is read.
     """
     parsed = [*tokens(page)]
@@ -128,7 +136,8 @@ def main_text(page: str, element: str) -> str:
                 words.append(" ")
             elif tag not in _INLINE:
                 close()
-            if kind == "open" and tag not in _VOID and (beside(tag, value) or whole and tag == "header"):
+            if kind == "open" and tag not in _VOID and (
+                    beside(tag, value) or whole and tag == "header" or template and _symbol(tag, value) in template):
                 close()
                 skip, depth = tag, 1
             elif not whole and tag == name:
@@ -139,39 +148,50 @@ def main_text(page: str, element: str) -> str:
 
 
 def host_elements(pages: DataFrame) -> DataFrame:
-    """(host, element): where each host keeps its text, from all its pages.
+    """(host, element, template): where each host keeps its text, and the elements in
+    there that belong to its template, from all its pages.
 
-    It is an article or main element if there is one, else the innermost with most
-    of the text.
+    The text is in an article or main element if there is one, else in the innermost
+    with most of the text. In the latter case, blocks with the same text on all pages
+    that have them, half of the host's and _LEAST_PAGES at least, are of the template.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], tuple[int, int]] = {}
+            sums: dict[tuple[str, str], tuple[int, ...]] = {}
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-                for symbol, (size, depth) in page_elements(page.as_py()).items():
-                    before = sums.get((host, symbol), (0, depth))
-                    sums[host, symbol] = before[0] + size, min(before[1], depth)
+                for symbol, (size, depth, text) in page_elements(page.as_py()).items():
+                    before = sums.get((host, symbol), (0, depth, 0, text, text))
+                    sums[host, symbol] = (before[0] + size, min(before[1], depth), before[2] + 1,
+                                          min(before[3], text), max(before[4], text))
             rows = [(*key, *value) for key, value in sums.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.int64() if i > 1 else pa.string()) for i in range(4)],
-                ["host", "element", "size", "depth"])
-
-    wrappers = freeze(pages.mapInArrow(measure, "host string, element string, size long, depth long")
-                      .groupBy("host", "element").agg(F.sum("size").alias("size"), F.min("depth").alias("depth")))
-    whole = wrappers.where("element = ''").select("host", F.col("size").alias("whole"))
+                [pa.array([r[i] for r in rows], pa.int64() if i > 1 else pa.string()) for i in range(7)],
+                ["host", "element", "size", "depth", "pages", "low", "high"])
+
+    wrappers = freeze(
+        pages.mapInArrow(measure, "host string, element string, size long, depth long, pages long, low long, high long")
+        .groupBy("host", "element").agg(F.sum("size").alias("size"), F.min("depth").alias("depth"), F.sum("pages").alias("pages"),
+                                        (F.min("low") == F.max("high")).alias("same")))
+    whole = wrappers.where("element = ''").select("host", F.col("size").alias("whole"), F.col("pages").alias("all_pages"))
     tag = F.regexp_extract("element", "^<([^ ]+)", 1)
     rank = F.when(tag == "article", 2).when(tag == "main", 1).when(
         (F.col("size") * 5 >= F.col("whole") * 4) & ~tag.isin(_PARTS), 0)
-    return (wrappers.where("element <> ''").join(small_side(whole, 100), "host").withColumn("rank", rank).where("rank is not null")
-            .groupBy("host").agg(F.max(F.struct("rank", F.when(F.col("rank") > 0, F.col("size")).otherwise(F.col("depth")),
-                                                "element")).getField("element").alias("element")))
+    size = F.when(F.col("rank") > 0, F.col("size")).otherwise(F.col("depth"))
+    fixed = F.col("same") & tag.isin(_BLOCKS) & (F.col("pages") >= _LEAST_PAGES) & (F.col("pages") * 2 >= F.col("all_pages"))
+    chosen = (wrappers.where("element <> ''").join(small_side(whole, 100), "host").withColumn("rank", rank)
+              .groupBy("host").agg(F.max(F.when(F.col("rank").isNotNull(), F.struct("rank", size.alias("size"), "element", "same")))
+                                   .alias("best"), F.collect_list(F.when(fixed, F.col("element"))).alias("template")))
+    # Where the text itself never changes, nothing tells it from the template.
+    return chosen.select("host", "best.element", F.when((F.col("best.rank") == 0) & ~F.col("best.same"), F.col("template"))
+                         .alias("template"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text and n_chars (code points).
 
     Scripts, styles, menus, headers, footers, sidebars, notices, adverts, forms and
-    readers' comments are left out; character references are decoded, white space
+    readers' comments are left out, and so are blocks that never change on hosts without
+    article or main elements; character references are decoded, white space
     within a block is one space, and blocks are joined by a line feed. Null pages
     count as empty and have an empty text. Pages without a valid url form one host.
     Other columns are ignored.
@@ -181,9 +201,10 @@ def page_texts(pages: DataFrame) -> DataFrame:
     elements = freeze(host_elements(rows.select("host", "html")))
 
     @F.arrow_udf("string")
-    def read(htmls: pa.Array, elements: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), e.as_py() or "") for h, e in zip(htmls, elements)], pa.string())
+    def read(htmls: pa.Array, elements: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), e.as_py() or "", t.as_py() or ())
+                         for h, e, t in zip(htmls, elements, templates)], pa.string())
 
-    return (rows.join(small_side(elements, 100), "host", "left")
-            .select("page_id", "url", read("html", "element").alias("text"))
+    return (rows.join(small_side(elements, 300), "host", "left")
+            .select("page_id", "url", read("html", "element", "template").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))

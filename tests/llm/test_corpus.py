@@ -265,6 +265,20 @@ def test_page_texts_of_a_host_with_long_pages(spark):
     assert got == {i: "Soon" for i in range(30)} | {30: "\n".join(text for _, text in blocks)}
 
 
+def test_page_texts_without_template_blocks(spark):
+    # Made-up pages with a block that is the same on all of them, under a name that says nothing.
+    page = '<body><%s class="x1"><div class="x2"><ul><li>Home<li>Shop</ul>Call us today</div><h2>News</h2><p>%s</p></%s></body>'
+    story = "Story number %d is long enough to be most of the text on its page, whatever else there is. " * 3
+    rows = [(i, "https://a.example/", page % ("div", story.replace("%d", str(i)), "div")) for i in range(12)]
+    rows += [(12 + i, "https://b.example/", page % ("article", story.replace("%d", str(i)), "article")) for i in range(12)]
+    rows += [(24 + i, "https://c.example/", page % ("div", story.replace("%d", "1"), "div")) for i in range(12)]
+    got = {r.page_id: r.text for r in html_wrappers.page_texts(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(36):
+        text = story.replace("%d", str(i % 12 if i < 24 else 1)).strip()
+        assert got[i] == ("News\n" if i < 12 else "Home\nShop\nCall us today\nNews\n") + text
+
+
 def test_quality_on_held_out_documents(spark, small_dir, docs, empty):
     table, labels = (spark.read.parquet(f"{small_dir}/../sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.quality_listing(table, labels).join(labels, "doc_id").where("held_out")
