@@ -24,7 +24,7 @@ from cafebooks.session import checkpointed
 
 
 def positions(df: DataFrame, group: list[str], order: list[Column], name: str = "position",
-              slices: int | None = None) -> DataFrame:
+              slices: int | None = None, kind: str = "int") -> DataFrame:
     """Adds ``name``: 1, 2, ... within each group in the given total order."""
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,5 +38,5 @@ def positions(df: DataFrame, group: list[str], order: list[Column], name: str =
     local = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
     return (sliced.withColumn("_local", local)
             .join(F.broadcast(offsets.select(*group, "_slice", "_offset")), [*group, "_slice"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
             .drop("_slice", "_local", "_offset"))
