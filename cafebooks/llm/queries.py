@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cafebooks.llm import decontaminate, exact_dedup, html_wrappers, line_dedup, mixing, near_dedup, ngram_lm, quality, repeats, sharding
+from cafebooks.llm import (decontaminate, exact_dedup, html_wrappers, lexical_search, line_dedup, mixing, near_dedup, ngram_lm,
+                           quality, repeats, resample, sharding, token_counts)
 from cafebooks.sources.tables import read_table
 
 
@@ -58,3 +59,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return html_wrappers.page_texts(read_table(spark, tables, "pages"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.best_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    drawn = resample.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's size in bytes and tokens."""
+    return token_counts.token_listing(read_table(spark, tables, "documents"))
