@@ -25,12 +25,13 @@ from tokenizers import Tokenizer
 
 from cafebooks.llm.common import freeze, in_slices
 
-# The published split pattern of byte-level BPE.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The published split pattern of byte-level BPE, with common beginnings taken together.
+SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Pre-tokens that every task knows: at most so many, each of so many bytes.
 COMMON, COMMON_BYTES = 1 << 19, 32
 # Longer texts are split in stretches, which end before a single space.
 _STRETCH, _SPACE = 1 << 20, regex.compile(r"(?<=\S) (?=\S)")
+_BEYOND_LATIN = re.compile("[^\\u0000-\\u024f]")
 
 
 @cache
@@ -61,7 +62,7 @@ class Splitter:
         for number, part in enumerate(parts):
             if number % 2:
                 yield [part]
-            elif not part.isascii() and _newer().search(part):
+            elif _BEYOND_LATIN.search(part) and _newer().search("".join(set(part))):
                 yield [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
             else:
                 start = 0
