@@ -34,9 +34,10 @@ def positions(df: DataFrame, group: list[str], order: list[Column], name: str =
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # At most (number of groups x slices) rows.
+    # A slice continues one group at most, so there are no more offsets than slices.
+    offsets = offsets.where("_offset > 0").select(*group, "_slice", "_offset")
     local = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
     return (sliced.withColumn("_local", local)
-            .join(F.broadcast(offsets.select(*group, "_slice", "_offset")), [*group, "_slice"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
+            .join(F.broadcast(offsets), [*group, "_slice"], "left")
+            .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast(kind))
             .drop("_slice", "_local", "_offset"))
