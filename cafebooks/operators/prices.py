@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cafebooks.functions.numeric import total, total_quantity
 from cafebooks.operators.periods import dated
+from cafebooks.operators.ranking import positions
+from cafebooks.session import checkpointed
 from cafebooks.sources.ledgers import trimmed_item
 
 
@@ -47,3 +49,31 @@ def store_prices_vs_network(e: DataFrame) -> DataFrame:
     return store.join(network, ["item", "year"]).select(
         "item", "year", "store_id", "quantity", "amount", unit_price.alias("unit_price"), "stores", "network_price",
         F.when(F.col("stores") == 1, F.lit(1.0)).otherwise(unit_price / F.col("network_price")).alias("price_ratio"))
+
+
+def _medians(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    """The exact median per group, the mean of the middle two where there are two.
+
+    Rows are numbered across slices of the sorted table, so that a group of any size is
+    spread over many tasks.
+    """
+    placed = positions(rows.select(*group, value), group, [F.col(value)], "_place", kind="long")
+    middle = placed.join(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), group).where(
+        "_place = (_n + 1) div 2 or _place = (_n + 2) div 2")
+    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+
+
+def price_outliers(e: DataFrame, spreads: float = 5.0, share: float = 0.1) -> DataFrame:
+    """Purchase lines whose unit price is far from what the store usually pays for the item.
+
+    Usual is the median of all years; the spread is the median distance from it. Listed are
+    lines off by more than ``spreads`` spreads and by more than ``share`` of the usual price.
+    """
+    item = ["store_id", "item"]
+    lines = checkpointed(_priced(e).select("source_file", "row_num", "store_id", "ts", F.lower(trimmed_item("item")).alias("item"),
+                                           _ratio("amount", "quantity").alias("unit_price")))
+    priced = checkpointed(lines.join(_medians(lines, item, "unit_price", "usual_price"), item)
+                          .withColumn("_off", F.abs(F.col("unit_price") - F.col("usual_price"))))
+    return (priced.join(_medians(priced, item, "_off", "spread"), item)
+            .where((F.col("_off") > spreads * F.col("spread")) & (F.col("_off") > share * F.col("usual_price")))
+            .select("source_file", "row_num", "store_id", "ts", "item", "unit_price", "usual_price", "spread"))

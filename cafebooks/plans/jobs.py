@@ -446,6 +446,59 @@ def impute_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               "category", "item")))
 
 
+# --- notes, names and trends ----------------------------------------------
+
+def _purchases_and_notes(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    from cafebooks.sources.notebooks import note_entries
+    bought = _entries(spark, tables_dir, ("purchase",), columns=columns)
+    return bought.unionByName(note_entries(spark, tables_dir).select(*bought.columns))
+
+
+def cash_entry_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-typed purchase notes with the ledger purchase that each records."""
+    from cafebooks.operators.notes import match_notes
+    from cafebooks.sources.notebooks import note_entries
+    return match_notes(note_entries(spark, tables_dir),
+                       _entries(spark, tables_dir, ("purchase",), columns=(*MONEY, "source_file", "row_num")))
+
+
+def item_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item names of purchases and notes, with the name that each stands for."""
+    from cafebooks.operators.item_names import item_name_clusters as op
+    return op(_purchases_and_notes(spark, tables_dir, ("store_id", "item")))
+
+
+def copied_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase workbooks and notebooks that share half of their contents or more."""
+    from cafebooks.operators.copies import copied_workbooks as op
+    return op(_purchases_and_notes(spark, tables_dir, ("source_file", "ts", "item", "amount")))
+
+
+def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.trends import monthly_sales_forecast as op
+    return op(_entries(spark, tables_dir, ("sale",)), read_table(spark, tables_dir, "lojas", ("store_id", "closed_on")))
+
+
+def balance_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.trends import balance_change_points as op
+    return op(_entries(spark, tables_dir, CASH_KINDS))
+
+
+def deficit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.trends import deficit_streaks as op
+    return op(_entries(spark, tables_dir, CASH_KINDS))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cafebooks.operators.item_names import items_bought_together as op
+    return op(_entries(spark, tables_dir, ("purchase",), columns=("store_id", "ts", "item")))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_outliers(_entries(spark, tables_dir, ("purchase",),
+                                          columns=(*ITEM_QUANTITY, "source_file", "row_num")))
+
+
 # --- workbooks ------------------------------------------------------------
 
 def validate_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,6 +535,14 @@ def cash_report_run(spark: SparkSession, tables_dir: str, out: str | None = None
     return run_cash_reports(spark, tables_dir, out or scratch_path(spark, "reports"), year, month)
 
 
+def quarter_close(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Quarterly closings of every store, each as it was known when it closed. ``out``
+    keeps them and defaults to a fresh folder under the shared folder."""
+    from cafebooks.plans.runs import run_quarter_close
+    from cafebooks.session import scratch_path
+    return run_quarter_close(spark, tables_dir, out or scratch_path(spark, "closings")).drop("total")
+
+
 # --- incremental upkeep ---------------------------------------------------
 
 def upsert_reloaded_workbooks(spark: SparkSession, tables_dir: str,

@@ -387,6 +387,93 @@ FROM t FULL OUTER JOIN n ON t.store_id = n.store_id AND t.year = n.year AND t.mo
 WHERE t.balance IS DISTINCT FROM n.balance"""
 
 
+_NOTES = f"""(SELECT store_id, source_file, row_num, CAST(data AS DATE) AS d, item, {_amount('valor')} AS amount
+  FROM {_current('cadernos')})"""
+_BOUGHT = f"""(SELECT store_id, source_file, row_num, CAST(data AS DATE) AS d, itens AS item, {_amount('total')} AS amount
+  FROM {_current('compras')})"""
+
+ITEM_NAME_CLUSTERS_SQL = f"""WITH RECURSIVE n AS (
+  SELECT store_id, name, COUNT(*) AS entries
+  FROM (SELECT store_id, strip_accents(lower({_trim('item')})) AS name
+        FROM (SELECT store_id, item FROM {_BOUGHT} UNION ALL SELECT store_id, item FROM {_NOTES}))
+  WHERE name <> '' GROUP BY store_id, name
+),
+near AS (
+  SELECT a.store_id, a.name, b.name AS target FROM n a JOIN n b
+  ON a.store_id = b.store_id AND b.entries >= 5 * a.entries AND length(a.name) >= 5 AND length(b.name) >= 5
+     AND abs(length(a.name) - length(b.name)) <= 1 AND damerau_levenshtein(a.name, b.name) = 1
+  QUALIFY row_number() OVER (PARTITION BY a.store_id, a.name ORDER BY b.entries DESC, b.name) = 1
+),
+chain AS (
+  SELECT store_id, name, entries, name AS item FROM n
+  UNION ALL SELECT c.store_id, c.name, c.entries, near.target FROM chain c JOIN near
+  ON near.store_id = c.store_id AND near.name = c.item
+)
+SELECT store_id, name, entries, item FROM chain c
+WHERE NOT EXISTS (SELECT 1 FROM near WHERE near.store_id = c.store_id AND near.name = c.item)"""
+
+COPIED_WORKBOOKS_SQL = f"""WITH c AS (
+  SELECT DISTINCT source_file, {{'d': d, 'item': lower({_trim('item')}), 'amount': amount}} AS content
+  FROM (SELECT * FROM {_BOUGHT} UNION ALL SELECT * FROM {_NOTES})
+),
+s AS (SELECT source_file, COUNT(*) AS n FROM c GROUP BY source_file),
+p AS (SELECT a.source_file AS file_a, b.source_file AS file_b, COUNT(*) AS shared
+      FROM c a JOIN c b ON a.content = b.content AND a.source_file < b.source_file GROUP BY ALL)
+SELECT file_a, file_b, shared, shared / (sa.n + sb.n - shared) AS similarity
+FROM p JOIN s sa ON sa.source_file = file_a JOIN s sb ON sb.source_file = file_b
+WHERE shared / (sa.n + sb.n - shared) >= 0.5"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""WITH b AS (
+  SELECT DISTINCT store_id, d - CAST(dayofweek(d) AS INTEGER) AS week, lower({_trim('item')}) AS item
+  FROM {_BOUGHT} WHERE d IS NOT NULL AND {_trim('item')} <> ''
+),
+t AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT store_id, week FROM b)),
+i AS (SELECT item, COUNT(*) AS n FROM b GROUP BY item),
+p AS (SELECT x.item AS item_a, y.item AS item_b, COUNT(*) AS baskets
+      FROM b x JOIN b y ON x.store_id = y.store_id AND x.week = y.week AND x.item < y.item GROUP BY ALL)
+SELECT item_a, item_b, baskets, ia.n AS baskets_a, ib.n AS baskets_b, CAST(baskets AS DOUBLE) * t.n / (ia.n * ib.n) AS lift
+FROM p JOIN i ia ON ia.item = item_a JOIN i ib ON ib.item = item_b, t WHERE baskets >= 0.1 * t.n"""
+
+PRICE_OUTLIERS_SQL = f"""{_WITH}, l AS (
+  SELECT source_file, row_num, store_id, ts, lower({_trim('item')}) AS item,
+         CAST(amount AS DOUBLE) / CAST(quantity AS DOUBLE) AS unit_price
+  FROM entries WHERE kind = 'purchase' AND ts IS NOT NULL AND item IS NOT NULL AND amount > 0 AND quantity > 0
+),
+u AS (SELECT *, median(unit_price) OVER (PARTITION BY store_id, item) AS usual_price FROM l),
+m AS (SELECT *, median(abs(unit_price - usual_price)) OVER (PARTITION BY store_id, item) AS spread FROM u)
+SELECT source_file, row_num, store_id, ts, item, unit_price, usual_price, spread FROM m
+WHERE abs(unit_price - usual_price) > 5 * spread AND abs(unit_price - usual_price) > 0.1 * usual_price"""
+
+DEFICIT_STREAKS_SQL = f"""WITH b AS ({MONTHLY_BALANCE_SQL}),
+r AS (SELECT *, year * 12 + month - row_number() OVER (PARTITION BY store_id ORDER BY year, month) AS run
+      FROM b WHERE balance < 0)
+SELECT store_id, CAST(min(make_date(year, month, 1)) AS DATE) AS first_month,
+       CAST(max(make_date(year, month, 1)) AS DATE) AS last_month,
+       CAST(COUNT(*) AS INTEGER) AS months, CAST(SUM(balance) AS DECIMAL(28,2)) AS deficit FROM r GROUP BY store_id, run"""
+
+
+_KNOWN_AT_CLOSING = " UNION ALL ".join(f"""
+  SELECT DISTINCT q.n, r.store_id, r.source_file, r.row_num, r.loaded_at, '{t}' AS ledger, r.data,
+         {sign}{_amount(c)} AS amount
+  FROM {t} r JOIN q ON r.data < q.ends
+  WHERE r.loaded_at = (SELECT max(x.loaded_at) FROM {t} x WHERE x.source_file = r.source_file AND x.loaded_at < q.closes)"""
+  for t, c, sign in (("compras", "total", "-"), ("custos", "valor", "-"), ("recebimentos", "valor", "")))
+
+QUARTER_CLOSE_SQL = f"""WITH q AS (
+  SELECT CAST(year(s) * 4 + quarter(s) - 1 AS INTEGER) AS n, s AS starts, s + INTERVAL 3 MONTH AS ends,
+         s + INTERVAL 4 MONTH AS closes
+  FROM range(TIMESTAMP '2021-10-01', TIMESTAMP '2027-01-01', INTERVAL 3 MONTH) r(s)
+),
+k AS ({_KNOWN_AT_CLOSING}),
+s AS (SELECT store_id FROM compras UNION SELECT store_id FROM custos UNION SELECT store_id FROM recebimentos),
+t AS (SELECT s.store_id, q.n, COALESCE(SUM(amount), 0) AS total, COALESCE(SUM(amount) FILTER (WHERE data >= q.starts), 0) AS own
+      FROM s CROSS JOIN q LEFT JOIN k ON k.store_id = s.store_id AND k.n = q.n GROUP BY s.store_id, q.n),
+b AS (SELECT *, total - lag(total) OVER (PARTITION BY store_id ORDER BY n) AS booked FROM t)
+SELECT store_id, CAST(n // 4 AS INTEGER) AS year, CAST(n % 4 + 1 AS INTEGER) AS quarter, CAST(own AS DECIMAL(28,2)) AS own_balance,
+       CAST(booked - own AS DECIMAL(28,2)) AS adjustments, CAST(booked AS DECIMAL(28,2)) AS booked_balance
+FROM b WHERE n >= 2022 * 4"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every reference query of this module, by job name."""
     out = {}

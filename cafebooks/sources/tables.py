@@ -42,3 +42,9 @@ def require_columns(df: DataFrame, required: tuple[str, ...] | list[str], what:
     if missing:
         raise MissingInputError(
             f"{what} lacks required column(s) {missing}; it has {sorted(present)}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is something at ``path``, in any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ("compras", "custos", "recebimentos", "vendas", "caixa", "caixa_anteriores", "lojas", "planilhas")
+RAW_TABLES = ("compras", "custos", "recebimentos", "vendas", "caixa", "caixa_anteriores", "cadernos", "lojas", "planilhas")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
