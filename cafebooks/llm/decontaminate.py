@@ -46,6 +46,11 @@ def within(item: str, masks: dict[str, int], text: str, budget: int) -> bool:
     return False
 
 
+def inside_word(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins or ends in the middle of a word."""
+    return text[max(0, start - 1):start + 1].isalnum() and start > 0 or text[end - 1:end + 1].isalnum() and end < len(text)
+
+
 class Finder:
     """Searches texts for a block of items (id, text)."""
 
@@ -77,6 +82,8 @@ class Finder:
             for number, offset in places:
                 start = end + 1 - length - offset
                 item_id, item, masks, budget = self.items[number]
+                if not budget and inside_word(text, start, end + 1):
+                    continue
                 # One window serves all hits that start in the same short stretch.
                 stretch = start // (budget + 1)
                 if number in found or (number, stretch) in tried:
@@ -93,7 +100,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.0
     """Which benchmark items each document contains: (doc_id, row_key, item_ids).
 
     An item may differ from the passage in up to ``error_rate`` of its characters,
-    after lower-casing and with white space runs as one space. Items without id or
+    after lower-casing and with white space runs as one space. Items too short for an
+    edit must stand there as whole words. Items without id or
     text match nothing; null and empty texts contain nothing and get an empty list.
     Returns one row per row of ``docs``, whose other columns are ignored. Items are
     searched in blocks of bounded size, each in one pass over the documents.

@@ -63,18 +63,27 @@ def text_crc32() -> Column:
     return F.crc32(F.coalesce("text", F.lit("")))
 
 
-def into_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
+def into_shards(docs: DataFrame, shards: int = 8, scattered: bool = False) -> DataFrame:
     """``docs`` with ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot``
     (gapless from 0 in each shard); columns of these names are replaced.
 
     Equal texts share a shard, null and empty texts too. A text so frequent that
-    its copies outweigh an even share fills a shard of its own. An empty table
-    gives an empty result.
+    its copies outweigh an even share fills a shard of its own. Documents stand there
+    by id; ``scattered`` keeps repeated rows apart instead, by an order that is random
+    but the same for the same files. An empty table gives an empty result.
     """
-    group = F.shiftright(text_crc32(), 32 - _GROUP_BITS)
+    order = [F.xxhash64("_key", F.monotonically_increasing_id())] if scattered else []
+    return _placed(docs.withColumns({"size": text_size(), "text_crc32": text_crc32(), "_key": row_key()})
+                   .withColumn("_order", F.array(*order).cast("array<long>")), shards)
+
+
+def _placed(docs: DataFrame, shards: int) -> DataFrame:
+    """Rows with size, text_crc32, _key and _order get their shard and slot."""
+    group = F.shiftright("text_crc32", 32 - _GROUP_BITS)
     slices = docs.count() // _SLICE_ROWS + 1
-    measured = docs.select(group.alias("g"), text_size().alias("size"), F.pmod(row_key(), F.lit(slices)).alias("slice"))
-    counted = freeze(measured.groupBy("g", "slice").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
+    slice_ = F.pmod("_key", F.lit(slices))
+    counted = freeze(docs.groupBy(group.alias("g"), slice_.alias("slice"))
+                     .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
     sizes = np.zeros(1 << _GROUP_BITS, np.int64)
     for g, size in counted.groupBy("g").agg(F.sum("size")).collect():  # 65,536 rows at most
         sizes[g] = size
@@ -87,17 +96,19 @@ def into_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     offsets = freeze(counted.groupBy(shard(F.col("g")).alias("_shard"), F.col("slice").alias("_slice"))
                      .agg(F.sum("n").alias("_n"))
                      .select("_shard", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    at = F.row_number().over(Window.partitionBy("_shard", "_slice").orderBy("doc_id", row_key())) - 1
-    placed = docs.withColumns({"_shard": shard(group), "_slice": F.pmod(row_key(), F.lit(slices))})
-    return (placed.withColumn("_at", at).join(small_side(offsets, 24), ["_shard", "_slice"])
-            .withColumns({"size": text_size(), "text_crc32": text_crc32(), "shard": F.col("_shard"),
-                          "slot": F.col("_offset") + F.col("_at")})
-            .drop("_shard", "_slice", "_at", "_offset"))
+    at = F.row_number().over(Window.partitionBy("_shard", "_slice").orderBy("_order", "doc_id", "_key")) - 1
+    return (docs.withColumns({"_shard": shard(group), "_slice": slice_}).withColumn("_at", at)
+            .join(small_side(offsets, 24), ["_shard", "_slice"])
+            .withColumns({"shard": F.col("_shard"), "slot": F.col("_offset") + F.col("_at")})
+            .drop("_shard", "_slice", "_at", "_offset", "_key", "_order"))
 
 
 def shard_listing(docs: DataFrame) -> DataFrame:
     """The shard and slot of every document under the ``bytes`` law: shards of
-    nearly equal size. That law has no grown layout, so grown_shard is null."""
-    return into_shards(docs.select("doc_id", "text")).select(
+    nearly equal size. That law has no grown layout, so grown_shard is null. Texts are
+    measured where they are read and don't travel."""
+    measured = docs.select("doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"), row_key().alias("_key"),
+                           F.array().cast("array<long>").alias("_order"))
+    return _placed(measured, 8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

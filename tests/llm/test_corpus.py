@@ -314,3 +314,55 @@ def test_pipeline_on_odd_rows(spark, docs, empty, small_dir):
             table = stage(spark, table, small_dir)
             assert table.columns == docs.columns
         corpus_pipeline.STAGES[-1][1](spark, table, small_dir).collect()
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    # Made-up texts and items, some of one word.
+    texts = ["nothing at all here", "say no.", "No", "know", "a no-go", "x = 42;", "x = 421", None, "", "no " * 50_000, "say no."]
+    items = [(1, "no"), (2, "42"), (3, "= 4"), (4, ";"), (5, None), (6, " ")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(2, "No", "x")], "doc_id long, text string, item_ids string")
+    got = [(r.doc_id, r.item_ids) for r in decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()]
+    plain = [[i for i, item in items if item and item.strip() and re.search(
+        r"(?<![a-z0-9])%s(?![a-z0-9])" % re.escape(item) if item[0].isalnum() else r"%s(?![a-z0-9])" % re.escape(item)
+        if item[-1].isalnum() else re.escape(item), (t or "").lower())] for t in texts]
+    assert sorted(got) == sorted([*enumerate(plain), (2, [1])]) and plain[0] == [] and plain[1] == [1]
+
+
+def test_decontamination_matches_plain_search(spark):
+    # Made-up items and passages with up to two edits.
+    draw = random.Random(8)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ra", "sen", "do", "")]
+    items = [" ".join(draw.choices(words, k=9))[:44].strip() for _ in range(12)]
+
+    def edited(text: str, edits: int) -> str:
+        for _ in range(edits):
+            at = draw.randrange(len(text))
+            text = text[:at] + draw.choice(["", "z", text[at] + "z"]) + text[at + 1:]
+        return text
+
+    texts = [" ".join(draw.choices(words, k=8)) + " " + edited(draw.choice(items), draw.randint(0, 5)) + " end" for _ in range(60)]
+
+    def distance(item: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            last, row[0] = row[0], i
+            for j, d in enumerate(text, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+        return min(row)
+
+    expected = {i: [n for n, item in enumerate(items) if distance(item, t) <= int(0.05 * len(item))] for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.contamination(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {r.doc_id: r.item_ids for r in got.collect()} == expected
+    assert 10 < sum(map(bool, expected.values())) < 50
+
+
+def test_shards_keep_repeats_apart_and_shuffle_no_text(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * 20, "s") for i in range(300)] * 2, SCHEMA.split(", score")[0])
+    rows = sharding.into_shards(docs, shards=3, scattered=True).orderBy("shard", "slot").collect()
+    assert Counter(r.doc_id for r in rows) == Counter({i: 2 for i in range(300)})
+    assert [r.slot for r in rows] == [s for n in sorted(Counter(r.shard for r in rows).items()) for s in range(n[1])]
+    assert sum(a.doc_id == b.doc_id for a, b in zip(rows, rows[1:])) < 15  # by id it would be 300
+    plan = sharding.shard_listing(docs)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Window")]
+    assert "text#" not in above
