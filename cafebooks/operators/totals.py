@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafebooks.functions import calendar as cal
+from cafebooks.functions.formatting import format_amount
 from cafebooks.functions.numeric import MONEY_SUM, pct, total, total_quantity
-from cafebooks.operators.periods import STORE, dated, range_condition
+from cafebooks.operators.periods import STORE, dated, filter_week, order_by_key, range_condition
 from cafebooks.sources.ledgers import trimmed_item
 
 
@@ -220,3 +221,12 @@ def week_of_period_index(e: DataFrame, start: str, end: str, by=STORE) -> DataFr
     return w.select(*by, "week_start", F.date_add("week_start", 6).alias("week_end"),
                     F.row_number().over(Window.partitionBy(*by).orderBy("week_start"))
                     .alias("week_index"))
+
+
+def week_statement(e: DataFrame, day: str, scheme: str = "sunday", by=STORE) -> DataFrame:
+    """What a store bought, paid and received in the week that holds ``day``: one line per
+    ledger and named category, in order, with the amount as printed text."""
+    week = filter_week(e.where(F.col("category").isNotNull()), day, scheme)
+    lines = week.groupBy(*by, "kind", "category").agg(total("amount").alias("amount"))
+    return order_by_key(lines, ["kind", "category"], by).select(
+        *by, "position", F.col("kind").alias("ledger"), "category", "amount", format_amount("amount", prefix="R$ ").alias("text"))

@@ -446,6 +446,25 @@ def impute_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               "category", "item")))
 
 
+def week_statement(spark: SparkSession, tables_dir: str, day: str = "2024-05-15", scheme: str = "sunday") -> DataFrame:
+    """Each store's purchases, costs and receipts of one week, by category, as printed lines."""
+    return totals.week_statement(_entries(spark, tables_dir, CASH_KINDS, columns=BY_CATEGORY), day, scheme)
+
+
+def distinct_items_any_range(spark: SparkSession, tables_dir: str, first: str = "2024-02", last: str = "2025-01",
+                             sketches: str | None = None) -> DataFrame:
+    """Estimated number of distinct items that each store bought in a range of months.
+
+    ``sketches`` is where :func:`cafebooks.plans.runs.run_item_sketches` keeps its table;
+    any range is then answered from there. Without it the table is built first.
+    """
+    from cafebooks.plans.runs import run_item_sketches
+    from cafebooks.session import scratch_path
+    stored = spark.read.parquet(sketches) if sketches else run_item_sketches(
+        spark, tables_dir, scratch_path(spark, "item-sketches"))
+    return analysis.distinct_items(stored, first, last)
+
+
 # --- notes, names and trends ----------------------------------------------
 
 def _purchases_and_notes(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:

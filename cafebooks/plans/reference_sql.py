@@ -474,6 +474,14 @@ SELECT store_id, CAST(n // 4 AS INTEGER) AS year, CAST(n % 4 + 1 AS INTEGER) AS
 FROM b WHERE n >= 2022 * 4"""
 
 
+WEEK_STATEMENT_SQL = f"""{_WITH}, l AS (
+  SELECT store_id, kind, category, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(28,2)) AS amount FROM dated
+  WHERE kind <> 'sale' AND category IS NOT NULL AND d BETWEEN DATE '2024-05-12' AND DATE '2024-05-18' GROUP BY ALL
+)
+SELECT store_id, CAST(row_number() OVER (PARTITION BY store_id ORDER BY kind, category) AS INTEGER) AS position,
+       kind AS ledger, category, amount, 'R$ ' || format('{{:,.2f}}', amount) AS text FROM l"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every reference query of this module, by job name."""
     out = {}

@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents get a shard of nearly equal bytes and a slot there."""
-    return sharding.into_shards(docs, shards=8)
+    """Documents get a shard of nearly equal bytes and a slot there, repeats apart."""
+    return sharding.into_shards(docs, shards=8, scattered=True)
 
 
 STAGES = [

@@ -86,3 +86,17 @@ def test_months_add_up_to_years_and_shares_to_100(spark, small_dir):
          .groupBy("store_id", "year", "month", "iso_week").agg(F.sum("pct").alias("t"))
          .where(F.col("t").isNotNull()).collect())
     assert all(abs(r["t"] - 100) < 1e-6 for r in s)
+
+
+def test_distinct_items_of_any_range_from_stored_sketches(spark, data_root, tmp_path):
+    from cafebooks.plans.runs import run_item_sketches
+    folder, kept = f"{data_root}/sf0.01", str(tmp_path / "sketches")
+    run_item_sketches(spark, folder, kept)
+    run_item_sketches(spark, folder, kept, 2024, 6)  # one month again: the others stay
+    entries = jobs._entries(spark, folder, ("purchase",), columns=jobs.BY_ITEM).where("ts is not null and item is not null")
+    for first, last in (("2024-02", "2025-01"), ("2024-06", "2024-06")):
+        month = F.date_format("ts", "yyyy-MM")
+        exact = dict(entries.where(month.between(first, last)).groupBy("store_id")
+                     .agg(F.countDistinct(trimmed_item("item"))).collect())
+        got = {r.store_id: r["items"] for r in jobs.distinct_items_any_range(spark, folder, first, last, kept).collect()}
+        assert got.keys() == exact.keys() and all(abs(got[s] - n) <= max(1, 0.05 * n) for s, n in exact.items())
