@@ -1,255 +1,135 @@
 """Scoring documents with an n-gram language model of the whole corpus.
 
-A bigram model with stupid backoff: a word scores its bigram's count over that of
-the word before, or, where the bigram is not in the table, a fixed share of its own
-frequency. Bigrams are dealt to partitions by hash; each
-partition counts its own, looks up the occurrences in that table and adds up each
-document's part of the score.
-
-Common words have short numbers that every task knows. Every occurrence of another
-word goes, with the words beside it, to the partition of that word, which counts the
-word and its bigrams. Both ways give the same scores.
+The score is a stupid backoff: a word scores the count of the longest known n-gram that
+ends with it over the count of that n-gram without the word, times a fixed factor
+for every word of context that had to be given up.
+
+Documents are taken in slices. Each slice lists its different n-grams with their numbers of
+occurrences. The count tables, partitioned by ranges of n-gram hashes, add these up; joined to
+the lists they give every slice its n-grams' counts in the corpus, and each document the sum
+of its scores. An n-gram found everywhere thus costs one entry a slice, however often it occurs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafebooks.llm.common import freeze
-from cafebooks.llm.words import mix, pack, parts_for, raw_rows, slices
+from cafebooks.llm.common import in_slices, raw_text
+from cafebooks.llm.words import SLICE, hashed, parts_for, windows, word_spans
 
-# At most this many words are numbered: those with a larger share of all words than its inverse.
-MOST_WORDS = 1 << 22
 BACKOFF = 0.4
-# At most this many words have a larger share than its inverse. Bigrams of two such
-# words are counted in a table of fixed size, the others have no large share and are shuffled.
-_FREQUENT = 256
-_BITS = 23
-# Marks a word without a number, known by its hash. Words travel as 48 bits.
-_UNNUMBERED = 1 << 47
-# Scores are added up as whole millionths, so that their order has no effect.
-_UNIT = 1_000_000
-
-
-class Vocabulary:
-    """The numbered words with their counts. All others have number 0."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        order = np.argsort(words)
-        self.words, self.total = words[order], total
-        self.counts = np.concatenate([[1], counts[order]])
-        self.frequent = np.flatnonzero(self.counts * _FREQUENT > total)
-        self.rank = np.full(len(self.counts), -1)
-        self.rank[self.frequent] = np.arange(len(self.frequent))
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64)
-        kinds, kind = np.unique(words, return_inverse=True)
-        place = np.minimum(np.searchsorted(self.words, kinds), len(self.words) - 1)
-        return np.where(self.words[place] == kinds, place + 1, 0)[kind]
-
-    def scores(self, first: np.ndarray, second: np.ndarray, n: np.ndarray, least: int) -> np.ndarray:
-        """Log scores, in whole millionths, of bigrams that occur ``n`` times."""
-        seen, backed = n / self.counts[first], BACKOFF * self.counts[second] / self.total
-        return np.rint(np.log(np.where(n >= least, seen, backed)) * _UNIT).astype(np.int64)
-
-    def unnumbered_scores(self, word: np.ndarray, before: np.ndarray, after: np.ndarray, least: int) -> np.ndarray:
-        """The same for occurrences of words without a number: their part in the
-        bigrams with the words ``before`` and ``after``, which are 0 at a text's ends.
-
-        All occurrences of a word must be there. Of a bigram of two such words, each
-        adds what needs its own count: the first the score of a bigram in the table,
-        the second that of one outside.
-        """
-        _, kind, times = np.unique(word, return_inverse=True, return_counts=True)
-        own = np.where(times >= least, times, 1)[kind]  # a rare word counts as one occurrence
-        n_before, n_after = _times(kind, before), _times(kind, after)
-        count_before, count_after = (self.counts[np.where(w < _UNNUMBERED, w, 0)] for w in (before, after))
-        as_second = np.where(n_before < least, BACKOFF * own / self.total,
-                             np.where(before < _UNNUMBERED, n_before / count_before, 1))
-        as_first = np.where(n_after >= least, n_after / own,
-                            np.where(after < _UNNUMBERED, BACKOFF * count_after / self.total, 1))
-        return sum(np.rint(np.log(x) * _UNIT).astype(np.int64) for x in (
-            np.where(before == 0, own / self.total, as_second), np.where(after == 0, 1, as_first)))
-
-
-def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How often each row's pair of numbers occurs."""
-    kinds, b = np.unique(b, return_inverse=True)
-    _, pair, n = np.unique(a * len(kinds) + b, return_inverse=True, return_counts=True)
-    return n[pair]
-
-
-def vocabulary(rows: DataFrame, parts: int, least: int) -> Vocabulary:
-    """The words to number: of those that occur ``least`` times or more, the MOST_WORDS
-    commonest at most."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in slices(batches, copies=True):
-            words, n = np.unique(words, return_counts=True)
-            yield from pack((words % np.uint64(parts)).astype(np.int64), parts, word=words, n=n)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [(w.as_py(), n.as_py()) for b in batches for w, n in zip(b.column("word"), b.column("n"))]
-        words, n = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*packed), (np.uint64, np.int64))) \
-            if packed else (np.empty(0, np.uint64), np.empty(0, np.int64))
-        kinds, kind = np.unique(words, return_inverse=True)
-        sums = np.zeros(len(kinds), np.int64)
-        np.add.at(sums, kind, n)
-        often = sums >= least
-        yield pa.RecordBatch.from_pylist([{"word": kinds[often].tobytes(), "n": sums[often].tobytes(), "total": int(n.sum())}])
-
-    counted = freeze(rows.mapInArrow(count, "part int, word binary, n binary").repartitionById(parts, "part")
-                     .mapInArrow(add, "word binary, n binary, total long"))
-    total = counted.agg(F.sum("total")).first()[0] or 0
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for word, n in zip(batch.column("word"), batch.column("n")):
-                n = np.frombuffer(n.as_py(), np.int64)
-                often = n * MOST_WORDS > total
-                yield pa.RecordBatch.from_pylist([{"word": np.frombuffer(word.as_py(), np.uint64)[often].tobytes(),
-                                                   "n": n[often].tobytes()}])
+# A slice's list for one count table, the table's answer, or (without a table) the slice's documents.
+_ENTRIES = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("table", pa.int32()), ("grams", pa.binary()),
+                      ("counts", pa.binary()), ("docs", pa.binary())])
+_ENTRIES_SQL = "part int, slice long, table int, grams binary, counts binary, docs binary"
+
 
-    found = counted.select("word", "n").mapInArrow(common, "word binary, n binary").collect()
-    return Vocabulary(np.frombuffer(b"".join(r.word for r in found), np.uint64),
-                      np.frombuffer(b"".join(r.n for r in found), np.int64), total)
+def _entry(**values: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], _ENTRIES)
 
 
-def _bigrams(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document and both words of each bigram."""
-    at = np.flatnonzero(np.diff(doc) == 0)
-    return doc[at], words[at], words[at + 1]
+def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the 1, 2, ... ``order`` words that end at each word of a binary column,
+    one row per length and 0 where the text starts later; and the bounds of each text."""
+    data, starts, ends, bounds = word_spans(texts)
+    words = hashed(data, starts, ends)
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    grams = np.zeros((order, len(words)), np.uint64)
+    for n in range(min(order, len(words))):
+        grams[n, n:] = windows(words, n + 1)
+        grams[n, place < n] = 0
+    return grams, bounds
 
 
-def _rows(part: list, slice_id: int, doc: list, value: list) -> pa.RecordBatch:
-    """Packed values of one slice for some partitions; without documents, the
-    slice's own table."""
-    return pa.RecordBatch.from_arrays(
-        [pa.array(part, pa.int32()), pa.array([slice_id] * len(part), pa.int64()), pa.array(doc, pa.binary()),
-         pa.array(value, pa.binary())], ["part", "slice", "doc", "value"])
+def log_scores(counts: np.ndarray, grams: np.ndarray, total: int, least: int) -> np.ndarray:
+    """The log score of each word from the corpus counts of the n-grams that end there."""
+    score = np.log(np.where(counts[0] >= least, counts[0], 1) / total)
+    for n in range(1, len(counts)):
+        score[grams[n] != 0] += np.log(BACKOFF)
+        known = np.flatnonzero((counts[n] >= least) & (grams[n] != 0))
+        score[known] = np.log(counts[n, known] / counts[n - 1, known - 1])
+    return score
 
 
-def corpus_scores(docs: DataFrame, least: int = 2) -> DataFrame:
+def corpus_scores(docs: DataFrame, order: int = 3, least: int = 2) -> DataFrame:
     """Each document's likelihood under a model of all ``docs``.
 
-    Returns one row per document: doc_id, n_words, log_score (the sum of
-    the words' log scores, natural) and mean_log_score. Words and bigrams that
-    occur fewer than ``least`` times are not in the tables, so that a text does not
-    vouch for itself; neither are bigrams with such a word. The first word of a
-    text scores its frequency. Texts without words, null included, score 0 and
-    have a null mean. Rows alike in id and text get one row; the model counts each.
-    Other columns are ignored.
+    Returns one row per row of ``docs``: doc_id, n_words, log_score (the sum of the words'
+    log scores, natural) and mean_log_score. N-grams have up to ``order`` words. Those that
+    occur fewer than ``least`` times are not in the tables, so that a text does not vouch for
+    itself; a word outside the tables counts as one occurrence. The first words of a text
+    have less context and give up none. Texts without words, null included, score 0 and have
+    a null mean. Repeated rows are all counted and scored. Other columns are ignored.
     """
-    spark, rows = docs.sparkSession, raw_rows(docs)
-    parts = parts_for(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    known = spark.sparkContext.broadcast(vocabulary(rows, parts, least))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for ids, words, bounds in slices(batches, copies=True):
-            yield ids, words, known.value.numbers(words), np.repeat(np.arange(len(ids)), np.diff(bounds))
-
-    def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, size = known.value.rank, len(known.value.frequent)
-        table = np.zeros(size * size, np.int64)
-        for _, _, words, doc in encoded(batches):
-            _, first, second = _bigrams(rank[words], doc)
-            both = (first >= 0) & (second >= 0)
-            table += np.bincount(first[both] * size + second[both], minlength=len(table))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), pa.array(table)], ["pair", "n"])
-
-    table = np.zeros(len(known.value.frequent) ** 2, np.int64)
-    for pair, n in rows.mapInArrow(count_frequent, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
-        table[pair] = n
-    frequent = spark.sparkContext.broadcast(table)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = known.value
-        for ids, hashes, words, doc in encoded(batches):
-            # Numbered first words and bigrams of frequent words are scored here.
-            score = np.zeros(len(ids), np.int64)
-            start = np.flatnonzero(np.diff(doc, prepend=-1))
-            start = start[words[start] > 0]
-            score[doc[start]] = np.rint(np.log(model.counts[words[start]] / max(1, model.total)) * _UNIT)
-            own, first, second = _bigrams(words, doc)
-            a, b = model.rank[first], model.rank[second]
-            here, away = (a >= 0) & (b >= 0), (first > 0) & (second > 0)
-            away &= ~here
-            n = frequent.value[a[here] * len(model.frequent) + b[here]]
-            np.add.at(score, own[here], model.scores(first[here], second[here], n, least))
-            slice_id = xxhash.xxh64_intdigest(ids.tobytes()) >> 1
-            pair = (first << _BITS | second)[away].astype(np.uint64)
-            # Words without a number, each with its neighbours.
-            rare, next_to = np.flatnonzero(words == 0), np.zeros((2, len(words)), np.int64)
-            code = np.where(words > 0, words, (hashes >> np.uint64(17)).astype(np.int64) | _UNNUMBERED)
-            inside = np.flatnonzero(np.diff(doc) == 0)
-            next_to[0, inside + 1], next_to[1, inside] = code[inside], code[inside + 1]
-            around = np.stack([(hashes[rare] >> np.uint64(16)).astype(np.int64), *next_to[:, rare]], axis=1)
-            for part, of, values in ((mix(pair), own[away], pair.reshape(-1, 1)), (hashes[rare], doc[rare], around)):
-                short = values.view(np.uint16).reshape(*values.shape, 4)[:, :, :3]
-                for batch in pack((part % np.uint64(parts)).astype(np.int64), parts, doc=of.astype(np.uint16), value=short):
-                    yield _rows(batch.column("part"), slice_id, batch.column("doc"), batch.column("value"))
-            settled = np.column_stack([ids, np.ones(len(ids), np.int64), np.bincount(doc, minlength=len(ids)), score])
-            yield _rows([slice_id % parts], slice_id, [b""], [settled.tobytes()])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score this partition's bigrams and words; each slice's sums go to the slice's own partition."""
-        found = {1: [], 3: []}  # by numbers an entry: bigrams, and words with their neighbours
+    rows = docs.select(F.col("doc_id").cast("long"), raw_text().alias("raw"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "raw", SLICE):
+            data, starts, _, _ = word_spans(batch.column("raw"))
+            yield pa.RecordBatch.from_pydict({"bytes": [len(data)], "words": [len(starts)]})
+
+    size, total = rows.mapInArrow(measure, "bytes long, words long").agg(F.sum("bytes"), F.sum("words")).first()
+    parts = parts_for(docs.sparkSession, size or 0)
+    ranges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in zip(count(TaskContext.get().partitionId() << 32), in_slices(batches, "raw", SLICE)):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield _entry(part=number % parts, slice=number, docs=packed.getvalue().to_pybytes())
+            kinds, times = np.unique(ngrams(batch.column("raw"), order)[0], return_counts=True)
+            cuts = [0, *np.searchsorted(kinds, ranges), len(kinds)]
+            for table, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:  # sorted hashes, byte by byte, compress well
+                    yield _entry(part=table, slice=number, table=table, counts=times[a:b].tobytes(),
+                                 grams=kinds[a:b].view(np.uint8).reshape(-1, 8).T.tobytes())
+
+    def count_and_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists, grams, times = [], [], []
         for batch in batches:
-            for part, slice_id, doc, value in zip(*(c.to_pylist() for c in batch.columns)):
-                if doc:
-                    doc = np.frombuffer(doc, np.uint16)
-                    value = np.frombuffer(value, np.uint16).reshape(len(doc), -1, 3)
-                    found[value.shape[1]].append((slice_id, doc, value))
+            for entry in batch.to_pylist():
+                if entry["table"] is None:
+                    yield _entry(**entry)
                 else:
-                    yield _rows([part], slice_id, [doc], [value])
-        for width, entries in found.items():
-            if not entries:
-                continue
-            packed = np.concatenate([value for *_, value in entries]).astype(np.int64)
-            packed = packed[..., 0] | packed[..., 1] << 16 | packed[..., 2] << 32
-            if width == 1:
-                table, pair, n = np.unique(packed[:, 0], return_inverse=True, return_counts=True)
-                score = known.value.scores(table >> _BITS, table & (1 << _BITS) - 1, n, least)[pair]
-            else:
-                score = known.value.unnumbered_scores(*packed.T, least)
-            at = 0
-            for slice_id, doc, _ in entries:  # a slice's entries are in the order of its documents
-                first = np.flatnonzero(np.diff(doc.astype(np.int64), prepend=-1))
-                sums = np.add.reduceat(score[at:at + len(doc)], first)
-                at += len(doc)
-                yield _rows([slice_id % parts], slice_id, [doc[first].tobytes()], [sums.tobytes()])
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settled, sums = {}, {}
+                    lists.append((entry["slice"], entry["table"]))
+                    grams.append(np.ascontiguousarray(np.frombuffer(entry["grams"], np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0])
+                    times.append(np.frombuffer(entry["counts"], np.int64))
+        if lists:
+            _, gram = np.unique(np.concatenate(grams), return_inverse=True)
+            counts = np.bincount(gram, np.concatenate(times)).astype(np.int64)[gram]
+            for (number, table), own in zip(lists, np.split(counts, np.cumsum([len(g) for g in grams])[:-1])):
+                yield _entry(slice=number, table=table, counts=own.tobytes())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, counts = {}, defaultdict(dict)
         for batch in batches:
-            for _, slice_id, doc, values in zip(*(c.to_pylist() for c in batch.columns)):
-                values = np.frombuffer(values, np.int64)
-                if doc:
-                    np.add.at(sums.setdefault(slice_id, np.zeros(1 << 16, np.int64)), np.frombuffer(doc, np.uint16), values)
-                else:  # a slice of repeated rows may come twice: copies are counted
-                    rows = values.reshape(-1, 5).copy()
-                    if slice_id in settled:
-                        rows[:, 2:] += settled[slice_id][:, 2:]
-                    settled[slice_id] = rows
-        for slice_id, rows in settled.items():
-            if slice_id in sums:
-                rows[:, 4] += sums[slice_id][:len(rows)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T.copy()],
-                                             ["doc_id", "row_key", "copies", "n_words", "score"])
-
-    packed = "part int, slice long, doc binary, value binary"
-    sums = (rows.mapInArrow(look_up, packed).repartitionById(parts, "part")
-            .mapInArrow(add, packed).repartitionById(parts, "part")
-            .mapInArrow(finish, "doc_id long, row_key long, copies long, n_words long, score long")
-            .groupBy("doc_id", "row_key").agg(*[F.sum(c).alias(c) for c in ("copies", "n_words", "score")]))
-    n_words, score = F.expr("n_words div copies"), F.expr("score div copies") / _UNIT
-    return sums.select(F.when(F.col("doc_id") != (1 << 63) - 1, F.col("doc_id")).alias("doc_id"),
-                       n_words.alias("n_words"), score.alias("log_score"),
-                       F.when(n_words > 0, score / n_words).alias("mean_log_score"))
+            for entry in batch.to_pylist():
+                if entry["table"] is None:
+                    texts[entry["slice"]] = entry["docs"]
+                else:
+                    counts[entry["slice"]][entry["table"]] = entry["counts"]
+        for number, packed in texts.items():
+            batch = pa.ipc.open_stream(packed).read_next_batch()
+            grams, bounds = ngrams(batch.column("raw"), order)
+            own, n_words = counts.pop(number, {}), np.diff(bounds)
+            found = np.frombuffer(b"".join(own[table] for table in sorted(own)), np.int64)
+            score = np.zeros(len(n_words))
+            if len(found):
+                found = found[np.unique(grams, return_inverse=True)[1].reshape(grams.shape)]
+                score = np.bincount(np.repeat(np.arange(len(n_words)), n_words), log_scores(found, grams, total, least), len(n_words))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(score)],
+                                             ["doc_id", "n_words", "log_score"])
+
+    return (rows.mapInArrow(list_ngrams, _ENTRIES_SQL).repartitionById(parts, "part")
+            .mapInArrow(count_and_join, _ENTRIES_SQL).repartition(parts, "slice")
+            .mapInArrow(add_up, "doc_id long, n_words long, log_score double")
+            .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

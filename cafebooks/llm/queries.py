@@ -47,7 +47,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's score under a bigram model of all documents."""
+    """Every document's score under a trigram model of all documents."""
     return ngram_lm.corpus_scores(read_table(spark, tables, "documents"))
 
 

@@ -20,7 +20,8 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Odd multipliers of the two polynomial hashes and their inverses modulo 2**64.
 _BYTE, _WORD = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _powers: dict[int, np.ndarray] = {}
-_SLICE = 4 << 20
+# Bytes of text that are worked on at once.
+SLICE = 4 << 20
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -87,30 +88,17 @@ def raw_rows(docs: DataFrame) -> DataFrame:
                        row_key().alias("row_key"), raw_text().alias("raw"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], copies: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Documents in slices of at most 65,536: their (doc_id, row_key) pairs, their
     word hashes and the bounds of each document. They are ordered by id, with rows
-    alike in id and text once each; with ``copies``, all rows come as they are."""
-    for batch in in_slices(batches, "raw", _SLICE):
+    alike in id and text once each."""
+    for batch in in_slices(batches, "raw", SLICE):
         ids = np.stack([batch.column("doc_id").to_numpy(), batch.column("row_key").to_numpy()], axis=1)
-        rows = np.arange(len(ids))
-        if not copies:
-            ids, rows = np.unique(ids, axis=0, return_index=True)
+        ids, rows = np.unique(ids, axis=0, return_index=True)
         data, starts, ends, bounds = word_spans(batch.column("raw").take(pa.array(rows)))
         yield ids, hashed(data, starts, ends), bounds
 
 
-def pack(part: np.ndarray, parts: int, **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per partition number with its entries' rows of ``arrays`` as bytes."""
-    order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
-    used = np.flatnonzero(np.diff(bounds))
-    own = [order[bounds[p]:bounds[p + 1]] for p in used]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), *(pa.array([a[o].tobytes() for o in own], pa.binary()) for a in arrays.values())],
-        ["part", *arrays])
-
-
 def deal(ids: np.ndarray, part: np.ndarray, doc: np.ndarray, parts: int, settled: np.ndarray,
          **arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pack the entries of a slice by partition number. ``doc`` has the row of

@@ -164,29 +164,30 @@ def test_repeated_passages(docs, empty, rows):
     assert repeats.without_repeats(docs).count() == len(rows) and repeats.without_repeats(empty).count() == 0
 
 
-def test_language_model_scores(docs, empty, rows):
-    texts = {r[:2] for r in rows}
-    words = Counter(w for _, t, *_ in rows for w in _words(t))
-    pairs = Counter(p for _, t, *_ in rows for p in zip(_words(t), _words(t)[1:]))
-    total, known = sum(words.values()), {w: n for w, n in words.items() if n > 1}
-    got = ngram_lm.corpus_scores(docs).collect()
-    assert len(got) == len(texts)
-    by_id = dict(texts)
-    for r in got:
-        own = _words(by_id[r.doc_id])
-        score = math.log(known.get(own[0], 1) / total) if own else 0
-        for a, b in zip(own, own[1:]):
-            seen = a in known and b in known and pairs[a, b] > 1
-            score += math.log(pairs[a, b] / words[a] if seen else 0.4 * known.get(b, 1) / total)
-        assert r.n_words == len(own) and abs(r.log_score - score) < 1e-5 * (1 + len(own))
-    assert ngram_lm.corpus_scores(empty).count() == 0
-
-
-@pytest.mark.parametrize("most", [1, 250])
-def test_language_model_scores_do_not_depend_on_numbered_words(docs, monkeypatch, most):
-    expected = sorted(ngram_lm.corpus_scores(docs).collect(), key=str)
-    monkeypatch.setattr(ngram_lm, "MOST_WORDS", most)
-    assert sorted(ngram_lm.corpus_scores(docs).collect(), key=str) == expected
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_scores(docs, empty, rows, order):
+    def ending(words, at, n):
+        return tuple(words[at - n + 1:at + 1])
+
+    texts = [(i, _words(t)) for i, t, *_ in rows]
+    counts = Counter(ending(words, at, n) for _, words in texts for at in range(len(words))
+                     for n in range(1, min(order, at + 1) + 1))
+    total = sum(len(words) for _, words in texts)
+
+    def score(words, at, n):
+        gram = ending(words, at, n)
+        if n == 1:
+            return (counts[gram] if counts[gram] > 1 else 1) / total
+        return counts[gram] / counts[gram[:-1]] if counts[gram] > 1 else 0.4 * score(words, at, n - 1)
+
+    expected = [(i, len(words), sum(math.log(score(words, at, min(order, at + 1))) for at in range(len(words))))
+                for i, words in texts]
+    got = ngram_lm.corpus_scores(docs, order).collect()
+    assert len(got) == len(rows)
+    for r, (i, n, log_score) in zip(sorted(got, key=lambda r: str(r.doc_id)), sorted(expected, key=lambda e: str(e[0]))):
+        assert (r.doc_id, r.n_words) == (i, n) and math.isclose(r.log_score, log_score, rel_tol=1e-9)
+        assert r.mean_log_score is None if n == 0 else math.isclose(r.mean_log_score, log_score / n, rel_tol=1e-9)
+    assert ngram_lm.corpus_scores(empty, order).count() == 0
 
 
 def test_edit_matching(spark, docs, empty):
