@@ -95,3 +95,17 @@ def in_slices(batches: Iterator[pa.RecordBatch], name: str, most: int = 1 << 20
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield batch.slice(start, end - start)
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], name: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`in_slices`, with small batches put together up to ``most`` bytes."""
+    held, size = [], 0
+    for batch in in_slices(batches, name, most):
+        own = batch.column(name).nbytes
+        if held and size + own > most:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += own
+    if held:
+        yield pa.concat_batches(held)

@@ -22,29 +22,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafebooks.llm.common import in_slices, raw_text
-from cafebooks.llm.words import SLICE, hashed, parts_for, windows, word_spans
+from cafebooks.llm.common import in_blocks, in_slices, raw_text
+from cafebooks.llm.words import hashed, parts_for, windows, word_spans
 
 BACKOFF = 0.4
+# Bytes of text in a slice. Larger ones list fewer n-grams in all and take more memory.
+SLICE = 12 << 20
 # A slice's list for one count table, the table's answer, or (without a table) the slice's documents.
-_ENTRIES = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("table", pa.int32()), ("grams", pa.binary()),
-                      ("counts", pa.binary()), ("docs", pa.binary())])
-_ENTRIES_SQL = "part int, slice long, table int, grams binary, counts binary, docs binary"
+_ENTRIES = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("table", pa.int32()), ("size", pa.int32()),
+                      ("grams", pa.binary()), ("counts", pa.binary()), ("docs", pa.binary())])
+_ENTRIES_SQL = "part int, slice long, table int, size int, grams binary, counts binary, docs binary"
 
 
 def _entry(**values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([values], _ENTRIES)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte by byte: the high bytes are mostly alike."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64)[:, 0]
+
+
 def ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the 1, 2, ... ``order`` words that end at each word of a binary column,
-    one row per length and 0 where the text starts later; and the bounds of each text."""
+    one row per length and 0 where the text starts later; and the bounds of each text.
+
+    Hashes have 56 bits: of a hundred billion n-grams, about one in a million shares its hash."""
     data, starts, ends, bounds = word_spans(texts)
     words = hashed(data, starts, ends)
     place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-    grams = np.zeros((order, len(words)), np.uint64)
+    grams = np.zeros((order, len(words)), np.int64)
     for n in range(min(order, len(words))):
-        grams[n, n:] = windows(words, n + 1)
+        grams[n, n:] = windows(words, n + 1) >> np.uint64(8)
         grams[n, place < n] = 0
     return grams, bounds
 
@@ -78,20 +92,20 @@ def corpus_scores(docs: DataFrame, order: int = 3, least: int = 2) -> DataFrame:
 
     size, total = rows.mapInArrow(measure, "bytes long, words long").agg(F.sum("bytes"), F.sum("words")).first()
     parts = parts_for(docs.sparkSession, size or 0)
-    ranges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    ranges = np.arange(1, parts) * ((1 << 56) // parts)
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in zip(count(TaskContext.get().partitionId() << 32), in_slices(batches, "raw", SLICE)):
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        for number, batch in zip(count(TaskContext.get().partitionId() << 32), in_blocks(batches, "raw", SLICE)):
+            packed, smaller = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+            with pa.ipc.new_stream(packed, batch.schema, options=smaller) as stream:
                 stream.write_batch(batch)
             yield _entry(part=number % parts, slice=number, docs=packed.getvalue().to_pybytes())
             kinds, times = np.unique(ngrams(batch.column("raw"), order)[0], return_counts=True)
             cuts = [0, *np.searchsorted(kinds, ranges), len(kinds)]
             for table, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:  # sorted hashes, byte by byte, compress well
-                    yield _entry(part=table, slice=number, table=table, counts=times[a:b].tobytes(),
-                                 grams=kinds[a:b].view(np.uint8).reshape(-1, 8).T.tobytes())
+                if a < b:
+                    yield _entry(part=table, slice=number, table=table, size=b - a,
+                                 grams=_pack(np.diff(kinds[a:b], prepend=0)), counts=_pack(times[a:b]))
 
     def count_and_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists, grams, times = [], [], []
@@ -101,13 +115,13 @@ def corpus_scores(docs: DataFrame, order: int = 3, least: int = 2) -> DataFrame:
                     yield _entry(**entry)
                 else:
                     lists.append((entry["slice"], entry["table"]))
-                    grams.append(np.ascontiguousarray(np.frombuffer(entry["grams"], np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0])
-                    times.append(np.frombuffer(entry["counts"], np.int64))
+                    grams.append(np.cumsum(_unpack(entry["grams"], entry["size"])))
+                    times.append(_unpack(entry["counts"], entry["size"]))
         if lists:
             _, gram = np.unique(np.concatenate(grams), return_inverse=True)
             counts = np.bincount(gram, np.concatenate(times)).astype(np.int64)[gram]
             for (number, table), own in zip(lists, np.split(counts, np.cumsum([len(g) for g in grams])[:-1])):
-                yield _entry(slice=number, table=table, counts=own.tobytes())
+                yield _entry(slice=number, table=table, size=len(own), counts=_pack(own))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, counts = {}, defaultdict(dict)
@@ -116,12 +130,12 @@ def corpus_scores(docs: DataFrame, order: int = 3, least: int = 2) -> DataFrame:
                 if entry["table"] is None:
                     texts[entry["slice"]] = entry["docs"]
                 else:
-                    counts[entry["slice"]][entry["table"]] = entry["counts"]
+                    counts[entry["slice"]][entry["table"]] = entry["counts"], entry["size"]
         for number, packed in texts.items():
             batch = pa.ipc.open_stream(packed).read_next_batch()
             grams, bounds = ngrams(batch.column("raw"), order)
             own, n_words = counts.pop(number, {}), np.diff(bounds)
-            found = np.frombuffer(b"".join(own[table] for table in sorted(own)), np.int64)
+            found = np.concatenate([np.empty(0, np.int64), *(_unpack(*own[table]) for table in sorted(own))])
             score = np.zeros(len(n_words))
             if len(found):
                 found = found[np.unique(grams, return_inverse=True)[1].reshape(grams.shape)]

@@ -20,8 +20,7 @@ _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Odd multipliers of the two polynomial hashes and their inverses modulo 2**64.
 _BYTE, _WORD = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _powers: dict[int, np.ndarray] = {}
-# Bytes of text that are worked on at once.
-SLICE = 4 << 20
+_SLICE = 4 << 20
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -92,7 +91,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
     """Documents in slices of at most 65,536: their (doc_id, row_key) pairs, their
     word hashes and the bounds of each document. They are ordered by id, with rows
     alike in id and text once each."""
-    for batch in in_slices(batches, "raw", SLICE):
+    for batch in in_slices(batches, "raw", _SLICE):
         ids = np.stack([batch.column("doc_id").to_numpy(), batch.column("row_key").to_numpy()], axis=1)
         ids, rows = np.unique(ids, axis=0, return_index=True)
         data, starts, ends, bounds = word_spans(batch.column("raw").take(pa.array(rows)))
