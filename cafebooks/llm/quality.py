@@ -21,7 +21,7 @@ from cafebooks.llm.words import hashed, word_spans
 PASSAGE_WORDS = 64
 # The model is fitted on this many labelled documents at most, and on fewer if they have
 # more passages together than fit the memory.
-SAMPLE_DOCUMENTS, MOST_PASSAGES = 3000, 1 << 18
+SAMPLE_DOCUMENTS, MOST_PASSAGES = 3000, 1 << 17
 THRESHOLD = 0.7
 
 # Kinds of characters whose shares describe a passage.
@@ -32,11 +32,17 @@ _KIND[128:] += 1
 for _i, _characters in enumerate(_KINDS):
     _KIND[[*_characters]] = _i
 _N_KINDS = len(_KINDS) + 2
-_N_FEATURES = _N_KINDS + 5
+# Words, and pairs of neighbouring characters, are told apart by this many buckets each.
+_BUCKETS = 64
+_N_SHAPES = _N_KINDS + 5
+_N_FEATURES = _N_SHAPES + 2 * _BUCKETS
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int64)
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage of a binary column, and each text's bounds in them.
+    """Features of every passage of a binary column, and each text's bounds in them:
+    its kinds of characters, word lengths and repetition, which words it has, and which
+    characters follow each other there.
 
     A text is cut into passages of nearly equal length; one without words has a
     single passage of zeros.
@@ -56,9 +62,16 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = ends[tail] - starts[head]
     # Characters from a passage's first word to its last; what lies between passages is left out.
     inside = np.repeat(starts[head] - np.cumsum(length) + length, length) + np.arange(length.sum())
-    kinds = np.bincount(np.repeat(used, length) * _N_KINDS + _KIND[data[inside]], minlength=len(features) * _N_KINDS)
+    own, text = np.repeat(used, length), data[inside]
+    kinds = np.bincount(own * _N_KINDS + _KIND[text], minlength=len(features) * _N_KINDS)
     features[used, :_N_KINDS] = kinds.reshape(-1, _N_KINDS)[used] / length[:, None]
+    text, within = _LOWER[text], own[1:] == own[:-1]
+    pair = ((text[:-1] << 8 | text[1:]) * 40503 & 0xFFFF) * _BUCKETS >> 16
     word = hashed(data, starts, ends)
+    for at, owner, bucket, n in ((_N_SHAPES, own[1:][within], pair[within], length),
+                                 (_N_SHAPES + _BUCKETS, passage, (word % np.uint64(_BUCKETS)).astype(np.int64), words[used])):
+        found = np.bincount(owner * _BUCKETS + bucket, minlength=len(features) * _BUCKETS)
+        features[used, at:at + _BUCKETS] = found.reshape(-1, _BUCKETS)[used] / n[:, None]
     order = np.lexsort((word, passage))
     new = (np.diff(word[order], prepend=~word[order[:1]]) != 0) | (np.diff(passage[order], prepend=-1) != 0)
     runs = np.flatnonzero(new)
@@ -67,7 +80,7 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     again = np.zeros(len(passage), bool)
     again[1:] = (word[1:] == word[:-1]) & (passage[1:] == passage[:-1])
     share = np.maximum(words, 1)
-    features[:, _N_KINDS:] = np.stack([
+    features[:, _N_KINDS:_N_SHAPES] = np.stack([
         np.bincount(passage, ends - starts, len(features)) / share / 10,
         np.bincount(passage[order], new, len(features)) / share, most / share,
         np.bincount(passage, again, len(features)) / share, words / PASSAGE_WORDS], axis=1)
@@ -78,35 +91,40 @@ class AttentionModel:
     """Passage encoder, gated attention and document score, fitted by gradient descent."""
 
     def __init__(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int = 200):
-        self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+        self.mean, self.scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
+        self.scale[_N_SHAPES:] *= _BUCKETS ** 0.5  # all buckets of a kind vary as much as one other feature
         draw = np.random.default_rng(0).normal
         shapes = {"encode": (features.shape[1] + 1, 16), "look": (16, 8), "gate": (16, 8), "weigh": (8,), "score": (17,)}
         self.weights = {k: draw(size=s) / np.sqrt(s[0]) for k, s in shapes.items()}
         moments = {k: (np.zeros(s), np.zeros(s)) for k, s in shapes.items()}
+        x = self._standard(features)
         for step in range(1, steps + 1):
-            for k, slope in self._slopes(features, bounds, labels).items():
+            for k, slope in self._slopes(x, bounds, labels).items():
                 slope = slope + 1e-4 * self.weights[k]
                 m, v = (0.9 * moments[k][0] + 0.1 * slope, 0.999 * moments[k][1] + 0.001 * slope ** 2)
                 moments[k] = m, v
                 self.weights[k] = self.weights[k] - 0.02 * (m / (1 - 0.9 ** step)) / (
                     np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
-    def _forward(self, features: np.ndarray, bounds: np.ndarray) -> tuple:
+    def _standard(self, features: np.ndarray) -> np.ndarray:
+        x = np.ones((len(features), features.shape[1] + 1), np.float32)
+        x[:, :-1] = np.clip((features - self.mean) / self.scale, -8, 8)
+        return x
+
+    def _forward(self, x: np.ndarray, bounds: np.ndarray) -> tuple:
         w, doc = self.weights, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        x = np.clip((features - self.mean) / self.scale, -8, 8)
-        x = np.column_stack([x, np.ones(len(x))])
-        encoded = np.tanh(x @ w["encode"])
+        encoded = np.tanh(x @ w["encode"].astype(np.float32)).astype(float)
         look, gate = np.tanh(encoded @ w["look"]), 1 / (1 + np.exp(-(encoded @ w["gate"])))
         weight = (look * gate) @ w["weigh"]
         weight = np.exp(weight - np.maximum.reduceat(weight, bounds[:-1])[doc])
         weight /= np.add.reduceat(weight, bounds[:-1])[doc]
         pooled = np.add.reduceat(weight[:, None] * encoded, bounds[:-1])
         score = 1 / (1 + np.exp(-np.clip(pooled @ w["score"][:-1] + w["score"][-1], -30, 30)))
-        return doc, x, encoded, look, gate, weight, pooled, score
+        return doc, encoded, look, gate, weight, pooled, score
 
-    def _slopes(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def _slopes(self, x: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        doc, x, encoded, look, gate, weight, pooled, score = self._forward(features, bounds)
+        doc, encoded, look, gate, weight, pooled, score = self._forward(x, bounds)
         error = (score - labels) / len(labels)
         to_pooled = (error[:, None] * w["score"][:-1])[doc]
         pull = weight * ((encoded - pooled[doc]) * to_pooled).sum(axis=1)
@@ -115,11 +133,11 @@ class AttentionModel:
         to_encoded = weight[:, None] * to_pooled + to_look @ w["look"].T + to_gate @ w["gate"].T
         return {"score": np.append(error @ pooled, error.sum()), "weigh": pull @ (look * gate),
                 "look": encoded.T @ to_look, "gate": encoded.T @ to_gate,
-                "encode": x.T @ (to_encoded * (1 - encoded ** 2))}
+                "encode": x.T @ (to_encoded * (1 - encoded ** 2)).astype(np.float32)}
 
     def scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likelihood of label 1 for each document; every document has passages."""
-        return self._forward(features, bounds)[-1]
+        return self._forward(self._standard(features), bounds)[-1]
 
 
 def held_out() -> Column:
@@ -154,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     fit_in = np.cumsum([size for _, size in sizes]) <= MOST_PASSAGES * _N_FEATURES * 4
     found = drawn.where(F.col("turn") <= sizes[max(1, fit_in.sum()) - 1][0]).collect()
     found.sort(key=lambda r: (r.doc_id, r.features))
-    features = [np.frombuffer(r.features, np.float32).reshape(-1, _N_FEATURES).astype(float) for r in found]
+    features = [np.frombuffer(r.features, np.float32).reshape(-1, _N_FEATURES) for r in found]
     bounds = np.concatenate([[0], np.cumsum([len(f) for f in features])])
     return AttentionModel(np.concatenate(features), bounds, np.array([r.quality for r in found], float))
 

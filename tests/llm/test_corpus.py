@@ -308,6 +308,25 @@ def test_quality_is_learned_from_whole_documents(spark, monkeypatch):
     assert quality.fit(docs, labels) == [40] * 10
 
 
+def test_quality_tells_fluent_from_scrambled_texts(spark):
+    # Made-up sentences. Scrambled ones have other letters in place of each, so that word
+    # lengths, repetition and kinds of characters stay.
+    nouns = "teacher river garden letter window summer doctor village engine market".split()
+    verbs = "opened followed carried watched painted repaired visited described".split()
+    scrambled = str.maketrans("abcdefghijklmnopqrstuvwxyz", "qzjxkvbpygwfmucdhlnotrseai")
+
+    def text(i):
+        draw = random.Random(i)
+        sentences = [f"the {draw.choice(nouns)} {draw.choice(verbs)} a {draw.choice(nouns)} near the {draw.choice(nouns)}."
+                     for _ in range(draw.randint(5, 40))]
+        return " ".join(sentences) if i % 2 else " ".join(sentences).translate(scrambled)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    scored = quality.quality_listing(docs, labels).where("held_out").collect()
+    assert len(scored) > 30 and all(r.predicted == r.doc_id % 2 for r in scored)
+
+
 def test_pipeline_on_odd_rows(spark, docs, empty, small_dir):
     import corpus_pipeline
     for table in (docs, empty):
