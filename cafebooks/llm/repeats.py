@@ -1,14 +1,15 @@
 """Removing passages that already stand earlier in the corpus.
 
 Passages are found by doubling: only windows that are repeated at one length are
-extended to twice that length. Of the short windows inside each long one, the one
-with the smallest hash is its anchor. Equal passages have equal anchors, so long
-windows are compared only where their anchors are repeated.
+extended to twice that length, and windows that stand alone go no further. At the
+first length even fewer windows are compared. Of the short windows inside each long
+one, the one with the smallest hash is its anchor. Equal passages have equal anchors,
+and neighbours mostly share theirs, so about one short window in six is looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,70 +17,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cafebooks.llm.common import freeze, raw_text, row_key, small_side
-from cafebooks.llm.words import deal, gather, mix, parts_for, raw_rows, slices, windows
-
-
-_PACKED = dict(anchor=(np.uint64, 1), at=(np.int32, 1), offset=(np.uint8, 1), tail=(np.uint16, 3), settled=(np.int64, 3))
-
-
-def _spans(ids: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """(row_key, start, end) of the words under windows ordered by document and start."""
-    if not len(doc):
-        return np.empty((0, 3), np.int64)
-    new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(start, prepend=0) > length))
-    return np.stack([ids[doc[new], 1], start[new], np.append(start[new[1:] - 1], start[-1]) + length], axis=1)
-
-
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(row_key, start, end): words in windows of ``length`` that occur earlier,
-    in a document with a smaller id or further up in the same one."""
-    half = length // 2
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = parts_for(docs.sparkSession, size)
-
+from cafebooks.llm.words import deal, gather, parts_for, raw_rows, slices, windows
+
+_PACKED = dict(window=(np.uint64, 1), start=(np.int32, 1), run=(np.uint8, 1), settled=(np.int64, 3))
+# Windows that one partition compares, about, and the bytes of text that have as many anchors.
+_COMPARED, _ANCHORED = 2 << 20, 64 << 20
+
+# Windows of a slice: their hashes, documents and first words, and for how many long windows each stands.
+Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _runs(ids: np.ndarray, doc: np.ndarray, start: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """(row_key, start, end) of ``run`` places from each start, put together where they touch."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order].astype(np.int64), start[order].astype(np.int64) + run[order]
+    new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (start > np.roll(end, 1)))
+    return np.stack([ids[doc[new], 1], start[new], end[np.append(new[1:], len(doc)) - 1]], axis=1) if len(doc) else (
+        np.empty((0, 3), np.int64))
+
+
+def _anchors(words: np.ndarray, bounds: np.ndarray, length: int) -> Windows:
+    """The anchors of all windows of ``length`` words."""
+    half = max(1, length // 2)
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = np.flatnonzero(np.arange(len(words)) + length <= bounds[doc + 1])
+    if not len(at):
+        return np.empty(0, np.uint64), at, at, at
+    short = windows(words, half)
+    anchor = at + np.lib.stride_tricks.sliding_window_view(short, length - half + 1).argmin(axis=1)[at]
+    new = np.flatnonzero(np.diff(anchor, prepend=-1))  # windows with the same anchor stand in a row
+    return short[anchor[new]], doc[at[new]], at[new] - bounds[doc[at[new]]], np.diff(new, append=len(at))
+
+
+def _extended(words: np.ndarray, bounds: np.ndarray, batch: pa.RecordBatch, length: int, gap: int) -> Windows:
+    """Windows of ``length`` words that start where the rows' ``starts`` and ``ends``
+    say, and ``gap`` words further on as well."""
+    depth = np.zeros(len(words) + 1, np.int64)
+    for name, step in (("starts", 1), ("ends", -1)):
+        lists = batch.column(name)
+        np.add.at(depth, lists.flatten().to_numpy() + np.repeat(bounds[:-1], lists.value_lengths().to_numpy()), step)
+    found = np.cumsum(depth) > 0
+    at = np.flatnonzero(found[:len(words) - length + 1] & found[gap:gap + max(0, len(words) - length + 1)])
+    doc = np.searchsorted(bounds, at, "right") - 1
+    inside = at + length <= bounds[doc + 1]
+    at, doc = at[inside], doc[inside]
+    return windows(words, length)[at], doc, at - bounds[doc], np.ones(len(at), np.int64)
+
+
+def _repeated(rows: DataFrame, find: Callable[..., Windows], parts: int, later: bool) -> DataFrame:
+    """Where the windows that ``find`` takes from each slice are repeated, per document:
+    (row_key, starts, ends, places). With ``later``, the first of equal windows is left out."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words, bounds in slices(batches):
-            whole = windows(words, length)
-            doc = np.repeat(np.arange(len(ids)), np.diff(bounds))[:len(whole)]
-            at = np.flatnonzero(np.arange(len(whole)) + length <= bounds[doc + 1])
-            if not len(at):
+        for ids, words, bounds, batch in slices(batches):
+            window, doc, start, run = find(words, bounds, batch)
+            if not len(window):
                 continue
             # Repeats inside the slice are settled here; only the first of each window goes on.
-            first = np.sort(np.unique(whole[at], return_index=True)[1])
-            later, at = np.delete(at, first), at[first]
-            settled = _spans(ids, doc[later], later - bounds[doc[later]], length)
-            short = windows(words, half)
-            best = np.lib.stride_tricks.sliding_window_view(short, length - half + 1).argmin(axis=1)[at]
-            anchor = short[at + best]
+            _, first, kind, times = np.unique(window, return_index=True, return_inverse=True, return_counts=True)
+            again = times[kind] > 1
+            if later:
+                again[first] = False
+            first.sort()
             yield from deal(
-                ids, (anchor % np.uint64(parts)).astype(np.int64), doc[at], parts, anchor=anchor,
-                at=(at + best - bounds[doc[at]]).astype(np.int32), offset=best.astype(np.uint8),
-                tail=whole[at].view(np.uint16).reshape(-1, 4)[:, :3],  # enough beside an equal anchor
-                settled=settled)
+                ids, (window[first] % np.uint64(parts)).astype(np.int64), doc[first], parts,
+                window=window[first], start=start[first].astype(np.int32), run=run[first].astype(np.uint8),
+                settled=_runs(ids, doc[again], start[again], run[again]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, doc, anchor, at, offset, tail, settled = gather(batches, **_PACKED)
-        # Short windows that stand alone end here.
-        new = (np.diff(anchor, prepend=0) != 0) | (np.diff(doc, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0)
-        kinds, kind = np.unique(anchor, return_inverse=True)
-        left = np.flatnonzero(np.bincount(kind, weights=new, minlength=len(kinds))[kind] > 1)
-        tail = tail[left].astype(np.uint64)
-        key = mix(anchor[left] ^ mix(tail[:, 0] | tail[:, 1] << np.uint64(16) | tail[:, 2] << np.uint64(32)))
-        doc, start = doc[left], at[left].astype(np.int64) - offset[left]
-        order = np.lexsort((start, doc, key))
-        key, doc, start = key[order], doc[order], start[order]
-        group = np.flatnonzero(np.diff(key, prepend=key[:1] + np.uint64(1)) != 0)
-        first = np.repeat(group, np.diff(group, append=len(key)))
-        later = np.flatnonzero((doc != doc[first]) | (start != start[first]))
-        order = later[np.lexsort((start[later], doc[later]))]
-        for spans in (settled, _spans(ids, doc[order], start[order], length)):
+        ids, doc, window, start, run, settled = gather(batches, **_PACKED)
+        order = np.lexsort((start, doc, window))
+        window, doc, start, run = window[order], doc[order], start[order], run[order]
+        group = np.flatnonzero(np.diff(window, prepend=window[:1] + np.uint64(1)) != 0)
+        first = np.repeat(group, np.diff(group, append=len(window)))
+        again = (doc != doc[first]) | (start != start[first])
+        if not later:
+            again[first[again]] = True
+        for runs in (settled, _runs(ids, doc[again], start[again], run[again])):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spans[:, 0]), pa.array(spans[:, 1].astype(np.int32)), pa.array(spans[:, 2].astype(np.int32))],
+                [pa.array(runs[:, 0]), pa.array(runs[:, 1].astype(np.int32)), pa.array(runs[:, 2].astype(np.int32))],
                 ["row_key", "start", "end"])
 
     columns = ", ".join(f"{name} binary" for name in ("ids", "doc", *_PACKED))
-    return (raw_rows(docs).mapInArrow(search, f"part int, {columns}")
-            .repartitionById(parts, "part").mapInArrow(compare, "row_key long, start int, end int"))
+    found = (rows.mapInArrow(search, f"part int, {columns}")
+             .repartitionById(parts, "part").mapInArrow(compare, "row_key long, start int, end int"))
+    return freeze(found.groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"),
+                                               F.sum(F.col("end") - F.col("start")).alias("places")))
+
+
+def _beside(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``rows`` with their lists of ``found`` places."""
+    width = 40 + 8 * int(found.agg(F.avg(F.size("starts"))).first()[0] or 0)
+    return rows.join(small_side(found.drop("places"), width), "row_key", how)
+
+
+def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
+    """(row_key, starts, ends, places): where windows of ``length`` words start that
+    occur earlier, in a document with a smaller id or further up in the same one."""
+    lengths = [length]
+    while lengths[0] >= 40:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    spark, rows = docs.sparkSession, raw_rows(docs)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found = _repeated(rows, lambda words, bounds, batch: _anchors(words, bounds, lengths[0]),
+                      parts_for(spark, size, _ANCHORED), later=False)
+    for before, now in zip([lengths[0], *lengths], lengths):
+        places = found.agg(F.sum("places")).first()[0] or 0
+        found = _repeated(_beside(rows, found, "inner"),
+                          lambda words, bounds, batch, now=now, gap=now - before: _extended(words, bounds, batch, now, gap),
+                          parts_for(spark, places, _COMPARED), later=now == length)
+    return found
 
 
 def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -93,10 +139,6 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     words. Null ids rank last. Rows alike in id and text are one document and no
     repeats of each other. Other columns are ignored.
     """
-    spans = freeze(repeated_spans(docs, length).groupBy("row_key")
-                   .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
-    width = 40 + 8 * int(spans.agg(F.avg(F.size("starts"))).first()[0] or 0)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, gone = [], [], []
@@ -106,7 +148,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 if starts.is_valid:
                     depth = np.zeros(len(words) + 1, np.int64)
                     np.add.at(depth, starts.values.to_numpy(), 1)
-                    np.add.at(depth, ends.values.to_numpy(), -1)
+                    np.add.at(depth, ends.values.to_numpy() + (length - 1), -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                 gone.append(counts[-1] - len(words))
                 texts.append(b" ".join(words))
@@ -115,7 +157,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                  pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     rows = docs.select("doc_id", row_key().alias("row_key"), raw_text().alias("raw"))
-    return (rows.join(small_side(spans, width), "row_key", "left").drop("row_key")
+    return (_beside(rows, repeated_windows(docs, length), "left").drop("row_key")
             .mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                              "n_words long, n_removed long, text string"))
 

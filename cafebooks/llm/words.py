@@ -87,15 +87,16 @@ def raw_rows(docs: DataFrame) -> DataFrame:
                        row_key().alias("row_key"), raw_text().alias("raw"))
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]]:
     """Documents in slices of at most 65,536: their (doc_id, row_key) pairs, their
-    word hashes and the bounds of each document. They are ordered by id, with rows
-    alike in id and text once each."""
+    word hashes, the bounds of each document, and their rows. They are ordered by id,
+    with rows alike in id and text once each."""
     for batch in in_slices(batches, "raw", _SLICE):
         ids = np.stack([batch.column("doc_id").to_numpy(), batch.column("row_key").to_numpy()], axis=1)
         ids, rows = np.unique(ids, axis=0, return_index=True)
-        data, starts, ends, bounds = word_spans(batch.column("raw").take(pa.array(rows)))
-        yield ids, hashed(data, starts, ends), bounds
+        batch = batch.take(pa.array(rows))
+        data, starts, ends, bounds = word_spans(batch.column("raw"))
+        yield ids, hashed(data, starts, ends), bounds, batch
 
 
 def deal(ids: np.ndarray, part: np.ndarray, doc: np.ndarray, parts: int, settled: np.ndarray,

@@ -147,21 +147,24 @@ def test_cut_points_are_minimax(seed):
     assert cuts == sorted(cuts) and max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])) == best[len(sizes)]
 
 
-def test_repeated_passages(docs, empty, rows):
-    got = {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in repeats.repeat_listing(docs).collect()}
+@pytest.mark.parametrize("length", [1, 7, 20, 45])
+def test_repeated_passages(docs, empty, rows, length):
+    got = {(r.doc_id, r.n_words, r.n_removed, r.text) for r in repeats.without_repeats(docs, length).collect()}
     seen, expected = set(), set()
     for i, t, *_ in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is None, r[0])):
         words = _words(t)
         gone = [False] * len(words)
-        for k in range(len(words) - 19):
-            window = tuple(words[k:k + 20])
+        for k in range(len(words) - length + 1):
+            window = tuple(words[k:k + length])
             if window in seen:
-                gone[k:k + 20] = [True] * 20
+                gone[k:k + length] = [True] * length
             seen.add(window)
-        kept = b" ".join(w for w, g in zip(words, gone) if not g)
-        expected.add((i, len(words), sum(gone), hashlib.sha256(kept).hexdigest()))
+        expected.add((i, len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode()))
     assert got == expected and any(n for _, _, n, _ in got)
-    assert repeats.without_repeats(docs).count() == len(rows) and repeats.without_repeats(empty).count() == 0
+    listed = repeats.repeat_listing(docs).collect()
+    assert len(listed) == len(rows) and (length != 20 or {(r.doc_id, r.n_removed, r.kept_sha256) for r in listed} == {
+        (i, n, hashlib.sha256(t.encode()).hexdigest()) for i, _, n, t in expected})
+    assert repeats.without_repeats(empty, length).count() == 0
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
