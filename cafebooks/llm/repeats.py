@@ -29,11 +29,28 @@ Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 def _runs(ids: np.ndarray, doc: np.ndarray, start: np.ndarray, run: np.ndarray) -> np.ndarray:
     """(row_key, start, end) of ``run`` places from each start, put together where they touch."""
-    order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order].astype(np.int64), start[order].astype(np.int64) + run[order]
-    new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (start > np.roll(end, 1)))
-    return np.stack([ids[doc[new], 1], start[new], end[np.append(new[1:], len(doc)) - 1]], axis=1) if len(doc) else (
-        np.empty((0, 3), np.int64))
+    if not len(doc):
+        return np.empty((0, 3), np.int64)
+    start = doc.astype(np.int64) << 32 | start  # places of all documents in one row of numbers
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate((start + run)[order])
+    new = np.flatnonzero(np.append(True, (start[1:] > end[:-1]) | (start[1:] >> 32 != start[:-1] >> 32)))
+    low = (1 << 32) - 1
+    return np.stack([ids[start[new] >> 32, 1], start[new] & low, end[np.append(new[1:], len(end)) - 1] & low], axis=1)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's runs put together: those found in different partitions mostly touch."""
+    for batch in batches:
+        keys, (starts, ends) = batch.column("row_key").to_numpy(), (batch.column(c) for c in ("starts", "ends"))
+        place = np.arange(len(keys))
+        doc, start, end = np.repeat(place, starts.value_lengths()), starts.flatten().to_numpy(), ends.flatten().to_numpy()
+        runs = _runs(np.stack([keys, place], axis=1), doc, start, end - start)
+        bounds = pa.array(np.searchsorted(runs[:, 0], np.arange(len(keys) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(runs[:, i].astype(np.int32))) for i in (1, 2)]
+        size = np.bincount(runs[:, 0], runs[:, 2] - runs[:, 1], len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("row_key"), *lists, pa.array(size)],
+                                         ["row_key", "starts", "ends", "places"])
 
 
 def _anchors(words: np.ndarray, bounds: np.ndarray, length: int) -> Windows:
@@ -100,8 +117,8 @@ def _repeated(rows: DataFrame, find: Callable[..., Windows], parts: int, later:
     columns = ", ".join(f"{name} binary" for name in ("ids", "doc", *_PACKED))
     found = (rows.mapInArrow(search, f"part int, {columns}")
              .repartitionById(parts, "part").mapInArrow(compare, "row_key long, start int, end int"))
-    return freeze(found.groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"),
-                                               F.sum(F.col("end") - F.col("start")).alias("places")))
+    return freeze(found.groupBy("row_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+                  .mapInArrow(_joined, "row_key long, starts array<int>, ends array<int>, places long"))
 
 
 def _beside(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
