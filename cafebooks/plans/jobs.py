@@ -39,14 +39,16 @@ TOTALS = ("store_id", "amount")
 
 
 def _entries(spark, source, kinds=KINDS, during=None, as_of=None, optional=(),
-             columns=MONEY, copies=False) -> DataFrame:
+             columns=MONEY, copies=False, stores=None) -> DataFrame:
     if not isinstance(source, DataFrame):
         where = None if during is None else during.holds(F.col("data"))
         return ledger_entries(spark, source, kinds, where=where, as_of=as_of, columns=columns,
-                              optional=optional, copies=copies)
+                              optional=optional, copies=copies, stores=stores)
     if as_of is not None:
         raise ValueError("an entries table knows only the latest loads; give the tables folder")
     rows = source.where(F.col("kind").isin(*kinds))
+    if stores is not None:
+        rows = rows.join(stores, "store_id", "left_semi")
     if during is not None:
         rows = rows.where(during.holds(F.col("ts")))
         if "entry_month" in source.columns:  # the table's partitions
@@ -320,7 +322,9 @@ def sales_expenses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cash_book_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cafebooks.operators.cash import cash_book_reconciliation as op
     from cafebooks.sources.cashbook import cash_entries
-    return op(cash_entries(spark, tables_dir), _entries(spark, tables_dir, ("purchase", "cost", "sale")))
+    from cafebooks.sources.ledgers import stores_of
+    cash = cash_entries(spark, tables_dir)
+    return op(cash, _entries(spark, tables_dir, ("purchase", "cost", "sale"), stores=stores_of(cash)))
 
 
 def cash_book_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

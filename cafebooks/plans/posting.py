@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cafebooks.functions.numeric import MONEY_SUM, count_where, total
 from cafebooks.operators.periods import dated
 from cafebooks.session import checkpointed
-from cafebooks.sources.ledgers import CASH_KINDS, LEDGERS, LOAD_KEY, conform_ledger, read_ledger
+from cafebooks.sources.ledgers import CASH_KINDS, LEDGERS, LOAD_KEY, conform_ledger, read_ledger, stores_of
 from cafebooks.sources.workbooks import (decode_workbooks, read_uploaded_files, to_raw_ledgers, workbook_problems,
                                          workbook_rows)
 
-
 def decoded_ledgers(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """The uploaded files as raw ledger rows by table, and what is wrong with files:
     those that cannot be read in full, and those whose path names no store. The
@@ -38,10 +37,11 @@ def post_pending_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every store and month that the uploaded files touch: the rows posted there and
     the balance before and after.
 
-    Each ledger is read once. A file's latest load is found with and without the
-    uploads, and both balances come from one aggregate.
+    A file's latest load is found with and without the uploads, and both balances
+    come from one aggregate. Only rows of stores with an upload are shuffled for it.
     """
     uploads, _ = decoded_ledgers(spark, tables_dir)
+    stores = stores_of(reduce(DataFrame.union, [uploads[LEDGERS[k].table].select("store_id") for k in CASH_KINDS]))
     months = []
     for kind in CASH_KINDS:
         spec = LEDGERS[kind]
@@ -50,7 +50,8 @@ def post_pending_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .unionByName(uploads[spec.table].select(*columns, F.lit(False).alias("_old"), F.lit(True).alias("_new"))))
         loads = rows.groupBy("source_file").agg(
             F.max("loaded_at").alias("_after"), F.max(F.when(F.col("_old"), F.col("loaded_at"))).alias("_before"))
-        rows = (rows.groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))  # copies once
+        rows = (rows.join(stores, "store_id", "left_semi")
+                .groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))  # copies once
                 .join(loads, "source_file")
                 .withColumn("_before", F.coalesce(F.col("_old") & (F.col("loaded_at") == F.col("_before")), F.lit(False)))
                 .withColumn("_after", F.col("loaded_at") == F.col("_after")))

@@ -41,9 +41,12 @@ from pyspark.sql import functions as F
 
 from cafebooks.functions.text import (amount_state, parse_stripped_amount, round_quantity,
                                       strip_ws)
+from cafebooks.session import checkpointed
 from cafebooks.sources.tables import MissingTableError, read_table
 
 LOAD_KEY = ("source_file", "loaded_at", "row_num")
+# Lists of stores are broadcast up to this length, 8 MB of numbers.
+BROADCAST_STORES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,21 @@ def latest_loads(raw: DataFrame, file_key: Iterable[str] = ("source_file",)) ->
     return raw.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
 
 
+def stores_of(rows: DataFrame) -> DataFrame:
+    """The different stores of ``rows``, to keep only their entries elsewhere.
+
+    They are written to the shared folder and counted: up to ``BROADCAST_STORES`` are
+    marked for broadcast, more are joined as Spark sees fit.
+    """
+    stores = checkpointed(rows.select("store_id").where("store_id is not null").distinct())
+    return F.broadcast(stores) if stores.count() <= BROADCAST_STORES else stores
+
+
 def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
                  file_key: Iterable[str] = ("source_file",),
                  row_key: Iterable[str] = LOAD_KEY,
-                 columns: Iterable[str] | None = None, copies: bool = False) -> DataFrame:
+                 columns: Iterable[str] | None = None, copies: bool = False,
+                 stores: DataFrame | None = None) -> DataFrame:
     """Rows of each workbook's latest load, exact copies once.
 
     ``as_of`` (a timestamp literal) keeps only loads that had landed by then,
@@ -108,12 +122,15 @@ def current_rows(raw: DataFrame, where: Column | None = None, as_of=None,
     key; copies are exact, so a distinct over key and payload removes them
     with a hash aggregate and only the needed columns are shuffled. With
     ``copies`` they stay, which saves that shuffle where they make no difference.
+    ``stores`` (see :func:`stores_of`) limits the rows to theirs before that shuffle.
     """
     if as_of is not None:
         raw = raw.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
     keys = list(file_key)
     loads = latest_loads(raw, keys)
     rows = raw if where is None else raw.where(where)
+    if stores is not None:
+        rows = rows.join(stores, "store_id", "left_semi")
     key = list(row_key)
     payload = [c for c in (raw.columns if columns is None else columns) if c not in key]
     rows = rows.select(*key, *payload)
@@ -176,7 +193,8 @@ def conform_ledger(rows: DataFrame, kind: str,
 def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] = KINDS,
                    where: Column | None = None, as_of=None,
                    columns: Iterable[str] = ENTRY_COLUMNS,
-                   optional: Iterable[str] = (), copies: bool = False) -> DataFrame:
+                   optional: Iterable[str] = (), copies: bool = False,
+                   stores: DataFrame | None = None) -> DataFrame:
     """Current rows of the chosen ledgers as one ``entries`` DataFrame.
 
     ``where`` is a condition on the raw columns shared by all ledgers (such as
@@ -184,7 +202,8 @@ def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] =
     the caller uses, so that only those are read and shuffled. An absent table
     fails, unless its ledger is in ``optional``: then it contributes no rows (a
     business without a sales sheet has zero sales). A missing column always fails.
-    ``copies`` keeps exact copies, for results that they do not change.
+    ``copies`` keeps exact copies, for results that they do not change. ``stores``
+    limits the entries to those of some stores.
     """
     cols = list(columns)
     parts = []
@@ -198,7 +217,7 @@ def ledger_entries(spark: SparkSession, tables_dir: str, kinds: Iterable[str] =
                 raise
             parts.append(optional_ledger(spark, cols))
             continue
-        cur = current_rows(raw, where, as_of, columns=raw_cols, copies=copies)
+        cur = current_rows(raw, where, as_of, columns=raw_cols, copies=copies, stores=stores)
         parts.append(conform_ledger(cur, k, cols))
     return stack_ledgers(*parts)
 

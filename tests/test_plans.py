@@ -52,3 +52,16 @@ def test_copies_removed_with_a_hash_aggregate_over_the_row(spark, small_dir):
     assert len(distinct.findall(plan)) == 2
     assert "first(" not in plan and "SortAggregate" not in plan
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_rows_of_other_stores_go_before_copies_are_removed(spark, small_dir):
+    from cafebooks.sources.ledgers import current_rows, read_ledger, stores_of
+    raw = read_ledger(spark, small_dir, "cost")
+    some = stores_of(raw.where("store_id % 2 = 0"))
+    rows = current_rows(raw, columns=["store_id", "valor"], stores=some)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    copies = next(i for i, line in enumerate(plan) if "Aggregate" in line and "row_num" in line)
+    kept = next(i for i, line in enumerate(plan) if "Join LeftSemi, (store_id" in line)
+    assert kept > copies and "broadcast" in plan[kept]
+    whole = current_rows(raw, columns=["store_id", "valor"]).where("store_id % 2 = 0")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, whole.collect())) != []
