@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cafebooks.llm.common import freeze, row_key, small_side
 
-_BLOCKS = 256
+# A source is dealt into so many blocks at least, and a block has about so many documents at most.
+_BLOCKS, _BLOCK_ROWS = 256, 1 << 16
 
 
 def tokens() -> Column:
@@ -67,15 +68,22 @@ def draws(docs: DataFrame, most_passes: float = 2.0, entropy: float | None = Non
     on the budget's edge are drawn up to the budget. Null sources are a source of
     their own. Rows alike in id and text are drawn together.
     """
-    source, block = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), F.pmod(row_key(), F.lit(_BLOCKS)).cast("int")
-    measured = freeze(docs.select(source.alias("_source"), block.alias("_block"), row_key().alias("_row"),
-                                  tokens().alias("_n")))
-    sums = freeze(measured.groupBy("_source", "_block").agg(F.sum("_n").alias("_sum")))
-    totals = {r[0]: r[1] for r in sums.groupBy("_source").agg(F.sum("_sum")).collect()}  # one row per source
+    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    measured = freeze(docs.select(source.alias("_source"), row_key().alias("_row"), tokens().alias("_n")))
+    sources = measured.groupBy("_source").agg(F.sum("_n"), F.count("_n")).collect()  # one row per source
+    totals = {r[0]: r[1] for r in sources}
     passes = repetitions(totals, tempered(totals, fit_exponent(totals, most_passes, entropy)))
     plan = docs.sparkSession.createDataFrame(
         [(s, int(p + 1e-9), int((p + 1e-9) % 1 * totals[s])) for s, p in passes.items()],
         "_source string, _passes int, _rest long")
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(
+        [(r[0], max(_BLOCKS, r[2] // _BLOCK_ROWS)) for r in sources], "_source string, _blocks long"))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.join(sizes, "_source").withColumn("_block", F.pmod("_row", "_blocks").cast("int")).drop("_blocks")
+
+    measured = in_blocks(measured)
+    sums = freeze(measured.groupBy("_source", "_block").agg(F.sum("_n").alias("_sum")))
 
     def place(epoch: Column) -> Column:
         return F.xxhash64("_source", "_block", epoch)
@@ -90,7 +98,7 @@ def draws(docs: DataFrame, most_passes: float = 2.0, entropy: float | None = Non
     drawn = freeze(measured.join(edge, ["_source", "_block"])
                    .withColumn("_sum", F.sum("_n").over(running)).where("_sum <= _left")
                    .select(F.col("_row").alias("_more")).distinct())
-    placed = (docs.withColumns({"_source": source, "_block": block, "_row": row_key()})
+    placed = (in_blocks(docs.withColumns({"_source": source, "_row": row_key()}))
               .join(small_side(blocks, 64), ["_source", "_block"])
               .join(small_side(drawn, 8), F.col("_row") == F.col("_more"), "left"))
     times = F.col("_passes") + (F.col("_whole") | F.col("_more").isNotNull()).cast("int")

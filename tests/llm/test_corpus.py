@@ -389,3 +389,13 @@ def test_shards_keep_repeats_apart_and_shuffle_no_text(spark):
     plan = sharding.shard_listing(docs)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Window")]
     assert "text#" not in above
+
+
+def test_blocks_of_a_mix_follow_the_size_of_a_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BLOCKS", 2)
+    monkeypatch.setattr(mixing, "_BLOCK_ROWS", 10)
+    docs = spark.createDataFrame([(i, f"text {i}", "large" if i < 400 else "small") for i in range(415)],
+                                 "doc_id long, text string, source string")
+    drawn = mixing.draws(docs).collect()
+    blocks = {s: len({r.block for r in drawn if r.source == s and r.epoch == 0}) for s in ("large", "small")}
+    assert blocks == {"large": 40, "small": 2} and {r.doc_id for r in drawn} == set(range(415))
