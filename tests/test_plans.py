@@ -65,3 +65,19 @@ def test_rows_of_other_stores_go_before_copies_are_removed(spark, small_dir):
     assert kept > copies and "broadcast" in plan[kept]
     whole = current_rows(raw, columns=["store_id", "valor"]).where("store_id % 2 = 0")
     assert sorted(map(str, rows.collect())) == sorted(map(str, whole.collect())) != []
+
+
+def _without_broadcasts(spark, build) -> str:
+    """The plan for tables too large to broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(build())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_ledger_rows_are_shuffled_once_by_workbook_load(spark, small_dir):
+    plan = _without_broadcasts(spark, lambda: jobs.load_ledger_entries(spark, small_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*row_num", plan)
+    assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") == 4
