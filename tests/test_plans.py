@@ -81,3 +81,9 @@ def test_ledger_rows_are_shuffled_once_by_workbook_load(spark, small_dir):
     plan = _without_broadcasts(spark, lambda: jobs.load_ledger_entries(spark, small_dir))
     assert not re.search(r"Exchange hashpartitioning\([^)]*row_num", plan)
     assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") == 4
+
+
+def test_monthly_reports_read_each_ledger_once(spark, small_dir):
+    for report in (jobs.monthly_report, jobs.monthly_report_lines):
+        plan = _plan(report(spark, small_dir))
+        assert len(re.findall(r"FileScan parquet \[[^\]]*row_num", plan)) == 3
