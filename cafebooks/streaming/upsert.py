@@ -16,6 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cafebooks.sources.ledgers import by_load
+
 LEDGER_UNIT = ("kind", "source_file")
 
 
@@ -48,7 +50,7 @@ def upsert_loads(batch: DataFrame, target: str, unit: Iterable[str] = LEDGER_UNI
 
 def latest(rows: DataFrame, loads: DataFrame, unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
     """The rows that belong to each unit's latest load."""
-    last = loads.groupBy(*unit).agg(F.max("loaded_at").alias("loaded_at"))
+    last = loads.groupBy(*unit).agg(F.max("loaded_at").alias("loaded_at")).hint("shuffle_hash")
     return rows.join(last, [*unit, "loaded_at"], "left_semi").select(*rows.columns)
 
 
@@ -56,7 +58,7 @@ def read_current(spark: SparkSession, target: str, schema: str,
                  unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
     """Rows of each unit's latest load, exact copies once."""
     rows = read_parts(spark, f"{target}/rows", schema).drop("batch_id")
-    return latest(rows, read_loads(spark, target, unit), unit).distinct()
+    return latest(by_load(rows, unit).distinct(), read_loads(spark, target, unit), unit)
 
 
 def compact(spark: SparkSession, target: str, out: str, schema: str,

@@ -83,6 +83,15 @@ def test_ledger_rows_are_shuffled_once_by_workbook_load(spark, small_dir):
     assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") == 4
 
 
+def test_kept_entries_are_shuffled_once_by_workbook_load(spark, small_dir, scratch):
+    from cafebooks.sources.ledgers import read_ledger
+    from cafebooks.streaming.entries import apply_ledger_batch, read_entries
+    apply_ledger_batch({"cost": read_ledger(spark, small_dir, "cost")}, scratch, batch_id=0)
+    plan = _without_broadcasts(spark, lambda: read_entries(spark, scratch))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*row_num", plan)
+    assert "SortMergeJoin" not in plan and plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_monthly_reports_read_each_ledger_once(spark, small_dir):
     for report in (jobs.monthly_report, jobs.monthly_report_lines):
         plan = _plan(report(spark, small_dir))
