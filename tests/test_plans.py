@@ -96,3 +96,11 @@ def test_monthly_reports_read_each_ledger_once(spark, small_dir):
     for report in (jobs.monthly_report, jobs.monthly_report_lines):
         plan = _plan(report(spark, small_dir))
         assert len(re.findall(r"FileScan parquet \[[^\]]*row_num", plan)) == 3
+
+
+def _purchase_scans(plan: str) -> int:
+    return len(re.findall(r"FileScan parquet \[[^\]]*row_num", plan))
+
+
+def test_category_shares_and_their_change_read_purchases_once(spark, small_dir):
+    assert _purchase_scans(_plan(jobs.category_share_shift(spark, small_dir))) == 1
