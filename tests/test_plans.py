@@ -104,3 +104,11 @@ def _purchase_scans(plan: str) -> int:
 
 def test_category_shares_and_their_change_read_purchases_once(spark, small_dir):
     assert _purchase_scans(_plan(jobs.category_share_shift(spark, small_dir))) == 1
+
+
+def test_purchase_reports_gather_each_period_once(spark, small_dir):
+    for report in (jobs.monthly_purchases_report,):
+        plan = _without_broadcasts(spark, lambda: report(spark, small_dir))
+        assert _purchase_scans(plan) == 1
+        # Rows by workbook load, the latest loads (found and joined), and rows by period.
+        assert len(re.findall(r"Exchange hashpartitioning", plan)) == 4
