@@ -9,7 +9,7 @@ from cafebooks.functions.numeric import total, total_quantity
 from cafebooks.operators.periods import dated
 from cafebooks.operators.ranking import positions
 from cafebooks.session import checkpointed
-from cafebooks.sources.ledgers import trimmed_item
+from cafebooks.sources.ledgers import gathered, trimmed_item
 
 
 def _priced(e: DataFrame) -> DataFrame:
@@ -63,17 +63,29 @@ def _medians(rows: DataFrame, group: list[str], value: str, name: str) -> DataFr
     return middle.groupBy(*group).agg(F.avg(value).alias(name))
 
 
-def price_outliers(e: DataFrame, spreads: float = 5.0, share: float = 0.1) -> DataFrame:
+def price_outliers(e: DataFrame, spreads: float = 5.0, share: float = 0.1, large: int = 1_000_000) -> DataFrame:
     """Purchase lines whose unit price is far from what the store usually pays for the item.
 
     Usual is the median of all years; the spread is the median distance from it. Listed are
     lines off by more than ``spreads`` spreads and by more than ``share`` of the usual price.
+
+    The lines of an item in a store are gathered in one partition, where both medians are
+    taken. Items with more than ``large`` lines in a store are spread over many tasks.
     """
     item = ["store_id", "item"]
     lines = checkpointed(_priced(e).select("source_file", "row_num", "store_id", "ts", F.lower(trimmed_item("item")).alias("item"),
                                            _ratio("amount", "quantity").alias("unit_price")))
-    priced = checkpointed(lines.join(_medians(lines, item, "unit_price", "usual_price"), item)
-                          .withColumn("_off", F.abs(F.col("unit_price") - F.col("usual_price"))))
-    return (priced.join(_medians(priced, item, "_off", "spread"), item)
-            .where((F.col("_off") > spreads * F.col("spread")) & (F.col("_off") > share * F.col("usual_price")))
+    off = F.abs(F.col("unit_price") - F.col("usual_price"))
+    # At most one item for every ``large`` lines.
+    big = checkpointed(lines.groupBy(*item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > large).select(*item))
+    together = Window.partitionBy(*item)
+    priced = (gathered(lines.join(F.broadcast(big), item, "left_anti"), *item)
+              .withColumn("usual_price", F.median("unit_price").over(together)).withColumn("_off", off)
+              .withColumn("spread", F.median("_off").over(together)))
+    if not big.isEmpty():
+        spread_out = lines.join(F.broadcast(big), item, "left_semi")
+        spread_out = checkpointed(spread_out.join(_medians(spread_out, item, "unit_price", "usual_price"), item)
+                                  .withColumn("_off", off))
+        priced = priced.unionByName(spread_out.join(_medians(spread_out, item, "_off", "spread"), item))
+    return (priced.where((F.col("_off") > spreads * F.col("spread")) & (F.col("_off") > share * F.col("usual_price")))
             .select("source_file", "row_num", "store_id", "ts", "item", "unit_price", "usual_price", "spread"))

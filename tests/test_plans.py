@@ -107,8 +107,13 @@ def test_category_shares_and_their_change_read_purchases_once(spark, small_dir):
 
 
 def test_purchase_reports_gather_each_period_once(spark, small_dir):
-    for report in (jobs.monthly_purchases_report,):
+    for report in (jobs.monthly_purchases_report, jobs.weekly_spend_report):
         plan = _without_broadcasts(spark, lambda: report(spark, small_dir))
         assert _purchase_scans(plan) == 1
         # Rows by workbook load, the latest loads (found and joined), and rows by period.
         assert len(re.findall(r"Exchange hashpartitioning", plan)) == 4
+
+
+def test_price_outliers_gather_each_item_once(spark, small_dir):
+    plan = _without_broadcasts(spark, lambda: jobs.price_outliers(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "rangepartitioning" not in plan

@@ -136,3 +136,19 @@ def test_reruns_remove_reports_that_are_no_longer_due(spark, tmp_path):
     assert months() == others | {(2025, 5)}
     runs.run_cash_reports(spark, before, out)
     assert months() == others | {(2025, 4)}
+
+
+def test_price_outliers_are_the_same_for_items_with_many_lines(spark):
+    from cafebooks.operators.prices import price_outliers
+    rows = [("f", i, 1, "purchase", f"2025-01-{i % 28 + 1:02d}", " Café" if i % 2 else "café", "1", price)
+            for i, price in enumerate(["10.00", "10.10", "9.90", "10.20", "9.80", "10.00", "99.00", "1.00"])]
+    rows += [("f", 100 + i, 1, "purchase", "2025-02-01", "leite", "2", price)
+             for i, price in enumerate(["8.00", "8.20", "7.80", "80.00"])]
+    e = spark.createDataFrame(rows, "source_file string, row_num int, store_id bigint, kind string, ts string, "
+                                    "item string, quantity string, amount string").selectExpr(
+        "source_file", "row_num", "store_id", "kind", "cast(ts as timestamp_ntz) as ts", "item",
+        "cast(quantity as decimal(18,3)) as quantity", "cast(amount as decimal(18,2)) as amount")
+    together, mixed, spread_out = (sorted(map(tuple, price_outliers(e, large=n).collect())) for n in (100, 5, 1))
+    assert together == mixed == spread_out
+    assert [r[1] for r in together] == [6, 7, 103]
+    assert [round(r[6], 2) for r in together] == [10.0, 10.0, 4.05]
