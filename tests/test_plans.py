@@ -117,3 +117,11 @@ def test_purchase_reports_gather_each_period_once(spark, small_dir):
 def test_price_outliers_gather_each_item_once(spark, small_dir):
     plan = _without_broadcasts(spark, lambda: jobs.price_outliers(spark, small_dir))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "rangepartitioning" not in plan
+
+
+def test_contents_of_workbooks_are_gathered_once(spark, small_dir, monkeypatch):
+    from cafebooks.operators import copies
+    kept = []
+    monkeypatch.setattr(copies, "checkpointed", lambda df: kept.append(df) or df)
+    plan = _without_broadcasts(spark, lambda: jobs.copied_workbooks(spark, small_dir) and kept[0])
+    assert len(re.findall(r"Exchange hashpartitioning\(content#\d+L, \d+\)", plan)) == 1
