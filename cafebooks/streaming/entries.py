@@ -33,25 +33,33 @@ BALANCE_SCHEMA = ("store_id bigint, year int, month int, purchases decimal(28,2)
 
 # --- batches of loads -----------------------------------------------------
 
-def apply_ledger_batch(raw_by_kind: dict[str, DataFrame], target: str, quarantine: str | None = None,
-                       batch_id: int | None = None) -> None:
-    """Apply raw ledger rows (any loads) to the entries table at ``target``.
+def typed_rows(raw: DataFrame, kind: str) -> DataFrame:
+    """Raw rows of one ledger as entries, with the amount text where it is present but not a number."""
+    amount = LEDGERS[kind].amount
+    bad = F.when(amount_state(amount) == "bad", F.col(amount))
+    return conform_ledger(raw.withColumn("_bad_amount", bad), kind, keep=("_bad_amount",))
+
+
+def apply_typed_rows(rows: DataFrame, target: str, quarantine: str | None = None,
+                     batch_id: int | None = None) -> None:
+    """Apply :func:`typed_rows` of any ledgers and loads to the entries table at ``target``.
 
     Rows whose amount text is present but not a number are also written to
     ``quarantine`` (one partition per batch, replaced if the batch reruns).
     """
-    parts, bad = [], []
-    for kind, raw in raw_by_kind.items():
-        parts.append(conform_ledger(raw, kind))
-        if quarantine is not None:
-            spec = LEDGERS[kind]
-            bad.append(raw.where(amount_state(spec.amount) == "bad").select(
-                F.lit(kind).alias("kind"), "store_id", "source_file", "row_num", "loaded_at",
-                F.col("data").alias("ts"), F.col(spec.amount).alias("amount_text")))
-    upsert_loads(reduce(DataFrame.unionByName, parts), target, batch_id=batch_id)
-    if quarantine is not None and bad:
-        append_part(reduce(DataFrame.unionByName, bad).distinct(), quarantine,
-                    -1 if batch_id is None else batch_id)
+    upsert_loads(rows.drop("_bad_amount"), target, batch_id=batch_id)
+    if quarantine is not None:
+        bad = rows.where("_bad_amount is not null").select(
+            "kind", "store_id", "source_file", "row_num", "loaded_at", "ts",
+            F.col("_bad_amount").alias("amount_text"))
+        append_part(bad.distinct(), quarantine, -1 if batch_id is None else batch_id)
+
+
+def apply_ledger_batch(raw_by_kind: dict[str, DataFrame], target: str, quarantine: str | None = None,
+                       batch_id: int | None = None) -> None:
+    """Apply raw ledger rows (any loads), as :func:`apply_typed_rows` does."""
+    rows = [typed_rows(raw, kind) for kind, raw in raw_by_kind.items()]
+    apply_typed_rows(reduce(DataFrame.unionByName, rows), target, quarantine, batch_id)
 
 
 def load_batches(spark: SparkSession, raw_by_kind: dict[str, DataFrame], target: str,
@@ -83,27 +91,16 @@ def _stream(spark: SparkSession, folder: str, max_files: int | None) -> DataFram
 
 def _start(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool):
-    """Start ``stream`` with ``apply`` on each micro-batch, computed once for all its uses."""
-    def once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
+    """Start ``stream`` with ``apply`` on each micro-batch. Each use reads the landing files
+    again: a large batch does not fit in memory, and keeping it would write it to disk."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def _ledger_stream(spark: SparkSession, landing: dict[str, str], max_files: int | None) -> DataFrame:
-    """The raw rows of several ledgers as one stream, told apart by ``_kind``."""
-    streams = [_stream(spark, folder, max_files).select(*LEDGERS[k].required).withColumn("_kind", F.lit(k))
-               for k, folder in landing.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-
-
-def _by_kind(batch: DataFrame, kinds) -> dict[str, DataFrame]:
-    return {k: batch.where(F.col("_kind") == k).select(*LEDGERS[k].required) for k in kinds}
+    """The typed rows of several ledgers as one stream."""
+    streams = [typed_rows(_stream(spark, folder, max_files), k) for k, folder in landing.items()]
+    return reduce(DataFrame.unionByName, streams)
 
 
 def stream_ledger_entries(spark: SparkSession, landing: dict[str, str], target: str,
@@ -117,7 +114,7 @@ def stream_ledger_entries(spark: SparkSession, landing: dict[str, str], target:
     started query; with ``available_now`` it stops after the files present.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_ledger_batch(_by_kind(batch, landing), target, quarantine, batch_id)
+        apply_typed_rows(batch, target, quarantine, batch_id)
 
     return _start(_ledger_stream(spark, landing, max_files_per_trigger), apply, checkpoint, available_now)
 
@@ -162,9 +159,10 @@ def stream_monthly_balance(spark: SparkSession, landing: dict[str, str], state:
     entries, contributions = f"{state}/entries", f"{state}/contributions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_ledger_batch(_by_kind(batch, landing), entries, batch_id=batch_id)
+        apply_typed_rows(batch, entries, batch_id=batch_id)
         add_contributions(batch.sparkSession, entries, contributions, batch_id)
-        stores = batch.select(F.col("store_id").cast("bigint").alias("store_id")).distinct()
+        stores = (read_parts(batch.sparkSession, f"{entries}/rows", "store_id bigint")
+                  .where(F.col("batch_id") == batch_id).select("store_id").distinct())
         current = current_contributions(batch.sparkSession, entries, contributions)
         append_part(balance_from_contributions(current.join(stores, "store_id", "left_semi")),
                     f"{result}/rows", batch_id)

@@ -11,7 +11,8 @@ the current rows to a fresh table when the log has grown.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,25 @@ from cafebooks.sources.ledgers import by_load
 LEDGER_UNIT = ("kind", "source_file")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write a single partition as rows come. By default Spark first sorts a
+    task's rows by partition, on disk if they are many, even where all are in the same one.
+    It would do so again once as many files are open as are allowed, hence one more."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def append_part(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's partition of a log; the same batch replaces it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    with _unsorted_writes(df.sparkSession):
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -32,19 +48,23 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
 
 
-def read_loads(spark: SparkSession, target: str, unit: Iterable[str] = LEDGER_UNIT) -> DataFrame:
+def read_loads(spark: SparkSession, target: str, unit: Iterable[str] = LEDGER_UNIT,
+               part: str = "loads") -> DataFrame:
     columns = ", ".join(f"{c} string" for c in unit)
-    return read_parts(spark, f"{target}/loads", f"{columns}, loaded_at timestamp_ntz")
+    return read_parts(spark, f"{target}/{part}", f"{columns}, loaded_at timestamp_ntz")
 
 
 def upsert_loads(batch: DataFrame, target: str, unit: Iterable[str] = LEDGER_UNIT,
                  batch_id: int | None = None, keep=None) -> None:
     """Add one batch of rows (any number of loads) to the log at ``target``.
 
-    ``keep`` is a condition on the rows to store; all rows count as loads.
+    ``keep`` is a condition on the rows to store; all rows count as loads. Where all are
+    stored, the loads are read from there, so that the batch is computed only once.
     """
     batch_id = time.time_ns() if batch_id is None else batch_id
     append_part(batch if keep is None else batch.where(keep), f"{target}/rows", batch_id)
+    if keep is None:
+        batch = read_loads(batch.sparkSession, target, unit, "rows").where(F.col("batch_id") == batch_id)
     append_part(batch.select(*unit, "loaded_at").distinct(), f"{target}/loads", batch_id)
 
 

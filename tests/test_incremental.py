@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cafebooks.sources import sinks
 from cafebooks.sources.ledgers import ENTRY_SCHEMA
-from cafebooks.streaming.upsert import compact, read_current, upsert_loads
+from cafebooks.streaming.upsert import append_part, compact, read_current, upsert_loads
 
 T = dt.datetime
 
@@ -91,3 +93,20 @@ def test_upsert_job_equals_batch_entries(spark, small_dir):
     full = jobs.load_ledger_entries(spark, small_dir)
     assert inc.count() == full.count()
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_a_batch_is_written_as_its_rows_come(spark, scratch):
+    target = f"{scratch}/streamed"
+
+    def rows(frames):
+        for _ in frames:
+            for _ in range(2):  # more than the buffers between Python and Spark hold
+                yield pd.DataFrame({"id": range(100_000), "file_open": False})
+            end = time.monotonic() + 15
+            while not (found := any(Path(target).rglob("*.parquet"))) and time.monotonic() < end:
+                time.sleep(0.1)
+            yield pd.DataFrame({"id": [-1], "file_open": [found]})
+
+    slow = spark.range(1, numPartitions=1).mapInPandas(rows, "id long, file_open boolean")
+    append_part(slow.union(slow.where("false")), target, 0)
+    assert [r["file_open"] for r in spark.read.parquet(target).where("id = -1").collect()] == [True]
